@@ -12,7 +12,9 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import numbered
-from termsieve.session import checkpoint
+from termsieve.session import checkpoint, empty_table
+
+CLUSTER_SCHEMA = "review_id bigint, category string, cluster_no int, squared_distance double"
 
 
 def cluster_reviews(
@@ -25,6 +27,8 @@ def cluster_reviews(
     grouping by category, that grouping is improved instead. Either way reviews are reassigned
     until at most ``max_unsettled`` of them are nearer to another cluster's mean.
     """
+    if dictionary.size == 0:
+        return empty_table(corpus.reviews.sparkSession, CLUSTER_SCHEMA)
     stored = checkpoint(tfidf_features(corpus, dictionary, "review_id", "category"))
     arrays = {name: F.unwrap_udt("features")[name] for name in ("indices", "values")}
     vectors = stored.withColumns(arrays).where(F.size("indices") > 0)

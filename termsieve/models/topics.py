@@ -11,7 +11,7 @@ from termsieve.functions.text import joined
 from termsieve.models.linear import require_dense_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
-from termsieve.session import checkpoint
+from termsieve.session import checkpoint, empty_table
 
 TOPIC_SCHEMA = "topic_no int, leading_terms string, category string, weight double, n_reviews bigint"
 
@@ -29,7 +29,7 @@ def learn_topics(
     dictionary term, so a category's weights sum to 1.
     """
     if dictionary.size == 0:
-        return corpus.reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+        return empty_table(corpus.reviews.sparkSession, TOPIC_SCHEMA)
     require_dense_model(dictionary, n_topics)
     tokens = corpus.tokens(corpus.min_length).select("category", "tokens")
     vectors = checkpoint(dictionary.vectorize(tokens, "tokens"))

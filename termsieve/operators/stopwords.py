@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import casefold, strip
-from termsieve.operators.joins import SideTable, with_row_ids
+from termsieve.operators.joins import fits_in_memory, with_row_ids
 
 # Longer lists are joined instead of being written into the query plan.
 _MOST_INLINE_WORDS = 20_000
@@ -69,10 +69,11 @@ class Stopwords:
 
     @cached_property
     def _inline_words(self) -> list[str] | None:
-        words = SideTable(self._words)
-        if words.is_small and words.n_rows <= _MOST_INLINE_WORDS:
-            return [word for (word,) in words.rows.collect()]
-        return None
+        """All words if they are few enough, else None."""
+        words = [word for (word,) in self._words.take(_MOST_INLINE_WORDS + 1)]
+        n_bytes = sum(len(word.encode()) for word in words)
+        is_short = len(words) <= _MOST_INLINE_WORDS
+        return words if is_short and fits_in_memory(self._words.sparkSession, n_bytes) else None
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._words, F.col("term") == F.col("_stopword"), "left")

@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per category and year in memory instead of sorting the task's input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams and iterative jobs repeat their plans; keep the compiled code for all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down plan building.
@@ -58,6 +62,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, in a form that the optimizer can prune away."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(

@@ -17,6 +17,12 @@ class FileSystem:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def file_size(self, path: str) -> int | None:
+        """The bytes in a file, or None if ``path`` is a folder."""
+        system, location = self._resolve(path)
+        status = system.getFileStatus(location)
+        return status.getLen() if status.isFile() else None
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly below ``folder``, sorted; none if it does not exist."""
         system, location = self._resolve(folder)

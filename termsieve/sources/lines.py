@@ -21,7 +21,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, with ``line_id``: the line's number in its file, from 1.
+    """Like ``read_lines``, with ``line_id``: the line's number from 1, files taken in path order.
 
     Large files are read in many splits, so a first pass counts the lines of each split to find
     where the next one starts. No line is shuffled.
@@ -33,8 +33,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    shift = F.sum("size").over(in_file) - F.col("size") - F.col("first") + 1
+    # This window sees one row per split.
+    shift = F.sum("size").over(Window.orderBy(split)) - F.col("size") - F.col("first") + 1
     shifts = SideTable(sizes.select(*split, shift.alias("_shift")))
     return lines.join(shifts.for_join(), split).select(
         (F.col("_id") + F.col("_shift")).alias("line_id"), "file_name", "raw_line"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termsieve.operators.stopwords import Stopwords, clean_entries
+from termsieve.session import empty_table
 from termsieve.sources.lines import read_lines
 
 
@@ -19,5 +19,7 @@ def read_stopwords(spark: SparkSession, path: str | None) -> Stopwords:
 def read_stopword_lists(spark: SparkSession, folder: str) -> DataFrame:
     """``list_name`` and ``word`` of several lists, each in a subfolder ``list_name=<name>``."""
     lines = spark.read.schema("raw_line string, list_name string").text(folder)
+    if not lines.inputFiles():
+        return empty_table(spark, "list_name string, word string")
     # Spark reads the subfolder of an empty name as null.
-    return clean_entries(lines.withColumn("list_name", F.coalesce("list_name", F.lit(""))))
+    return clean_entries(lines.fillna({"list_name": ""}))

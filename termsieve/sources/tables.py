@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsieve.sources.filesystem import FileSystem
+
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 SCHEMAS = {
     "reviews": (
@@ -22,6 +24,13 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# The tables whose rows are costly to process, with the unique column to spread them by.
+_TEXT_TABLE_IDS = {"reviews": "review_id", "review_lines": "line_id", "documents": "doc_id"}
+
+# Spark cuts a file into splits of at least 4 MB, although far less text is worth a task.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_SPREADING = 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
@@ -29,5 +38,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the tables in ``SCHEMAS``.
+
+    A text table that is one file of a few megabytes would leave most cores idle, so it is spread
+    over them. Larger tables have enough splits, and are never shuffled for this.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in _TEXT_TABLE_IDS:
+        n_cores, size = spark.sparkContext.defaultParallelism, FileSystem(spark).file_size(path)
+        if size is not None and _WORTH_SPREADING <= size < n_cores * _SMALLEST_SPLIT:
+            return rows.repartition(n_cores, _TEXT_TABLE_IDS[name])
+    return rows

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from termsieve.operators.count_table import COUNT_SCHEMA, sum_counts
 from termsieve.operators.ranking import top_per_group
+from termsieve.session import empty_table
 from termsieve.sources.filesystem import FileSystem
 
 FINISHED_MARKER = "_FINISHED"
@@ -103,8 +104,7 @@ class VersionedTable:
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder_of, writes))
 
     def _layers(self, version: int | None) -> tuple[Write | None, list[Write]]:
