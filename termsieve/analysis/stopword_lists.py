@@ -11,6 +11,7 @@ from termsieve.functions.statistics import share_at_least
 from termsieve.functions.text import is_single_token
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import Counts
+from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable, complete_grid
 from termsieve.operators.ranking import numbered
 from termsieve.operators.scoring import score_over_all_labels
@@ -24,22 +25,19 @@ def stopword_usage(corpus: Corpus, lists: DataFrame) -> DataFrame:
 
     ``can_remove`` is false for an entry that is too short or that splitting can never produce.
     """
-    # Each review's tokens are followed by its distinct tokens, so one pass counts both.
-    tokens = corpus.tokens().select(
-        F.size("tokens").alias("n_tokens"),
-        F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("pos", "word"),
+    entries = checkpoint(lists.select("list_name", F.col("word").alias("term")))
+    words = Dictionary.of_selection(entries)
+    usage = (
+        words.encode(corpus.tokens().select("tokens"), "tokens")
+        .select(F.inline(F.arrays_zip("indices", "values")).alias("term_index", "n"))
+        .groupBy("term_index")
+        .agg(F.sum("n").cast("bigint").alias("n_occurrences"), F.count("*").alias("n_reviews"))
     )
-    is_occurrence = F.col("pos") < F.col("n_tokens")
-    usage = tokens.groupBy("word").agg(
-        F.count_if(is_occurrence).alias("n_occurrences"),
-        F.count_if(~is_occurrence).alias("n_reviews"),
-    )
-    entries = SideTable(lists)
-    listed_usage = usage.join(entries.for_join("word"), "word", "left_semi")
     return (
-        entries.rows.join(listed_usage, "word", "left")
+        entries.join(words.terms.for_join("term", "term_index"), "term")
+        .join(usage, "term_index", "left")
         .fillna(0)
-        .select("list_name", "word", "n_occurrences", "n_reviews")
+        .select("list_name", F.col("term").alias("word"), "n_occurrences", "n_reviews")
         .withColumn("can_remove", is_single_token(F.col("word"), corpus.min_length))
     )
 

@@ -17,7 +17,7 @@ DELIMITERS = "()[]{}.!?,;:+=-_\"'`~#@&*%€$§\\/"
 # are newer than the Unicode tables of Java 17.
 WHITE_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 DIGITS = r"\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}"
-SEPARATORS = re.escape(DELIMITERS) + WHITE_SPACE + DIGITS
+SEPARATORS = f"[ {re.escape(DELIMITERS)}][{WHITE_SPACE}{DIGITS}]"
 
 
 def strip(text: Column) -> Column:
@@ -56,7 +56,7 @@ def split_tokens(folded_text: Column, min_length: int = 1) -> Column:
     """The tokens of at least ``min_length`` code points, in order and with repeats."""
     if min_length < 1:
         raise ValueError(f"min_length must be at least 1, not {min_length}")
-    # Naming a-z first changes no match, but spares most characters the Unicode class lookups.
+    # Naming a-z and the plain space first spares most characters the Unicode class lookups.
     token = f"[a-z[^{SEPARATORS}]]{{{min_length},}}"
     return F.regexp_extract_all(folded_text, F.lit(token), 0)
 

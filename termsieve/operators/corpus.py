@@ -88,8 +88,9 @@ class Corpus:
 
     def term_rows(self, *columns: str) -> DataFrame:
         """One row per review and ``term``; ``pos`` numbers a review's terms from 1."""
-        rows = self.terms().select(*columns, F.posexplode("terms").alias("pos", "term"))
-        return rows.withColumn("pos", F.col("pos") + 1)
+        # For a plain explode of a column Spark adds a filter, which would split each text again.
+        rows = self.terms().select(*columns, F.posexplode_outer("terms").alias("pos", "term"))
+        return rows.where(F.col("term").isNotNull()).withColumn("pos", F.col("pos") + 1)
 
     def _words(self) -> Column:
         return F.array_distinct(split_tokens(F.col("folded_text"), self.min_length))

@@ -6,8 +6,11 @@ pick up a run that was stopped. Only the first stage reads the reviews, and it r
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +25,10 @@ from termsieve.operators.selection import (
     intact_scores,
 )
 from termsieve.sources.dumps import valid_reviews
+from termsieve.sources.filesystem import FileSystem
 from termsieve.sources.lines import read_lines, write_single_file
 from termsieve.sources.stopword_files import read_stopwords
-from termsieve.sources.versioned import CountTable, VersionedTable, read_stored
+from termsieve.sources.versioned import CountTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +83,7 @@ def score_stage(
     spark: SparkSession, counts_path: str, output_path: str, version: int | None = None
 ) -> DataFrame:
     """Turn stored counts, of one batch or many, into stored chi-square scores."""
-    pairs = pairs_with_stored_totals(read_stored(CountTable(spark, counts_path)))
+    pairs = pairs_with_stored_totals(CountTable(spark, counts_path).read_as_input())
     return score_table(spark, output_path).replace(score(pairs), version)
 
 
@@ -91,13 +95,13 @@ def select_stage(
     version: int | None = None,
 ) -> DataFrame:
     """Store the ``k`` best of each category's stored scores, skipping damaged rows."""
-    scores = intact_scores(read_stored(score_table(spark, scores_path)))
+    scores = intact_scores(score_table(spark, scores_path).read_as_input())
     return selection_table(spark, output_path).replace(best_terms(scores, k), version)
 
 
 def report_stage(spark: SparkSession, selection_path: str, report_path: str) -> DataFrame:
     """Write a stored selection as the text file ``report_path``, and return its lines."""
-    lines = report_lines(intact_scores(read_stored(selection_table(spark, selection_path))))
+    lines = report_lines(intact_scores(selection_table(spark, selection_path).read_as_input()))
     write_single_file(lines, "report_line", "line_no", report_path)
     return lines
 
@@ -111,37 +115,78 @@ def run_term_selection(
     k: int = TERMS_PER_CATEGORY,
     resume: bool = False,
 ) -> DataFrame:
-    """Run all stages into a ``RunFolder`` and return the lines of the report.
+    """The whole job: ``run_stages``, then the report file. Returns the lines of the report."""
+    run = run_stages(spark, reviews_path, output_folder, stopwords_path, k=k, resume=resume)
+    return report_stage(spark, run.selection, run.report)
+
+
+def run_stages(
+    spark: SparkSession,
+    reviews_path: str,
+    output_folder: str,
+    stopwords_path: str | None = None,
+    *,
+    k: int = TERMS_PER_CATEGORY,
+    resume: bool = False,
+    until: str = "select",
+) -> RunFolder:
+    """Run the stages 'count', 'score' and 'select' in turn, up to and including ``until``.
 
     With ``resume``, the stages that the last run in this folder finished are kept, and the first
-    unfinished one and all after it are done again. Pass the same inputs and ``k`` as before.
+    unfinished one and all after it are done again. So is a stage whose arguments have changed.
     """
     run = RunFolder(output_folder)
-    tables = [
-        CountTable(spark, run.counts),
-        score_table(spark, run.scores),
-        selection_table(spark, run.selection),
-    ]
-    n_finished = _count_finished_stages(tables) if resume else 0
-    logger.info("Keeping %d of %d stored stages in %s", n_finished, len(tables), output_folder)
-
-    # The stages of one run share a version that is newer than anything in the folder.
-    version = max(table.next_version() for table in tables)
-    if n_finished < 1:
-        count_stage(spark, reviews_path, run.counts, stopwords_path, version)
-    if n_finished < 2:
-        score_stage(spark, run.counts, run.scores, version)
-    if n_finished < 3:
-        select_stage(spark, run.scores, run.selection, k, version)
-    return report_stage(spark, run.selection, run.report)
+    stages = {
+        "count": _Stage(
+            CountTable(spark, run.counts),
+            partial(count_stage, spark, reviews_path, run.counts, stopwords_path),
+            settings=(reviews_path, stopwords_path),
+        ),
+        "score": _Stage(
+            score_table(spark, run.scores), partial(score_stage, spark, run.counts, run.scores)
+        ),
+        "select": _Stage(
+            selection_table(spark, run.selection),
+            partial(select_stage, spark, run.scores, run.selection, k),
+            settings=(k,),
+        ),
+    }
+    if until not in stages:
+        raise ValueError(f"until must be one of {', '.join(stages)}, not {until}")
+
+    # A version newer than anything in the folder makes the output of all later stages stale.
+    new_version = max(stage.table.next_version() for stage in stages.values())
+    input_version = 0
+    for name, stage in stages.items():
+        if resume and stage.is_finished(input_version):
+            logger.info("Keeping %s", stage.table.path)
+        else:
+            stage.run(new_version)
+        if name == until:
+            break
+        input_version = stage.table.version()
+    return run
 
 
-def _count_finished_stages(tables: list[VersionedTable]) -> int:
-    """How many leading stages finished their last attempt, and did so on their current input."""
-    input_version = 0
-    for position, table in enumerate(tables):
-        version = table.version()
-        if version != table.next_version() - 1 or version < input_version:
-            return position
-        input_version = version
-    return len(tables)
+@dataclass(frozen=True)
+class _Stage:
+    """A stage of a run: ``job`` writes a given version of ``table``, depending on ``settings``."""
+
+    table: VersionedTable
+    job: Callable[[int], DataFrame]
+    settings: tuple = ()
+
+    def run(self, version: int) -> None:
+        logger.info("Writing %s", self.table.path)
+        self.job(version)
+        FileSystem(self.table.spark).touch(self._receipt(version))
+
+    def is_finished(self, input_version: int) -> bool:
+        """Whether the last attempt ran to its end, on the current input and with these settings."""
+        version = self.table.next_version() - 1
+        has_receipt = FileSystem(self.table.spark).exists(self._receipt(version))
+        return has_receipt and version >= input_version
+
+    def _receipt(self, version: int) -> str:
+        digest = hashlib.sha256(repr(self.settings).encode()).hexdigest()
+        return f"{self.table.path}/_run-{version}-{digest[:16]}"

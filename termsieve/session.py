@@ -7,7 +7,6 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per category and year in memory instead of sorting the task's input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Any vocabulary overflows the small first-level hash map, which then only adds a lookup.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams and iterative jobs repeat their plans; keep the compiled code for all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove a checkpoint once no DataFrame uses it.
@@ -76,4 +77,4 @@ def _single_machine_folder(master: str) -> str:
         )
     folder = tempfile.mkdtemp(prefix="termsieve-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
+    return f"file:{folder}"

@@ -23,19 +23,18 @@ from termsieve.sources.filesystem import FileSystem
 
 FINISHED_MARKER = "_FINISHED"
 
-_FOLDER_NAME = re.compile(r"v(\d+)\.(\d+)-(full|delta)")
+# A write holds all rows, the changes of one version, or all changes since the last full write.
+FULL, DELTA, FOLDED = "full", "delta", "folded"
+
+_FOLDER_NAME = re.compile(rf"v(\d+)\.(\d+)-({FULL}|{DELTA}|{FOLDED})")
 
 
 class Write(NamedTuple):
-    """One attempt to write one version: all of the table's rows, or a delta to the last version."""
+    """One attempt to write one version. Of several finished attempts, the last one counts."""
 
     version: int
     attempt: int
-    is_full: bool
-
-    @property
-    def folder_name(self) -> str:
-        return f"v{self.version:08d}.{self.attempt:03d}-{'full' if self.is_full else 'delta'}"
+    kind: str
 
 
 class VersionedTable:
@@ -49,7 +48,7 @@ class VersionedTable:
         self._own_writes: list[Write] = []
 
     def folder_of(self, write: Write) -> str:
-        return f"{self.path}/{write.folder_name}"
+        return f"{self.path}/v{write.version:08d}.{write.attempt:03d}-{write.kind}"
 
     def version(self) -> int | None:
         """The last finished version, or None if there is none."""
@@ -62,40 +61,54 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last one; none before the first write."""
-        full, deltas = self._layers(version)
-        base = self._scan([full] if full else [])
-        return self._combine(base, deltas) if deltas else base
+        base, deltas = self._layers(version)
+        return self._apply(self._scan(base), deltas) if deltas else self._scan(base)
+
+    def read_as_input(self) -> DataFrame:
+        """The current writes side by side, or else the plain Parquet files at this path.
+
+        Unlike ``read`` this fails if there is nothing to read, as a job with a wrong path should.
+        """
+        if not self._writes():
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        base, deltas = self._layers(None)
+        if not base + deltas:
+            raise FileNotFoundError(f"{self.path} holds only unfinished writes")
+        return self._scan(base + deltas)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._write(rows, version, is_full=True)
+        return self._write(rows, version, FULL)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Writing a version again supersedes it."""
-        return self._write(rows, version, is_full=False)
+        return self._write(rows, version, DELTA)
 
-    def compact(self, min_deltas: int = 1) -> None:
-        """Fold the deltas into one full write if there are at least ``min_deltas`` of them.
+    def tidy(self, history: int = 16) -> None:
+        """Keep a table that is written again and again quick to read and bounded in size.
 
-        Folders that this object wrote and that were out of use already are removed. Those that go
-        out of use now stay until the next compaction, for readers who are still at work on them.
+        More than ``history`` deltas are folded into one; the full write under them is left alone.
+        Folders that this very object wrote are removed once none of the last ``history`` versions
+        needs them.
         """
-        full, deltas = self._layers(None)
-        if len(deltas) < max(min_deltas, 1):
-            return
-        unused = [write for write in self._own_writes if write != full and write not in deltas]
-        self.replace(self.read(), deltas[-1].version)
-        for write in unused:
-            self._files.remove_own_folder(self.folder_of(write))
-            self._own_writes.remove(write)
-
-    def _combine(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
+        _, deltas = self._layers(None)
+        if len(deltas) > history:
+            self._write(self._apply(self._scan([]), deltas), deltas[-1].version, FOLDED)
+
+        oldest = (self.version() or 0) - history
+        base, deltas = self._layers(oldest)
+        for write in list(self._own_writes):
+            if write.version <= oldest and write not in base + deltas:
+                self._files.remove_own_folder(self.folder_of(write))
+                self._own_writes.remove(write)
+
+    def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
         return base.union(self._scan(deltas))
 
-    def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> DataFrame:
         version = self.next_version() if version is None else version
         earlier_attempts = [write.attempt for write in self._writes() if write.version == version]
-        write = Write(version, max(earlier_attempts, default=-1) + 1, is_full)
+        write = Write(version, max(earlier_attempts, default=-1) + 1, kind)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*columns).write.parquet(self.folder_of(write))
         self._files.touch(f"{self.folder_of(write)}/{FINISHED_MARKER}")
@@ -107,22 +120,22 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder_of, writes))
 
-    def _layers(self, version: int | None) -> tuple[Write | None, list[Write]]:
-        """The last full write up to ``version``, and the deltas after it in ascending order."""
+    def _layers(self, version: int | None) -> tuple[list[Write], list[Write]]:
+        """The last full write up to ``version``, if any, and the deltas after it, oldest first."""
         deltas: list[Write] = []
         for write in reversed(self._writes()):
-            is_too_new = version is not None and write.version > version
-            is_superseded = bool(deltas) and write.version == deltas[0].version
-            if is_too_new or is_superseded or not self._is_finished(write):
+            if version is not None and write.version > version:
+                continue
+            if (deltas and _supersedes(deltas[0], write)) or not self._is_finished(write):
                 continue
-            if write.is_full:
-                return write, deltas
+            if write.kind == FULL:
+                return [write], deltas
             deltas.insert(0, write)
-        return None, deltas
+        return [], deltas
 
     def _writes(self) -> list[Write]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
-        return sorted(Write(int(name[1]), int(name[2]), name[3] == "full") for name in names)
+        return sorted(Write(int(name[1]), int(name[2]), name[3]) for name in names)
 
     def _is_finished(self, write: Write) -> bool:
         return self._files.exists(f"{self.folder_of(write)}/{FINISHED_MARKER}")
@@ -138,7 +151,7 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def _combine(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
+    def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
         changes = reduce(
             DataFrame.union,
             (self._scan([write]).withColumn("_version", F.lit(write.version)) for write in deltas),
@@ -154,14 +167,9 @@ class CountTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, COUNT_SCHEMA)
 
-    def _combine(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
-        return sum_counts(super()._combine(base, deltas))
+    def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
+        return sum_counts(super()._apply(base, deltas))
 
 
-def read_stored(table: VersionedTable) -> DataFrame:
-    """The input of a job: the table's last version, or plain Parquet files at the same path."""
-    if table.next_version() == 0:
-        return table.spark.read.schema(table.schema).parquet(table.path)
-    if table.version() is None:
-        raise FileNotFoundError(f"{table.path} holds only unfinished writes")
-    return table.read()
+def _supersedes(later: Write, earlier: Write) -> bool:
+    return later.version == earlier.version or (later.kind == FOLDED and earlier.kind != FULL)

@@ -17,7 +17,7 @@ from termsieve.operators.selection import (
 from termsieve.operators.stopwords import Stopwords
 from termsieve.sources.dumps import REVIEW_MEMBERS, valid_reviews
 from termsieve.sources.versioned import CountTable, VersionedTable
-from termsieve.streaming.job import COMPACT_AFTER_DELTAS, StreamJob
+from termsieve.streaming.job import StreamJob
 
 
 class RunningCounts(StreamJob):
@@ -38,7 +38,7 @@ class RunningCounts(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.counts.append(build_count_table(Corpus.of(batch, self._stopwords)), version)
-        self.counts.compact(COMPACT_AFTER_DELTAS)
+        self.counts.tidy()
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -61,9 +61,11 @@ class RunningSelection(RunningCounts):
 
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
-        scores = score(pairs_with_stored_totals(self.counts.read(version)))
+        scores = score(pairs_with_stored_totals(self.counts.read_as_input()))
         selection = self.selection.replace(best_terms(scores, self._k), version)
         self.dictionary.replace(merge_selections(selection), version)
+        self.selection.tidy()
+        self.dictionary.tidy()
 
     def result(self) -> DataFrame:
         return self.selection.read()

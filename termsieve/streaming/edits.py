@@ -9,7 +9,7 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.edits import EDIT_STAMP_SCHEMA, unapplied_edits, with_blank_stamp
 from termsieve.operators.stopwords import Stopwords
 from termsieve.sources.versioned import KeyedTable
-from termsieve.streaming.job import COMPACT_AFTER_DELTAS, INITIAL_VERSION, StreamJob
+from termsieve.streaming.job import INITIAL_VERSION, StreamJob
 
 _REVIEW_SCHEMA = f"review_id bigint, category string, terms array<string>, {EDIT_STAMP_SCHEMA}"
 
@@ -32,7 +32,7 @@ class EditedReviews(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         fresh = unapplied_edits(batch, self.table.read(version - 1))
         self.table.append(self._preprocessed(fresh), version)
-        self.table.compact(COMPACT_AFTER_DELTAS)
+        self.table.tidy()
 
     def result(self) -> DataFrame:
         """The remaining reviews; ``edit_id`` is the edit that decided each one, if any."""

@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 # Version 0 of a job's tables is left for content that exists before the stream starts.
 INITIAL_VERSION = 0
 
-# Tables whose deltas must be merged on reading are compacted when they have this many.
-COMPACT_AFTER_DELTAS = 16
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one ``folder``.

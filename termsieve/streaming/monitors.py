@@ -10,7 +10,7 @@ from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import top_per_group
 from termsieve.operators.stopwords import Stopwords
 from termsieve.sources.versioned import KeyedTable, VersionedTable
-from termsieve.streaming.job import COMPACT_AFTER_DELTAS, StreamJob
+from termsieve.streaming.job import StreamJob
 
 _PAIR = ["category", "term"]
 
@@ -51,7 +51,7 @@ class MonthlyTermCounts(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         self._counts.append(batch, version)
-        self._counts.compact(COMPACT_AFTER_DELTAS)
+        self._counts.tidy()
 
     def result(self) -> DataFrame:
         """``n_tc`` per month and watched pair, and ``n_c``, the category's reviews of that month."""
@@ -79,17 +79,18 @@ class EmergingTerms(StreamJob):
         self._threshold = threshold
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return Corpus.of(stream).word_rows("category", "arrived_at", "review_id")
+        return stream.select("review_id", "arrived_at", "category", "review_text")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        earliest = top_per_group(batch, _PAIR, ["arrived_at", "review_id"], self._threshold)
+        order = ["arrived_at", "review_id"]
+        uses = Corpus.of(batch, self._stopwords).term_rows("category", *order)
         place = F.coalesce("n", F.lit(0)) + F.col("rank")
 
         def review_at(wanted: int) -> Column:
             return F.max(F.when(place == wanted, F.col("review_id")))
 
         advanced = (
-            self._stopwords.drop_rows(earliest)
+            top_per_group(uses, _PAIR, order, self._threshold)
             .join(self._tally.read(version - 1), _PAIR, "left")
             .where(place <= self._threshold)
             .groupBy(_PAIR)
@@ -101,7 +102,7 @@ class EmergingTerms(StreamJob):
         )
         advanced = self._tally.append(advanced, version)
         self.announcements.append(advanced.where(F.col("n") == self._threshold), version)
-        self._tally.compact(COMPACT_AFTER_DELTAS)
+        self._tally.tidy()
 
     def result(self) -> DataFrame:
         return self.announcements.read()

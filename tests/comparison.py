@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,13 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as connection:
