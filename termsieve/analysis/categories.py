@@ -37,7 +37,8 @@ def category_products(cells: DataFrame, categories: SideTable, weight: Column) -
         .groupBy("term")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    return cross_products(vectors.select("entries.index", "entries.value").toDF("indices", "values"))
+    arrays = vectors.select("entries.index", "entries.value").toDF("indices", "values")
+    return cross_products(arrays)
 
 
 def profile_products(counts: Counts, categories: SideTable) -> DataFrame:
@@ -66,7 +67,8 @@ def category_similarity(counts: Counts, k: int = TERMS_PER_CATEGORY) -> DataFram
     counts = counts.stored()
     categories = number_categories(counts)
     numbers = ["category_no", "rival_no"]
-    profiles = with_cosines(profile_products(counts, categories)).select("i", "j", "cosine", "n_both")
+    cosines = with_cosines(profile_products(counts, categories))
+    profiles = cosines.select("i", "j", "cosine", "n_both")
     selected = category_products(select_terms(counts, k), categories, F.lit(1.0)).drop("dot")
     return (
         category_pairs(categories)

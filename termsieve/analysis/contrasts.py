@@ -1,4 +1,4 @@
-"""Other ways to choose terms: within frequency limits, by direction, by rival or for all at once."""
+"""Other ways to choose terms: within frequency limits, by direction, by rival, or overall."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.analysis.categories import category_pairs, number_categories
-from termsieve.functions.statistics import TwoByTwo, share_at_least, share_at_most
+from termsieve.functions.statistics import TwoByTwo, share_at_most
 from termsieve.operators.counting import Counts, count_vocabulary
 from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import numbered, top_per_group

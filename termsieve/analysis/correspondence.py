@@ -40,7 +40,8 @@ def category_map(counts: Counts, dictionary: Dictionary) -> DataFrame:
     )
     scaled = F.col("n_tc") / F.sqrt(F.col("row_sum").cast("double") * F.col("n_t"))
     with_sums = cells.join(categories.for_join("category", "row_sum"), "category")
-    inertias, standard = _principal_axes(category_products(with_sums, categories, scaled), categories)
+    products = category_products(with_sums, categories, scaled)
+    inertias, standard = _principal_axes(products, categories)
     placed = categories.rows.join(standard, "category_no")
 
     total = F.lit(categories.summary.total)
@@ -84,7 +85,8 @@ def _principal_axes(products: DataFrame, categories: SideTable) -> tuple[list[fl
 
 
 def _as_matrix(products: DataFrame, size: int) -> np.ndarray:
-    i, j, dots = (column.to_numpy() for column in products.select("i", "j", "dot").toArrow().columns)
+    entries = products.toArrow()
+    i, j, dots = (entries[name].to_numpy() for name in ("i", "j", "dot"))
     matrix = np.zeros((size, size))
     matrix[i, j] = matrix[j, i] = dots
     return matrix

@@ -51,7 +51,8 @@ def dictionary_coverage(corpus: Corpus, sizes: Sequence[int] = SELECTION_SIZES)
             "category",
             F.lit(dictionary.summary.sizes)[size_no].cast("bigint").alias("dictionary_size"),
             F.col("n_c").alias("n_reviews"),
-            *(F.coalesce(F.col(name)[size_no], F.lit(0)).alias(name) for name in ("n_own", "n_any")),
+            F.coalesce(F.col("n_own")[size_no], F.lit(0)).alias("n_own"),
+            F.coalesce(F.col("n_any")[size_no], F.lit(0)).alias("n_any"),
         )
     )
 
@@ -80,7 +81,8 @@ def greedy_cover(corpus: Corpus, selection: DataFrame, n_picks: int = 10) -> Dat
             .groupBy("category", "rank")
             .agg(F.sum("n").alias("n_new"))
         )
-        return top_per_group(gains, ["category"], [F.desc("n_new"), "rank"], 1, "_best").drop("_best")
+        best_first = [F.desc("n_new"), "rank"]
+        return top_per_group(gains, ["category"], best_first, 1, "_place").drop("_place")
 
     # Each step has a row per category that is still gaining, with all its picks so far.
     steps = [checkpoint(best_candidates(patterns).withColumn("picked", F.array("rank")))]

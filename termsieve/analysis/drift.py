@@ -84,7 +84,7 @@ def selection_stability(corpus: Corpus, n_folds: int = 5, k: int = TERMS_PER_CAT
 def selection_changes(
     reviews: DataFrame, edits: DataFrame, stopwords: Stopwords, k: int = TERMS_PER_CATEGORY
 ) -> DataFrame:
-    """The pairs selected before or after ``edits``, with both ranks and scores and a ``movement``."""
+    """The pairs selected before or after ``edits``: both ranks, both scores and a ``movement``."""
     corpus = Corpus.of(before_and_after(reviews, edits), stopwords)
     states = {"old": F.col("is_before"), "new": F.col("is_after")}
     side_by_side = [
@@ -100,4 +100,5 @@ def selection_changes(
         .otherwise("same")
     )
     selections = select_terms(count_subsets(corpus, "state", states), k)
-    return selections.groupBy("category", "term").agg(*side_by_side).withColumn("movement", movement)
+    compared = selections.groupBy("category", "term").agg(*side_by_side)
+    return compared.withColumn("movement", movement)

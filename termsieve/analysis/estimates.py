@@ -52,7 +52,8 @@ def estimate_frequent_terms(
         raise ValueError(f"error must be at least 0 and below the support, not {error}")
     survivors = corpus.words().select("category", "words")
     survivors = survivors.mapInArrow(
-        lambda batches: _count_common_terms(batches, error), "category string, term string, n bigint"
+        lambda batches: _count_common_terms(batches, error),
+        "category string, term string, n bigint",
     )
     estimates = survivors.groupBy("category", "term").agg(F.sum("n").alias("approx_n_tc"))
     return (
@@ -79,7 +80,7 @@ def estimate_score_quantiles(
 def estimate_selection(
     corpus: Corpus, one_in: int = 5, seed: int = 0, k: int = TERMS_PER_CATEGORY
 ) -> DataFrame:
-    """The selection from a random sample, with ``sample_chi2`` and the scaled-up ``approx_n_tc``."""
+    """The selection from a random sample, with ``sample_chi2`` and a scaled-up ``approx_n_tc``."""
     sample = corpus.where(is_drawn("review_id", 1 / one_in, seed))
     return select_terms(count_terms(sample), k).select(
         "category",

@@ -80,7 +80,8 @@ def compare_stopword_lists(
     contenders = checkpoint(ranked.select("category", "term", "chi2"))
 
     entries = clean_entries(list_lines.select("list_name", "raw_line")).toDF("list_name", "term")
-    allowed = complete_grid(contenders, lists, "list_no").join(entries, entries.columns, "left_anti")
+    offered = complete_grid(contenders, lists, "list_no")
+    allowed = offered.join(entries, ["list_name", "term"], "left_anti")
     baseline_entries = entries.where(F.col("list_name") == baseline)
     baseline_pairs = best_terms(contenders.join(baseline_entries, "term", "left_anti"), k).select(
         "category", "term", F.lit(True).alias("in_baseline")

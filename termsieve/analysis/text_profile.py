@@ -33,16 +33,18 @@ def filter_funnel(corpus: Corpus) -> DataFrame:
 def vocabulary_growth(corpus: Corpus, timestamp: str = "reviewed_at") -> DataFrame:
     """Per ``review_month``, its reviews and terms, and all terms and pairs seen up to then."""
     dated = corpus.where(F.col(timestamp).isNotNull())
-    words = dated.word_rows(F.trunc(timestamp, "month").alias("month"), "category", review_marker=True)
-    cells = corpus.stopwords.drop_rows(words.groupBy("month", "category", "term").count())
+    month = F.trunc(timestamp, "month").alias("month")
+    words = dated.word_rows(month, "category", review_marker=True)
+    keys = ["term", "month", "category"]
+    cells = corpus.stopwords.drop_rows(words.groupBy(keys).count())
 
     # One aggregation finds each term's months, each term's first month and each pair's first month.
     sightings = (
         cells.withColumn("review_month", F.col("month"))
-        .groupingSets([["term", "month"], ["term", "category"], ["term"]], "term", "month", "category")
+        .groupingSets([["term", "month"], ["term"], ["term", "category"]], *keys)
         .agg(F.min("review_month").alias("review_month"), F.sum("count").alias("count"))
     )
-    is_term, by_month, by_category = (F.col(key).isNotNull() for key in ("term", "month", "category"))
+    is_term, by_month, by_category = (F.col(key).isNotNull() for key in keys)
     months = sightings.groupBy("review_month").agg(
         F.sum(F.when(~is_term & by_month, F.col("count"))).alias("n_reviews"),
         F.count_if(is_term & by_month).alias("n_terms"),

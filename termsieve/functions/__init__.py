@@ -1 +1 @@
-"""Column expressions: text rules, JSON checks, statistics and number formats. All run in the JVM."""
+"""Column expressions that run in the JVM: text rules, JSON checks, statistics and formats."""

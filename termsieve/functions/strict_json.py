@@ -24,7 +24,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
-# NaN, Infinity and -Infinity are allowed. The parser then also takes these spellings, which are not.
+# NaN, Infinity and -Infinity are allowed, but not these spellings, which the parser takes too.
 _FOREIGN_INFINITIES = ("INF", "+Infinity")
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 

@@ -40,7 +40,7 @@ class Classifier:
         save_with_dictionary(coefficients, self.dictionary, folder, _TABLE, COEFFICIENT_SCHEMA)
 
     def classify(self, corpus: Corpus, *columns: str) -> DataFrame:
-        """``columns``, the ``predicted`` category, its ``probability``, and the ``n_known`` terms."""
+        """``columns``, the ``predicted`` category, its ``probability`` and ``n_known`` terms."""
         vectors = for_single_model(presence_vectors(corpus, self.dictionary, *columns))
         return self.model.predict(vectors).select(
             *columns,

@@ -38,7 +38,8 @@ def category_metrics(predictions: DataFrame) -> DataFrame:
 
     count, zero = F.col("count"), F.lit(0)
     tallies = F.array(
-        tally(F.col("category"), count, zero, n_correct), tally(F.col("predicted"), zero, count, zero)
+        tally(F.col("category"), count, zero, n_correct),
+        tally(F.col("predicted"), zero, count, zero),
     )
     return (
         confusion.select(F.inline(tallies))

@@ -16,7 +16,7 @@ VECTOR_SCHEMA = "review_id bigint, category string, n_features int, indices arra
 def save_with_dictionary(
     rows: DataFrame, dictionary: Dictionary, folder: str, name: str, schema: str
 ) -> DataFrame:
-    """Store ``rows`` as the table ``name`` in ``folder``, beside the dictionary they are numbered by.
+    """Store ``rows`` as the table ``name`` in ``folder``, beside the dictionary that they use.
 
     Both get the same version and the dictionary goes first, so the two can always be matched.
     """
@@ -55,7 +55,7 @@ def load_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, Dictionar
 
 
 def tfidf_rows(corpus: Corpus, dictionary: Dictionary) -> DataFrame:
-    """A row per ``review_id`` and dictionary ``term`` in it, with its count ``tf`` and a ``weight``.
+    """A row per ``review_id`` and dictionary ``term`` in it, with its count ``tf`` and ``weight``.
 
     The weights are ``tf * (1 + ln(N / n_t))``, scaled so that each review is a unit vector. The
     dictionary must have been selected from ``corpus``.

@@ -111,9 +111,10 @@ class LinearModels:
         term, level = ["model_no", "term_index"], ["model_no", "mass"]
 
         sloped = self.label_rows().where(F.col("slope") != 0)
-        sloped_terms = self.term_rows().join(sloped, "model_no", "left_semi").select(term).distinct()
+        sloped_terms = self.term_rows().select(term).distinct().join(sloped, "model_no", "semi")
         masses = entries.join(sloped_terms, term).groupBy("_row").agg(F.sum("value").alias("mass"))
-        masses = checkpoint(identified.select("_row", "model_no").join(masses, "_row", "left").fillna(0))
+        all_rows = identified.select("_row", "model_no")
+        masses = checkpoint(all_rows.join(masses, "_row", "left").fillna(0))
 
         baseline = (F.col("bias") + F.col("slope") * F.col("mass")).alias("baseline")
         base, score, top = F.col("baseline"), F.col("score"), F.col("top")
@@ -142,11 +143,12 @@ class LinearModels:
         # The softmax denominator: all baselines, plus what shared terms add to some of them.
         total = F.exp(F.max("log_total") - top) + F.sum(F.exp(score - top) - F.exp(base - top))
         winner = F.min(F.when(score >= top - TIE_MARGIN, F.struct("label", "score")))
+        probability = F.exp(winner["score"] - top) / total
         predictions = (
             by_terms.unionByName(by_default, allowMissingColumns=True)
             .withColumn("top", F.max(score).over(per_row))
             .groupBy("_row", "top")
-            .agg(winner.withField("probability", F.exp(winner["score"] - top) / total).alias(output))
+            .agg(winner.withField("probability", probability).alias(output))
         )
         return identified.join(predictions, "_row", "left").select(*vectors.columns, output)
 

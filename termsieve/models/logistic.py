@@ -57,7 +57,7 @@ def by_polarity(corpus: Corpus) -> Corpus:
 
 
 def score_polarity(classifier: Classifier, corpus: Corpus, *columns: str) -> DataFrame:
-    """``columns`` and a ``score`` from -1 to 1: the chance of 'positive' less that of 'negative'."""
+    """``columns`` and a ``score`` from -1 to 1: the chance of 'positive' less the other one."""
     lead = 2 * F.col("probability") - 1
     score = F.when(F.col("predicted") == POSITIVE, lead).otherwise(-lead)
     predictions = classifier.classify(corpus, *columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.models.classifier import Classifier, is_labelled
@@ -47,14 +47,16 @@ def fit_coefficients(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     label = ["model_no", "category"]
     pairs = checkpoint(pairs.select(*label, "term_index", "n_tc"))
     sizes = pairs.groupBy("model_no").agg(F.count_distinct("term_index").alias("n_terms"))
+    priors = labels.select(*label, F.ln(F.col("n_c") / F.col("n_docs")).alias("weight"))
+    n_uses = F.coalesce(F.sum("n_tc"), F.lit(0))
+    n_terms = F.max(F.max("n_terms")).over(Window.partitionBy("model_no"))
     label_rows = (
-        labels.join(sizes, "model_no")
-        .join(pairs.groupBy(label).agg(F.sum("n_tc").alias("n_uses")), label, "left")
-        .select(
-            *label,
-            F.ln(F.col("n_c") / F.col("n_docs")).alias("weight"),
-            (-F.ln(F.coalesce("n_uses", F.lit(0)) + F.col("n_terms"))).alias("slope"),
-        )
+        pairs.unionByName(sizes, allowMissingColumns=True)
+        .unionByName(priors, allowMissingColumns=True)
+        .groupBy(label)
+        .agg(F.max("weight").alias("weight"), (-F.ln(n_uses + n_terms)).alias("slope"))
+        # This drops the rows that only carried a size, and the labels of a model without terms.
+        .dropna()
     )
     term_rows = pairs.select(*label, "term_index", F.log1p("n_tc").alias("weight"))
     rows = term_rows.unionByName(label_rows, allowMissingColumns=True)

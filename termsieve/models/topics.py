@@ -13,7 +13,9 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
 from termsieve.session import checkpoint, empty_table
 
-TOPIC_SCHEMA = "topic_no int, leading_terms string, category string, weight double, n_reviews bigint"
+TOPIC_SCHEMA = (
+    "topic_no int, leading_terms string, category string, weight double, n_reviews bigint"
+)
 
 # The online optimizer learns from this many random batches, which together are twice the corpus.
 _N_BATCHES = 20

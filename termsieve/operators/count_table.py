@@ -114,7 +114,9 @@ def audit_counts(counts: DataFrame) -> DataFrame:
     roles = (
         F.when(kind == "N", F.array(evidence("corpus", n, missing)))
         .when(kind == "T", F.array(evidence("term", n, missing)))
-        .when(kind == "C", F.array(evidence("category", n, missing), evidence("corpus", missing, n)))
+        .when(
+            kind == "C", F.array(evidence("category", n, missing), evidence("corpus", missing, n))
+        )
         .otherwise(F.array(evidence("category", missing, n), evidence("term", missing, n)))
     )
     is_bound = F.col("check_name") == "category"

@@ -28,7 +28,11 @@ class Counts:
 
     @classmethod
     def of(
-        cls, pairs: DataFrame, labels: DataFrame, label: str = "category", within: Sequence[str] = ()
+        cls,
+        pairs: DataFrame,
+        labels: DataFrame,
+        label: str = "category",
+        within: Sequence[str] = (),
     ) -> Counts:
         """Counts from two DataFrames. ``labels`` is computed now; ``pairs`` stays lazy."""
         return cls(pairs, SideTable(labels, n_docs=F.sum("n_c")), label, tuple(within))

@@ -55,7 +55,9 @@ def _stripes(block: pa.Table) -> Iterator[list[np.ndarray]]:
     entries_per_feature = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
     for feature, entries in zip(features, entries_per_feature, strict=False):
         n_later = vector_end[entries] - entries
-        later = np.repeat(entries - np.cumsum(n_later) + n_later, n_later) + np.arange(n_later.sum())
+        # The positions from each of the feature's entries to the end of its vector, end to end.
+        run_starts = np.cumsum(n_later) - n_later
+        later = np.repeat(entries - run_starts, n_later) + np.arange(n_later.sum())
         # A short stripe is cheaper to sort than to spread over a slot per feature.
         partners, slots = features, codes[later]
         if len(later) * 16 < len(features):

@@ -52,7 +52,7 @@ class Dictionary:
         return encoded.select(*others, *arrays)
 
     def vectorize(self, rows: DataFrame, tokens: str, weight: str | None = None) -> DataFrame:
-        """Like ``encode``, with one MLlib vector ``features``. The dictionary must fit in memory."""
+        """Like ``encode``, giving one MLlib vector ``features``; for small dictionaries only."""
         if not self.terms.is_small:
             raise ValueError(
                 f"A dictionary of {self.size} terms exceeds {MEMORY_LIMIT_SETTING}; "

@@ -45,7 +45,9 @@ def top_per_group(
     return first_rows(rows, *groups)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> DataFrame:
     """Number all rows in ``order``, without gaps, from ``start``.
 
     The rows are sorted into ranges and numbered within each. Only one count per shuffle partition

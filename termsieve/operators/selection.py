@@ -19,7 +19,7 @@ SELECTION_SCHEMA = "category string, rank int, term string, chi2 double"
 def best_terms(
     scores: DataFrame, k: int = TERMS_PER_CATEGORY, per: Sequence[str] = ("category",)
 ) -> DataFrame:
-    """The ``k`` highest ``chi2`` per group with their ``rank``; ties go by the term's code points."""
+    """The ``k`` highest ``chi2`` per group with their ``rank``; ties go to the smaller term."""
     return top_per_group(scores, per, [F.desc("chi2"), "term"], k)
 
 

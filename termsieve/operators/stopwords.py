@@ -84,4 +84,5 @@ class Stopwords:
         entry = F.struct("pos", F.when(F.col("_stopword").isNull(), F.col("term")).alias("term"))
         arrays = tokens.groupBy("_row").agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
         masked = F.coalesce(F.col("_entries.term"), F.array())
-        return identified.join(arrays, "_row", "left").withColumn(column, masked).select(rows.columns)
+        rebuilt = identified.join(arrays, "_row", "left").withColumn(column, masked)
+        return rebuilt.select(rows.columns)

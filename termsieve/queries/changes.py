@@ -26,7 +26,8 @@ _BOTH_STATES = f"{CORPUS}, {EDITED_REVIEWS}, {preprocessing('edited', 'corrected
 
 def apply_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews and their counts, apply the edits to both, and list the changed counts."""
-    store = EditableCorpus(spark, scratch_folder(spark, "corpus"), standard_stopwords(spark, data_dir))
+    stopwords = standard_stopwords(spark, data_dir)
+    store = EditableCorpus(spark, scratch_folder(spark, "corpus"), stopwords)
     before = store.load(read_table(spark, data_dir, "reviews"))
     store.apply(read_table(spark, data_dir, "review_edits"))
     return compare_counts(before, store.counts.read()).where(F.col("n_before") != F.col("n_after"))
@@ -66,13 +67,14 @@ FULL JOIN (FROM selection WHERE part = 'new') AS new USING (category, term)"""
 
 
 def yearly_selection_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's own selection against the year before, to see when a dictionary has gone stale."""
+    """Each year's own selection against the year before, to see when a dictionary goes stale."""
     return drift.yearly_drift(review_corpus(spark, data_dir)).select(
         "review_year", "category", "rank", "term", "chi2", "previous_rank", "n_years"
     )
 
 
-_BY_YEAR = "SELECT year(reviewed_at)::INTEGER AS part, category, terms FROM corpus WHERE part NOTNULL"
+_BY_YEAR = """
+SELECT year(reviewed_at)::INTEGER AS part, category, terms FROM corpus WHERE part IS NOT NULL"""
 
 YEARLY_SELECTION_DRIFT_SQL = f"""WITH {CORPUS}, {selecting(_BY_YEAR)}
 SELECT part AS review_year, category, rank, term, chi2, previous_rank,

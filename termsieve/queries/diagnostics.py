@@ -62,7 +62,8 @@ leaders AS (
 )
 SELECT category, term, count(*) AS n_tc, count(DISTINCT product_id) AS n_products,
     count(DISTINCT reviewer_id) AS n_reviewers, top_product_id, n_top / n_tc AS top_product_share
-FROM chosen LEFT JOIN leaders USING (category, term) GROUP BY category, term, top_product_id, n_top"""
+FROM chosen LEFT JOIN leaders USING (category, term)
+GROUP BY category, term, top_product_id, n_top"""
 
 
 def term_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,9 @@ TERM_EXAMPLES_SQL = f"""WITH {SELECTION},
 examples AS (
     SELECT category, term, review_id, (row_number() OVER latest_first)::INTEGER AS example_no
     FROM uses SEMI JOIN selection USING (category, term)
-    WINDOW latest_first AS (PARTITION BY category, term ORDER BY reviewed_at DESC NULLS LAST, review_id)
+    WINDOW latest_first AS (
+        PARTITION BY category, term ORDER BY reviewed_at DESC NULLS LAST, review_id
+    )
     QUALIFY example_no <= 3
 )
 SELECT category, term, example_no, review_id,
@@ -113,7 +116,8 @@ links AS MATERIALIZED (
     FROM shared WHERE jaccard >= 0.3
 ),
 reachable(term, here) AS (
-    SELECT term, term FROM dictionary UNION SELECT term, there FROM reachable JOIN links USING (here)
+    SELECT term, term FROM dictionary
+    UNION SELECT term, there FROM reachable JOIN links USING (here)
 )
 SELECT term, min(here) AS group_term, count(*) AS group_size FROM reachable GROUP BY term"""
 

@@ -45,7 +45,7 @@ def corpus_and_dictionary(spark: SparkSession, data_dir: str) -> tuple[Corpus, D
 
 
 def export_review_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the table ``review_lines`` as the JSON-lines files it stands for; return their folder."""
+    """Write the table ``review_lines`` as the JSON-lines files it stands for; return the folder."""
     return _export(read_table(spark, data_dir, "review_lines"), "dumps")
 
 

@@ -75,7 +75,8 @@ def classify_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame
     return naive_bayes.fit_naive_bayes(corpus).classify(corpus.where(~is_labelled()), "review_id")
 
 
-_UNLABELLED = f"SELECT 0 AS part, review_id AS id, category, terms FROM corpus WHERE NOT {IS_LABELLED}"
+_UNLABELLED = f"""
+SELECT 0 AS part, review_id AS id, category, terms FROM corpus WHERE NOT {IS_LABELLED}"""
 
 CLASSIFY_UNLABELLED_REVIEWS_SQL = f"""WITH {FULL_MODEL}, {predicting(_UNLABELLED)}
 SELECT id AS review_id, predicted, probability, n_known FROM predictions"""
@@ -91,12 +92,14 @@ labelled AS (
     SELECT 0 AS part, review_id AS id, category, terms, arrived_at < '{FIRST_TEST_DAY}' AS trains
     FROM corpus WHERE {IS_LABELLED}
 ),
-{selecting("FROM labelled WHERE trains")}, {NAIVE_BAYES}, {predicting("FROM labelled WHERE NOT trains")},
+{selecting("FROM labelled WHERE trains")}, {NAIVE_BAYES},
+{predicting("FROM labelled WHERE NOT trains")},
 names(name) AS (SELECT category FROM predictions UNION SELECT predicted FROM predictions)
 SELECT name AS category, count(*) FILTER (p.category = name) AS n_true,
     count(*) FILTER (predicted = name) AS n_predicted,
     count(*) FILTER (p.category = name AND predicted = name) AS n_correct,
-    n_correct / nullif(n_predicted, 0) AS precision_score, n_correct / nullif(n_true, 0) AS recall_score,
+    n_correct / nullif(n_predicted, 0) AS precision_score,
+    n_correct / nullif(n_true, 0) AS recall_score,
     2 * n_correct / (n_true + n_predicted) AS f1_score
 FROM names JOIN predictions AS p ON name IN (p.category, predicted) GROUP BY name"""
 
@@ -140,7 +143,7 @@ def rating_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the reviews by their dictionary terms, to compare the clusters with the categories."""
+    """Cluster the reviews by their dictionary terms, for comparison with the categories."""
     return clusters.cluster_reviews(*corpus_and_dictionary(spark, data_dir))
 
 

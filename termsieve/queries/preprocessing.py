@@ -45,7 +45,8 @@ NORMALIZE_REVIEWS_SQL = f"WITH {CORPUS} SELECT review_id, category, folded_text
 
 def _token_listing(reviews: DataFrame) -> DataFrame:
     tokens = F.col("tokens")
-    return reviews.select("review_id", joined(tokens).alias("tokens"), F.size(tokens).alias("n_tokens"))
+    listing = [joined(tokens).alias("tokens"), F.size(tokens).alias("n_tokens")]
+    return reviews.select("review_id", *listing)
 
 
 def _token_listing_sql(tokens: str) -> str:
@@ -130,7 +131,7 @@ GROUP BY category"""
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How terms and pairs of category and term add up by month, to plan the size of count tables."""
+    """How terms and pairs of category and term add up by month, to size the count tables."""
     return text_profile.vocabulary_growth(review_corpus(spark, data_dir))
 
 

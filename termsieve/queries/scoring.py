@@ -95,7 +95,7 @@ CHI_SQUARE_SQL = f"WITH {SELECTION} SELECT category, term, chi2 FROM scores"
 
 
 def association_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual alternatives to chi-square, with direction and effect size, for every scored pair."""
+    """The usual alternatives to chi-square, with direction and effect size, per scored pair."""
     measures = scoring.with_association_measures(review_counts(spark, data_dir).with_totals())
     return measures.select("category", "term", "phi", "pmi", "log_odds", "information_gain")
 

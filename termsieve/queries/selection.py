@@ -63,7 +63,7 @@ SELECT report_line FROM report WHERE category IS NULL"""
 
 
 def top_terms_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same selection on another labelled table: what sets each language of ``documents`` apart."""
+    """The selection on another labelled table: what sets each language of ``documents`` apart."""
     documents = read_table(spark, data_dir, "documents")
     stopwords = Stopwords.of(spark, DOCUMENT_STOPWORDS)
     corpus = Corpus.of(documents, stopwords, text="text", category="lang")
@@ -97,7 +97,8 @@ def top_terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BY_RATING = """
-SELECT c.category AS part, rating AS category, terms FROM corpus AS c WHERE rating BETWEEN 1 AND 5"""
+SELECT c.category AS part, rating AS category, terms
+FROM corpus AS c WHERE rating BETWEEN 1 AND 5"""
 
 TOP_TERMS_BY_RATING_SQL = f"""WITH {CORPUS}, {selecting(_BY_RATING)}
 SELECT part AS category, s.category AS rating, rank, term, chi2 FROM selection AS s"""
@@ -160,14 +161,16 @@ contests AS (
     LEFT JOIN pairs AS theirs ON theirs.category = rivals.category AND theirs.term = own.term
 )
 SELECT category, rival, {rank_per("category, rival")}, term, chi2
-FROM (SELECT *, {chi2()} AS chi2 FROM contests WHERE n_docs * n_tc > n_t * n_c) QUALIFY rank <= 75"""
+FROM (SELECT *, {chi2()} AS chi2 FROM contests WHERE n_docs * n_tc > n_t * n_c)
+QUALIFY rank <= 75"""
 
 
 def global_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 best terms over all categories at once, marking those in the merged dictionary."""
     counts = review_counts(spark, data_dir).stored()
     selected = select_terms(counts).select("term", F.lit(True).alias("in_dictionary")).distinct()
-    marked = contrasts.select_for_all_categories(counts).join(selected, "term", "left").fillna(False)
+    best = contrasts.select_for_all_categories(counts)
+    marked = best.join(selected, "term", "left").fillna(False)
     return marked.select("rank", "term", "n_t", "chi2", "in_dictionary")
 
 

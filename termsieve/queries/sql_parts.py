@@ -20,7 +20,8 @@ def stripped(text: str) -> str:
 
 
 def folded(text: str) -> str:
-    expanded = f"list_reduce({_EXPANSIONS}, lambda t, e: replace(t, e[1], e[2]), coalesce({text}, ''))"
+    expand = "lambda t, e: replace(t, e[1], e[2])"
+    expanded = f"list_reduce({_EXPANSIONS}, {expand}, coalesce({text}, ''))"
     return f"translate(lower({expanded}), '{_VARIANTS}', '{_VARIANTS.casefold()}')"
 
 
@@ -42,7 +43,7 @@ _STANDARD_WORDS = "(SELECT coalesce(list(word), []) FROM lists WHERE list_name =
 def preprocessing(
     source: str, name: str = "corpus", default: str = "Unknown", stopwords: str = _STANDARD_WORDS
 ) -> str:
-    """``name``: ``source`` with a clean category, ``folded_text``, ``tokens``, ``words``, ``terms``."""
+    """``source`` with a clean category, ``folded_text``, ``tokens``, ``words`` and ``terms``."""
     return f"""
 {name} AS MATERIALIZED (
     SELECT *,
@@ -120,7 +121,8 @@ opened AS (
     FROM judged, json_each(if(verdict = 'valid', raw_line, '{{}}')) AS e GROUP BY line_id
 ),
 checked AS (
-    SELECT *, {member("category")} ->> '$' AS category, {member("reviewText")} ->> '$' AS review_text
+    SELECT *, {member("category")} ->> '$' AS category,
+        {member("reviewText")} ->> '$' AS review_text
     FROM judged LEFT JOIN opened USING (line_id)
 ),
 valid AS (SELECT * FROM checked WHERE verdict = 'valid')"""
@@ -193,7 +195,7 @@ FULL_MODEL = f"""{CORPUS},
 
 
 def predicting(cases: str) -> str:
-    """``predictions`` by ``model`` for a query with ``part``, ``id``, ``category`` and ``terms``."""
+    """``predictions`` by ``model`` for a query of ``part``, ``id``, ``category`` and ``terms``."""
     return f"""
 cases AS MATERIALIZED ({cases}),
 evidence AS (

@@ -43,7 +43,7 @@ SELECT line_no, category, terms, best_chi2, report_line FROM report"""
 
 
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counting stage: one pass over raw files into a stored table of all four kinds of counts."""
+    """The counting stage: one pass over raw files into a stored table of four kinds of counts."""
     return stages.count_stage(
         spark,
         reviews_path=export_review_files(spark, data_dir),
@@ -57,7 +57,8 @@ FEATURE_COUNTS_SQL = f"WITH {LINE_CORPUS} {count_table('corpus')}"
 _SAVED_PAIRS = f"""{USABLE_COUNTS},
 summed AS (SELECT kind, category, term, sum(n)::BIGINT AS n FROM usable GROUP BY ALL),
 counted AS (
-    SELECT pair.category, pair.term, pair.n AS n_tc, coalesce(t.n, 0) AS n_t, coalesce(c.n, 0) AS n_c,
+    SELECT pair.category, pair.term, pair.n AS n_tc,
+        coalesce(t.n, 0) AS n_t, coalesce(c.n, 0) AS n_c,
         coalesce((SELECT n FROM summed WHERE kind = 'N'), 0) AS n_docs
     FROM summed AS pair
     LEFT JOIN summed AS t ON t.kind = 'T' AND t.term = pair.term
@@ -143,7 +144,7 @@ SELECT line_no, category, report_line FROM report"""
 
 
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the counts of the table ``reviews``, then score and select from the stored tables alone."""
+    """Store the counts of ``reviews``, then score and select from the stored tables alone."""
     run = stages.RunFolder(scratch_folder(spark, "run"))
     CountTable(spark, run.counts).replace(build_count_table(review_corpus(spark, data_dir)))
     stages.score_stage(spark, run.counts, run.scores)

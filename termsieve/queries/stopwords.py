@@ -77,5 +77,6 @@ choices AS (
 ),
 {selecting(_UNDER_EACH_LIST)}
 SELECT part[1] AS list_name, category, rank, term, chi2,
-    bool_or(part[1] IS NOT DISTINCT FROM 'standard') OVER (PARTITION BY category, term) AS in_standard
+    bool_or(part[1] IS NOT DISTINCT FROM 'standard') OVER (PARTITION BY category, term)
+        AS in_standard
 FROM selection QUALIFY part[1] IS NULL OR part[1] IN (SELECT list_name FROM stopword_lines)"""

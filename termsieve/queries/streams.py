@@ -61,7 +61,7 @@ STREAM_TOP_TERMS_SQL = f"WITH {SELECTION} SELECT category, rank, term, chi2, n_d
 
 
 def stream_monthly_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the selected terms by month of writing, while reviews arrive late and out of order."""
+    """Monitor the selected terms by month of writing, as reviews arrive late and out of order."""
     watch_list = select_terms(review_counts(spark, data_dir))
     job = MonthlyTermCounts(spark, scratch_folder(spark, "monthly"), watch_list)
     return replay(_arriving_reviews(spark, data_dir), "arrived_at", job)
@@ -80,7 +80,8 @@ SEMI JOIN selection USING (category, term) GROUP BY ALL"""
 
 def stream_emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce a term once, when its tenth review in a category makes it worth scoring."""
-    job = EmergingTerms(spark, scratch_folder(spark, "emerging"), standard_stopwords(spark, data_dir))
+    stopwords = standard_stopwords(spark, data_dir)
+    job = EmergingTerms(spark, scratch_folder(spark, "emerging"), stopwords)
     announced = replay(_arriving_reviews(spark, data_dir), "arrived_at", job)
     return announced.withColumnRenamed("deciding_review_id", "tenth_review_id")
 
@@ -100,12 +101,16 @@ def stream_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     job.load(read_table(spark, data_dir, "reviews"))
     current = replay(read_table(spark, data_dir, "review_edits"), "edit_id", job)
     return current.select(
-        "review_id", "category", joined("terms").alias("terms"), F.col("edit_id").alias("last_edit_id")
+        "review_id",
+        "category",
+        joined("terms").alias("terms"),
+        F.col("edit_id").alias("last_edit_id"),
     )
 
 
 STREAM_REVIEW_EDITS_SQL = f"""WITH {STOPWORD_LISTS}, {EDITED_REVIEWS}, {preprocessing("edited")}
-SELECT review_id, category, array_to_string(terms, ' ') AS terms, edit_id AS last_edit_id FROM corpus"""
+SELECT review_id, category, array_to_string(terms, ' ') AS terms, edit_id AS last_edit_id
+FROM corpus"""
 
 
 def stream_classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +121,8 @@ def stream_classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "review_lines"), "line_id", job)
 
 
-STREAM_CLASSIFY_REVIEWS_SQL = f"""WITH {FULL_MODEL}, {CHECKED_LINES}, {preprocessing("valid", "arrived")},
+STREAM_CLASSIFY_REVIEWS_SQL = f"""WITH {FULL_MODEL},
+{CHECKED_LINES}, {preprocessing("valid", "arrived")},
 {predicting("SELECT 0 AS part, line_id AS id, category, terms FROM arrived")}
 SELECT id AS line_id, category, predicted, probability FROM predictions"""
 

@@ -11,7 +11,7 @@ from termsieve.sources.filesystem import FileSystem
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of a file, folder or glob. Any kind of line end is accepted."""
+    """``file_name`` and ``raw_line`` of a file, folder or glob, with any kind of line end."""
     return _with_file_name(spark.read.text(path))
 
 

@@ -34,7 +34,8 @@ class MonthlyTermCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, watch_list: DataFrame) -> None:
         super().__init__(folder)
-        self._counts = KeyedTable(spark, f"{folder}/counts", _MONTHLY_SCHEMA, ["review_month", *_PAIR])
+        key = ["review_month", *_PAIR]
+        self._counts = KeyedTable(spark, f"{folder}/counts", _MONTHLY_SCHEMA, key)
         with_totals = F.explode(F.array("term", F.lit(_ALL_REVIEWS))).alias("term")
         self._watched = SideTable(watch_list.select("category", with_totals).distinct())
 
@@ -54,7 +55,7 @@ class MonthlyTermCounts(StreamJob):
         self._counts.tidy()
 
     def result(self) -> DataFrame:
-        """``n_tc`` per month and watched pair, and ``n_c``, the category's reviews of that month."""
+        """``n_tc`` per month and watched pair, and ``n_c``, the category's reviews that month."""
         counts, is_total = self._counts.read(), F.col("term") == _ALL_REVIEWS
         totals = counts.where(is_total).drop("term").withColumnRenamed("n", "n_c")
         pairs = counts.where(~is_total).withColumnRenamed("n", "n_tc")

@@ -41,7 +41,7 @@ def exact_chi2(n_tc: int, n_t: int, n_c: int, n: int) -> Fraction:
 
 
 class Model:
-    """Reviews as dicts with a cleaned ``category`` and ``terms``, and all that follows from them."""
+    """Reviews as dicts with a cleaned ``category`` and ``terms``, and what follows from them."""
 
     def __init__(self, reviews: list[dict]) -> None:
         self.reviews = reviews

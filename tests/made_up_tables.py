@@ -97,7 +97,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def one_category_tables() -> dict[str, list[tuple]]:
-    """Reviews that all share a category, product, rating and instant, so that nothing has a score."""
+    """Reviews that share a category, product, rating and instant, so that nothing has a score."""
     chance, now = random.Random(7), datetime(2024, 3, 1)
     reviews = [(n, 1, 1, "Books", _text(chance, "Books"), None, 5, now, now) for n in range(20)]
     return {

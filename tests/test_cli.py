@@ -41,7 +41,8 @@ def test_stages_one_by_one(command, tmp_path):
 
 
 def test_preview(command):
-    assert command("preview @/in --stopwords @/stop.txt --limit 2") == "1\tA\tplot\n2\tA\tplot twist\n"
+    printed = command("preview @/in --stopwords @/stop.txt --limit 2")
+    assert printed == "1\tA\tplot\n2\tA\tplot twist\n"
     with pytest.raises(SystemExit):
         command("preview @/in --limit -1")
 

@@ -6,7 +6,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from termsieve import Stopwords
 from termsieve.plans import ingest, stages

@@ -27,7 +27,8 @@ def delivery(spark, *file_names):
 
 
 def counts_of(n: int) -> list[tuple]:
-    return [("N", None, None, n), ("C", "A", None, n), ("T", None, "plot", n), ("TC", "A", "plot", n)]
+    keys = [("N", None, None), ("C", "A", None), ("T", None, "plot"), ("TC", "A", "plot")]
+    return [(*key, n) for key in keys]
 
 
 def test_no_file_counts_twice(spark, tmp_path):

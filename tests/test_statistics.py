@@ -70,5 +70,6 @@ def test_scores_are_printed_in_the_fewest_digits(spark):
     values += [10 ** chance.uniform(-8, 18) for _ in range(5000)]
     values += [2.0**power for power in range(-1074, 1024)]
     values += filter(math.isfinite, struct.unpack("5000d", chance.randbytes(40_000)))
-    printed = frame(spark, [(value,) for value in values], "x double").select(score_text(F.col("x")))
+    scores = frame(spark, [(value,) for value in values], "chi2 double")
+    printed = scores.select(score_text(F.col("chi2")))
     assert_rows(printed, [(repr(value),) for value in values])

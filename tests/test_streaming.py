@@ -39,7 +39,8 @@ def run_with_a_stop(make_job, rows, comes_first: str, failing_table: str, tmp_pa
     rows.where(comes_first).write.parquet(inbox)
     catch_up()
     rows.where(f"NOT ({comes_first})").write.mode("append").parquet(inbox)
-    with stop_before_finishing(failing_table), pytest.raises(StreamingQueryException, match="Stopped"):
+    is_stopped = pytest.raises(StreamingQueryException, match="Stopped")
+    with stop_before_finishing(failing_table), is_stopped:
         catch_up()
     return catch_up()
 
