@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from termsieve.operators.counting import Counts
 from termsieve.operators.cross_products import cross_products
 from termsieve.operators.joins import SideTable, complete_grid
-from termsieve.operators.ranking import numbered
 from termsieve.operators.selection import TERMS_PER_CATEGORY, select_terms
 from termsieve.session import checkpoint
 
 
-def number_categories(counts: Counts) -> SideTable:
-    """``category``, ``n_c`` and ``category_no``, which counts from 0 in code-point order."""
-    return SideTable(numbered(counts.labels.rows, ["category"], "category_no"), is_stored=True)
-
-
 def category_pairs(categories: SideTable) -> DataFrame:
     """Each numbered category with each other one as ``rival``, ``rival_n_c`` and ``rival_no``."""
     names = {"category": "rival", "n_c": "rival_n_c", "category_no": "rival_no"}
@@ -65,7 +59,7 @@ def category_similarity(counts: Counts, k: int = TERMS_PER_CATEGORY) -> DataFram
     ``n_shared_terms`` counts terms that both use, and ``n_shared_selected`` those both selected.
     """
     counts = counts.stored()
-    categories = number_categories(counts)
+    categories = counts.numbered_labels()
     numbers = ["category_no", "rival_no"]
     cosines = with_cosines(profile_products(counts, categories))
     profiles = cosines.select("i", "j", "cosine", "n_both")

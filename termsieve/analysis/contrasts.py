@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.analysis.categories import category_pairs, number_categories
+from termsieve.analysis.categories import category_pairs
 from termsieve.functions.statistics import TwoByTwo, share_at_most
 from termsieve.operators.counting import Counts, count_vocabulary
 from termsieve.operators.joins import SideTable
@@ -67,7 +67,7 @@ def select_against_rivals(counts: Counts, k: int = TERMS_PER_CATEGORY) -> DataFr
     term that could reach it if the rival never used it. The result is exact.
     """
     counts = counts.stored()
-    contests = SideTable(category_pairs(number_categories(counts)), is_stored=True)
+    contests = SideTable(category_pairs(counts.numbered_labels()), is_stored=True)
     contest = ["category", "rival"]
     n_docs = F.col("n_c") + F.col("rival_n_c")
     rival_uses = counts.pairs.withColumnsRenamed({"category": "rival", "n_tc": "rival_n_tc"})

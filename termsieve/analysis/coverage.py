@@ -12,11 +12,9 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import count_terms
 from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import top_per_group
-from termsieve.operators.selection import select_terms
+from termsieve.operators.selection import SELECTION_SIZES, select_terms
 from termsieve.session import checkpoint
 
-SELECTION_SIZES = (10, 25, 75, 200)
-
 
 def dictionary_coverage(corpus: Corpus, sizes: Sequence[int] = SELECTION_SIZES) -> DataFrame:
     """For each size ``k`` and category, the reviews that hold a selected term.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.analysis.categories import number_categories, profile_products, with_cosines
+from termsieve.analysis.categories import profile_products, with_cosines
 from termsieve.operators.counting import Counts
 from termsieve.operators.joins import SideTable, fits_in_memory
 from termsieve.session import checkpoint
@@ -50,7 +50,7 @@ def category_merge_tree(counts: Counts) -> DataFrame:
     ``group_a`` and ``group_b`` are named after their smallest category. ``n_categories`` and
     ``n_reviews`` describe the merged group.
     """
-    categories = number_categories(counts)
+    categories = counts.numbered_labels()
     merges = _merges(profile_products(counts, categories), categories.n_rows)
     steps = pa.Table.from_pylist(list(_with_group_sizes(merges, categories)), _STEP_SCHEMA)
     names = categories.for_join("category_no", "category")

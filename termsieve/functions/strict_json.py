@@ -8,6 +8,7 @@ It is exactly one object if and only if the array comes back whole, with its gua
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Iterable
 
@@ -26,6 +27,7 @@ _OPTIONS = {
 
 # NaN, Infinity and -Infinity are allowed, but not these spellings, which the parser takes too.
 _FOREIGN_INFINITIES = ("INF", "+Infinity")
+_QUOTED_NON_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -50,9 +52,12 @@ def is_one_object(line: Column, parsed: Column) -> Column:
     return F.coalesce(intact & ~_has_foreign_infinity(line), F.lit(False))
 
 
-def member_text(parsed: Column, member: str) -> Column:
+def member_text(line: Column, parsed: Column, member: str) -> Column:
     """A top-level member: a string as it is, null if missing or null, else compact JSON text."""
-    return F.get(parsed["items"], 1)[member]
+    value = F.get(parsed["items"], 1)[member]
+    # The parser puts quotation marks around a bare NaN or infinity; the line shows if it had none.
+    was_bare = value.isin(*_QUOTED_NON_NUMBERS) & line.rlike(rf'"{re.escape(member)}"\s*:\s*-?[NI]')
+    return F.when(was_bare, F.btrim(value, F.lit('"'))).otherwise(value)
 
 
 def typed_members(line: Column, members: Iterable[str]) -> Column:

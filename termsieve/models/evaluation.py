@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsieve.analysis.coverage import SELECTION_SIZES
 from termsieve.models.classifier import is_labelled
 from termsieve.models.features import presence_vectors
 from termsieve.models.linear import LinearModels
@@ -17,7 +16,7 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import count_subsets
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable
-from termsieve.operators.selection import select_terms
+from termsieve.operators.selection import SELECTION_SIZES, select_terms
 from termsieve.session import checkpoint
 
 

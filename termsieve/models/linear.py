@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,49 +108,63 @@ class LinearModels:
         identified = with_row_ids(vectors, "_row")
         entry = F.inline(F.arrays_zip("indices", "values")).alias("term_index", "value")
         entries = identified.select("_row", "model_no", entry)
-        term, level = ["model_no", "term_index"], ["model_no", "mass"]
+        masses = checkpoint(self._masses(identified, entries))
 
-        sloped = self.label_rows().where(F.col("slope") != 0)
-        sloped_terms = self.term_rows().select(term).distinct().join(sloped, "model_no", "semi")
-        masses = entries.join(sloped_terms, term).groupBy("_row").agg(F.sum("value").alias("mass"))
-        all_rows = identified.select("_row", "model_no")
-        masses = checkpoint(all_rows.join(masses, "_row", "left").fillna(0))
-
-        baseline = (F.col("bias") + F.col("slope") * F.col("mass")).alias("baseline")
-        base, score, top = F.col("baseline"), F.col("score"), F.col("top")
-        per_level, per_row = Window.partitionBy(level), Window.partitionBy("_row")
-        best_baselines = (
-            masses.select(level)
-            .distinct()
-            .join(self.label_rows(), "model_no")
-            .select(*level, "label", baseline)
-            .withColumn("top", F.max(base).over(per_level))
-            .withColumn("log_total", top + F.ln(F.sum(F.exp(base - top)).over(per_level)))
-            .where(base >= top - TIE_MARGIN)
-            .groupBy(*level, "baseline", "log_total")
-            .agg(F.min("label").alias("label"))
-        )
-        by_default = masses.join(best_baselines, level).withColumn("score", base)
+        by_default = masses.join(self._best_baselines(masses), ["model_no", "mass"])
         by_terms = (
-            entries.join(self.term_rows(), term)
+            entries.join(self.term_rows(), ["model_no", "term_index"])
             .groupBy("_row", "label")
             .agg(F.sum(F.col("value") * F.col("weight")).alias("gain"))
             .join(masses, "_row")
             .join(self.label_rows(), ["model_no", "label"])
-            .select("_row", "label", baseline, (baseline + F.col("gain")).alias("score"))
+            .select("_row", "label", _baseline(), "gain")
         )
+        contenders = by_terms.unionByName(by_default, allowMissingColumns=True).fillna({"gain": 0})
+        predictions = _best_contenders(contenders).toDF("_row", output)
+        return identified.join(predictions, "_row", "left").drop("_row")
 
-        # The softmax denominator: all baselines, plus what shared terms add to some of them.
-        total = F.exp(F.max("log_total") - top) + F.sum(F.exp(score - top) - F.exp(base - top))
-        winner = F.min(F.when(score >= top - TIE_MARGIN, F.struct("label", "score")))
-        probability = F.exp(winner["score"] - top) / total
-        predictions = (
-            by_terms.unionByName(by_default, allowMissingColumns=True)
-            .withColumn("top", F.max(score).over(per_row))
-            .groupBy("_row", "top")
-            .agg(winner.withField("probability", probability).alias(output))
+    def _masses(self, vectors: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each vector's ``mass``; 0 under a model without slopes, where it has no effect."""
+        term = ["model_no", "term_index"]
+        sloped = self.label_rows().where(F.col("slope") != 0)
+        known = self.term_rows().select(term).distinct().join(sloped, "model_no", "left_semi")
+        masses = entries.join(known, term).groupBy("_row").agg(F.sum("value").alias("mass"))
+        return vectors.select("_row", "model_no").join(masses, "_row", "left").fillna({"mass": 0})
+
+    def _best_baselines(self, masses: DataFrame) -> DataFrame:
+        """Per model and mass, the leading labels, and the log of the sum of ``exp(baseline)``."""
+        level, baseline, top = ["model_no", "mass"], F.col("baseline"), F.col("top")
+        per_level = Window.partitionBy(level)
+        return (
+            masses.select(level)
+            .distinct()
+            .join(self.label_rows(), "model_no")
+            .select(*level, "label", _baseline())
+            .withColumn("top", F.max(baseline).over(per_level))
+            .withColumn("log_total", top + F.ln(F.sum(F.exp(baseline - top)).over(per_level)))
+            .where(baseline >= top - TIE_MARGIN)
+            .groupBy(*level, "baseline", "log_total")
+            .agg(F.min("label").alias("label"))
         )
-        return identified.join(predictions, "_row", "left").select(*vectors.columns, output)
+
+
+def _baseline() -> Column:
+    return (F.col("bias") + F.col("slope") * F.col("mass")).alias("baseline")
+
+
+def _best_contenders(contenders: DataFrame) -> DataFrame:
+    """``_row`` and its prediction, from its labels' ``baseline`` and ``gain``."""
+    baseline, score, top = F.col("baseline"), F.col("score"), F.col("top")
+    # The softmax denominator: all baselines, plus what shared terms add to some of them.
+    total = F.exp(F.max("log_total") - top) + F.sum(F.exp(score - top) - F.exp(baseline - top))
+    winner = F.min(F.when(score >= top - TIE_MARGIN, F.struct("label", "score")))
+    return (
+        contenders.withColumn("score", baseline + F.col("gain"))
+        .withColumn("top", F.max(score).over(Window.partitionBy("_row")))
+        .groupBy("_row", "top")
+        .agg(winner.withField("probability", F.exp(winner["score"] - top) / total))
+        .drop("top")
+    )
 
 
 def _as_matrices(coefficients: pa.Table, n_terms: int) -> _Matrices:

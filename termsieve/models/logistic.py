@@ -8,7 +8,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.analysis.categories import number_categories
 from termsieve.models.classifier import Classifier, is_labelled
 from termsieve.models.linear import LinearModels, for_single_model, require_dense_model
 from termsieve.operators.corpus import Corpus
@@ -33,7 +32,7 @@ def fit_logistic(
     corpus = corpus.where(is_labelled())
     counts = count_terms(corpus)
     dictionary = Dictionary.of_selection(select_terms(counts, k))
-    categories = number_categories(counts)
+    categories = counts.numbered_labels()
     require_dense_model(dictionary, categories.n_rows)
 
     weights, biases = np.empty((0, 0)), np.empty(0)

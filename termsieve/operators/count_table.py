@@ -1,13 +1,9 @@
 """The count table: all four kinds of review counts in one table that can be stored and added up.
 
-=====  ==================  ==========================
-kind   keys                ``n`` counts the reviews
-=====  ==================  ==========================
-N      none                of the corpus
-C      category            of the category
-T      term                that hold the term
-TC     category and term   of the category that hold the term
-=====  ==================  ==========================
+- ``N`` counts all reviews and has no key.
+- ``C`` counts the reviews of a ``category``.
+- ``T`` counts the reviews that hold a ``term``.
+- ``TC`` counts the reviews of a ``category`` that hold a ``term``.
 
 Keys that a kind does not use are null.
 """
@@ -66,20 +62,22 @@ def pairs_with_stored_totals(counts: DataFrame) -> DataFrame:
 
     Totals are taken as stored, never rebuilt from the pairs; one that is missing is 0.
     """
-    kind = F.col("kind")
+    counts, kind = usable_counts(counts), F.col("kind")
 
     def summed(of_kind: str, name: str, *keys: str) -> DataFrame:
-        rows = usable_counts(counts.where(kind == of_kind))
-        return rows.groupBy(*keys).agg(F.sum("n").alias(name))
+        return counts.where(kind == of_kind).groupBy(*keys).agg(F.sum("n").alias(name))
 
-    totals = SideTable(sum_counts(counts.where(kind.isin("N", "C"))), n_docs=_total_of("N"))
+    totals = SideTable(
+        counts.where(kind.isin("N", "C")).groupBy("kind", "category").agg(F.sum("n").alias("n")),
+        n_docs=F.sum(_n_of("N")),
+    )
     # The N row has no category, so it matches no pair.
     categories = totals.for_join("category", F.col("n").alias("n_c"))
     return (
         summed("TC", "n_tc", "category", "term")
         .join(categories, "category", "left")
         .join(summed("T", "n_t", "term"), "term", "left")
-        .withColumn("n_docs", F.lit(totals.summary.n_docs).cast("bigint"))
+        .withColumn("n_docs", F.lit(totals.summary.n_docs or 0).cast("bigint"))
         .fillna(0, ["n_t", "n_c"])
         .select("category", "term", "n_tc", "n_t", "n_c", "n_docs")
     )
@@ -103,21 +101,11 @@ def audit_counts(counts: DataFrame) -> DataFrame:
     the term's TC counts. ``category``: a C count is below the category's largest TC count.
     ``stored_n`` is the former figure and ``derived_n`` the latter; anything missing is 0.
     """
-    kind, n, missing = F.col("kind"), F.col("n"), F.lit(None).cast("bigint")
-    subjects = {"corpus": F.lit(""), "category": F.col("category"), "term": F.col("term")}
-
-    def evidence(check: str, stored: Column, part: Column) -> Column:
-        fields = {"check_name": F.lit(check), "subject": subjects[check], "stored": stored}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), part.alias("part"))
-
     # Each count goes to the checks it takes part in, so that one aggregation runs them all.
-    roles = (
-        F.when(kind == "N", F.array(evidence("corpus", n, missing)))
-        .when(kind == "T", F.array(evidence("term", n, missing)))
-        .when(
-            kind == "C", F.array(evidence("category", n, missing), evidence("corpus", missing, n))
-        )
-        .otherwise(F.array(evidence("category", missing, n), evidence("term", missing, n)))
+    roles = F.array(
+        _role("corpus", F.lit(""), stored_kind="N", part_kind="C"),
+        _role("term", F.col("term"), stored_kind="T", part_kind="TC"),
+        _role("category", F.col("category"), stored_kind="C", part_kind="TC"),
     )
     is_bound = F.col("check_name") == "category"
     stored_n, derived_n = F.col("stored_n"), F.col("derived_n")
@@ -126,6 +114,7 @@ def audit_counts(counts: DataFrame) -> DataFrame:
         .groupBy("batch_id", *COUNT_KEYS)
         .agg(F.sum("n").alias("n"))
         .select("batch_id", F.inline(roles))
+        .dropna(how="all", subset=["stored", "part"])
         .groupBy("batch_id", "check_name", "subject")
         .agg(
             F.sum("stored").alias("stored_n"),
@@ -136,5 +125,14 @@ def audit_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _total_of(kind: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+def _role(check_name: str, subject: Column, stored_kind: str, part_kind: str) -> Column:
+    return F.struct(
+        F.lit(check_name).alias("check_name"),
+        subject.alias("subject"),
+        _n_of(stored_kind).alias("stored"),
+        _n_of(part_kind).alias("part"),
+    )
+
+
+def _n_of(kind: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col("n"))

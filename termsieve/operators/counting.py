@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.joins import SideTable, with_group_total
+from termsieve.operators.ranking import numbered
 from termsieve.session import checkpoint
 
 
@@ -51,6 +52,10 @@ class Counts:
         """The same counts with ``pairs`` checkpointed, for jobs that read them more than once."""
         return replace(self, pairs=checkpoint(self.pairs))
 
+    def numbered_labels(self, name: str = "category_no") -> SideTable:
+        """The rows of ``labels`` with a column ``name`` that counts from 0 in their order."""
+        return SideTable(numbered(self.labels.rows, self.keys, name), is_stored=True)
+
     def label_totals(self) -> DataFrame:
         """One row per label with ``n_c`` and ``n_docs``, the size of its corpus."""
         if not self.within:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.joins import SideTable
+from termsieve.operators.joins import SideTable, narrowed_for
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint
 
@@ -30,10 +30,10 @@ def with_blank_stamp(reviews: DataFrame) -> DataFrame:
 def unapplied_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning edits that are newer than whatever edit their stored review has seen."""
     stamp = F.struct("edited_at", "edit_id")
-    seen = stored.where(F.col("edit_id").isNotNull()).select("review_id", stamp.alias("_seen"))
+    winners = checkpoint(winning_edits(edits))
+    edited_before = narrowed_for(stored.where(F.col("edit_id").isNotNull()), winners, ["review_id"])
     return (
-        winning_edits(edits)
-        .join(seen, "review_id", "left")
+        winners.join(edited_before.select("review_id", stamp.alias("_seen")), "review_id", "left")
         .where(F.col("_seen").isNull() | (stamp > F.col("_seen")))
         .drop("_seen")
     )

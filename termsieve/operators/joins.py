@@ -1,8 +1,7 @@
-"""Joins that stay safe as data grows: broadcasts behind a size check, and salted group totals."""
+"""Joins that stay safe as data grows: broadcasts behind a size check, and totals of hot keys."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,7 +14,7 @@ from termsieve.session import checkpoint
 MEMORY_LIMIT_SETTING = "spark.termsieve.maxBroadcastBytes"
 DEFAULT_MEMORY_LIMIT = 64 * 2**20
 
-# The most rows of one key that a window may gather before the key is salted.
+# The most rows of one key that a window may gather in a task.
 WINDOW_LIMIT_SETTING = "spark.termsieve.maxWindowRows"
 DEFAULT_WINDOW_LIMIT = 100_000
 
@@ -55,10 +54,12 @@ class SideTable:
 
     @property
     def n_rows(self) -> int:
+        """The exact number of rows."""
         return self.summary.n_rows
 
     @property
     def is_small(self) -> bool:
+        """Whether the table may be broadcast or collected."""
         return fits_in_memory(self.rows.sparkSession, self.summary.n_bytes)
 
     def for_join(self, *columns: Column | str) -> DataFrame:
@@ -76,18 +77,29 @@ def with_group_total(
     """Add a column ``total``: the sum of ``value`` over the rows with the same non-null ``keys``.
 
     ``largest_group`` is an upper bound on the rows per key. Small groups are summed by a window,
-    in one shuffle. Larger ones are cut into slices; only the slices' subtotals meet in one task.
+    in one shuffle. The rows of a hot key are never brought together: its total is aggregated from
+    each task's subtotal and joined back.
     """
     limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
     group_sum = F.sum(value).over(Window.partitionBy(*keys))
     if largest_group <= limit:
         return rows.withColumn(total, group_sum)
 
-    n_slices = math.ceil(largest_group / limit)
-    sliced = checkpoint(rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), n_slices)))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias(value))
-    totals = subtotals.select(*keys, "_slice", group_sum.alias(total))
-    return sliced.join(totals, [*keys, "_slice"]).select(*rows.columns, total)
+    rows, keys = checkpoint(rows), list(keys)
+    sums = rows.groupBy(keys).agg(F.count("*").alias("_size"), F.sum(value).alias(total))
+    hot = SideTable(sums.where(F.col("_size") > limit).drop("_size")).for_join()
+    others = rows.join(hot, keys, "left_anti").withColumn(total, group_sum)
+    return others.unionByName(rows.join(hot, keys)).select(*rows.columns, total)
+
+
+def narrowed_for(stored: DataFrame, lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``stored`` that has every row whose ``keys`` occur in the checkpointed ``lookups``.
+
+    A left join shuffles its right side whole, however small the left side is. When the lookups are
+    few, as in a micro-batch, this filters the right side while it is scanned instead.
+    """
+    wanted = SideTable(lookups.select(*keys), is_stored=True)
+    return stored.join(wanted.for_join(), list(keys), "left_semi") if wanted.is_small else stored
 
 
 def complete_grid(rows: DataFrame, members: SideTable, number: str) -> DataFrame:

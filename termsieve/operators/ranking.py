@@ -57,7 +57,7 @@ def numbered(
     range_no = F.shiftright("_id", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(in_ranges.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
-    range_start = F.array(*(F.lit(first).cast("bigint") for first in starts))[range_no]
+    range_start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[range_no]
     number = range_start + F.col("_id") % 2**_ROW_NUMBER_BITS
     return in_ranges.select(*rows.columns, number.alias(name))
 

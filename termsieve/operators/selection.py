@@ -12,6 +12,10 @@ from termsieve.operators.ranking import numbered, top_per_group
 from termsieve.operators.scoring import score
 
 TERMS_PER_CATEGORY = 75
+
+# The numbers of terms per category that are tried when that choice itself is in question.
+SELECTION_SIZES = (10, 25, 75, 200)
+
 SELECTION_COLUMNS = ["category", "rank", "term", "chi2"]
 SELECTION_SCHEMA = "category string, rank int, term string, chi2 double"
 

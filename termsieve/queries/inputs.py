@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from termsieve.operators.counting import Counts, count_terms
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.selection import select_terms
 from termsieve.operators.stopwords import Stopwords, clean_entries
-from termsieve.session import scratch_folder
+from termsieve.sources.filesystem import temporary_folder
 from termsieve.sources.lines import write_lines
 from termsieve.sources.tables import read_table
 
@@ -44,14 +47,14 @@ def corpus_and_dictionary(spark: SparkSession, data_dir: str) -> tuple[Corpus, D
     return corpus, Dictionary.of_selection(selection)
 
 
-def export_review_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the table ``review_lines`` as the JSON-lines files it stands for; return the folder."""
-    return _export(read_table(spark, data_dir, "review_lines"), "dumps")
+def review_files(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
+    """A temporary folder of the JSON-lines files that the table ``review_lines`` stands for."""
+    return _as_files(read_table(spark, data_dir, "review_lines"), "dumps")
 
 
-def export_stopword_file(spark: SparkSession, data_dir: str) -> str:
-    """Write the standard stopword list as text; return its folder."""
-    return _export(_standard_lines(spark, data_dir), "stopwords")
+def stopword_file(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
+    """A temporary folder with the standard stopword list as text."""
+    return _as_files(_standard_lines(spark, data_dir), "stopwords")
 
 
 def _standard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def _standard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(F.col("list_name") == STANDARD_LIST).select("raw_line")
 
 
-def _export(lines: DataFrame, purpose: str) -> str:
-    folder = scratch_folder(lines.sparkSession, purpose)
-    write_lines(lines, folder)
-    return folder
+@contextmanager
+def _as_files(lines: DataFrame, purpose: str) -> Iterator[str]:
+    with temporary_folder(lines.sparkSession, purpose) as folder:
+        write_lines(lines, folder)
+        yield folder

@@ -11,7 +11,7 @@ from termsieve.operators.count_table import (
 )
 from termsieve.operators.scoring import unscorable
 from termsieve.plans import stages
-from termsieve.queries.inputs import export_review_files, export_stopword_file, review_corpus
+from termsieve.queries.inputs import review_corpus, review_files, stopword_file
 from termsieve.queries.sql_parts import (
     LINE_CORPUS,
     REPORT_LINES,
@@ -29,12 +29,8 @@ from termsieve.sources.versioned import CountTable
 
 def term_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: from JSON-lines files and a stopword file to the lines of the text report."""
-    return stages.run_term_selection(
-        spark,
-        reviews_path=export_review_files(spark, data_dir),
-        output_folder=scratch_folder(spark, "run"),
-        stopwords_path=export_stopword_file(spark, data_dir),
-    )
+    with review_files(spark, data_dir) as reviews, stopword_file(spark, data_dir) as stopwords:
+        return stages.run_term_selection(spark, reviews, scratch_folder(spark, "run"), stopwords)
 
 
 TERM_SELECTION_REPORT_SQL = f"""WITH {LINE_CORPUS},
@@ -44,12 +40,8 @@ SELECT line_no, category, terms, best_chi2, report_line FROM report"""
 
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting stage: one pass over raw files into a stored table of four kinds of counts."""
-    return stages.count_stage(
-        spark,
-        reviews_path=export_review_files(spark, data_dir),
-        output_path=scratch_folder(spark, "counts"),
-        stopwords_path=export_stopword_file(spark, data_dir),
-    )
+    with review_files(spark, data_dir) as reviews, stopword_file(spark, data_dir) as stopwords:
+        return stages.count_stage(spark, reviews, scratch_folder(spark, "counts"), stopwords)
 
 
 FEATURE_COUNTS_SQL = f"WITH {LINE_CORPUS} {count_table('corpus')}"

@@ -44,7 +44,7 @@ def check_lines(lines: DataFrame, members: Mapping[str, str] = REVIEW_MEMBERS) -
     return lines.withColumn("_parsed", once).select(
         *lines.columns,
         _verdict(line, strict_json.is_one_object(line, parsed)).alias("verdict"),
-        *(strict_json.member_text(parsed, member).alias(name) for name, member in members.items()),
+        *(strict_json.member_text(line, parsed, members[name]).alias(name) for name in members),
     )
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from termsieve.session import scratch_folder
+
 
 class FileSystem:
     """Paths are strings, as for ``spark.read``: ``hdfs://...``, ``s3a://...`` or a plain path."""
@@ -12,16 +17,17 @@ class FileSystem:
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         system, location = self._resolve(path)
         return system.exists(location)
 
     def file_size(self, path: str) -> int | None:
-        """The bytes in a file, or None if ``path`` is a folder."""
+        """The bytes in a file, or None if ``path`` is anything but a single file."""
         system, location = self._resolve(path)
-        status = system.getFileStatus(location)
-        return status.getLen() if status.isFile() else None
+        return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly below ``folder``, sorted; none if it does not exist."""
@@ -51,8 +57,22 @@ class FileSystem:
         finally:
             output.close()
 
+    def reserve(self, folder: str) -> str:
+        """Note that the caller is about to create ``folder``, which must not exist yet."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._own_folders.add(folder)
+        return folder
+
+    def owns(self, folder: str) -> bool:
+        """Whether ``folder`` was reserved through this object and has not been removed since."""
+        return folder in self._own_folders
+
     def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder that the caller itself created earlier in this run."""
+        """Remove a reserved folder. Nothing that existed before can be removed this way."""
+        if not self.owns(folder):
+            raise PermissionError(f"{folder} was not created by this job")
+        self._own_folders.remove(folder)
         system, location = self._resolve(folder)
         recursively = True
         system.delete(location, recursively)
@@ -60,3 +80,14 @@ class FileSystem:
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder; whatever is written there is removed after the block."""
+    files = FileSystem(spark)
+    folder = files.reserve(scratch_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        files.remove_own_folder(folder)

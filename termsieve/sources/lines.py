@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsieve.operators.joins import SideTable
-from termsieve.session import scratch_folder
-from termsieve.sources.filesystem import FileSystem
+from termsieve.sources.filesystem import FileSystem, temporary_folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +53,10 @@ def write_single_file(lines: DataFrame, line: str, order: str, path: str) -> Non
     An earlier file at ``path`` is therefore not touched until all lines are ready.
     """
     files = FileSystem(lines.sparkSession)
-    parts = scratch_folder(lines.sparkSession, "parts")
-    lines.orderBy(order).select(line).write.text(parts)
-    names = [name for name in files.names_in(parts) if name.startswith("part-")]
-    files.concatenate([f"{parts}/{name}" for name in names], path)
-    files.remove_own_folder(parts)
+    with temporary_folder(lines.sparkSession, "parts") as parts:
+        lines.orderBy(order).select(line).write.text(parts)
+        names = [name for name in files.names_in(parts) if name.startswith("part-")]
+        files.concatenate([f"{parts}/{name}" for name in names], path)
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:

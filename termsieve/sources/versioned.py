@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termsieve.operators.count_table import COUNT_SCHEMA, sum_counts
+from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import empty_table
 from termsieve.sources.filesystem import FileSystem
@@ -45,9 +46,9 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._files = FileSystem(spark)
-        self._own_writes: list[Write] = []
 
     def folder_of(self, write: Write) -> str:
+        """Where the Parquet files of a write lie."""
         return f"{self.path}/v{write.version:08d}.{write.attempt:03d}-{write.kind}"
 
     def version(self) -> int | None:
@@ -97,10 +98,10 @@ class VersionedTable:
 
         oldest = (self.version() or 0) - history
         base, deltas = self._layers(oldest)
-        for write in list(self._own_writes):
-            if write.version <= oldest and write not in base + deltas:
+        for write in self._writes():
+            is_unused = write.version <= oldest and write not in base + deltas
+            if is_unused and self._files.owns(self.folder_of(write)):
                 self._files.remove_own_folder(self.folder_of(write))
-                self._own_writes.remove(write)
 
     def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
         return base.union(self._scan(deltas))
@@ -110,9 +111,9 @@ class VersionedTable:
         earlier_attempts = [write.attempt for write in self._writes() if write.version == version]
         write = Write(version, max(earlier_attempts, default=-1) + 1, kind)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns).write.parquet(self.folder_of(write))
-        self._files.touch(f"{self.folder_of(write)}/{FINISHED_MARKER}")
-        self._own_writes.append(write)
+        folder = self._files.reserve(self.folder_of(write))
+        rows.select(*columns).write.parquet(folder)
+        self._files.touch(f"{folder}/{FINISHED_MARKER}")
         return self._scan([write])
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
@@ -144,7 +145,8 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table in which an appended row takes the place of the row with the same non-null key.
 
-    An upsert writes only the changed rows, however large the table is.
+    An upsert writes only the changed rows, however large the table is. Reading needs no shuffle of
+    the unchanged rows while the changed keys can be broadcast; ``replace(read())`` starts afresh.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
@@ -157,7 +159,8 @@ class KeyedTable(VersionedTable):
             (self._scan([write]).withColumn("_version", F.lit(write.version)) for write in deltas),
         )
         latest = top_per_group(changes, self.key, [F.desc("_version")], 1, "_rank")
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
+        changed_keys = SideTable(changes.select(self.key), is_stored=True)
+        untouched = base.join(changed_keys.for_join(), self.key, "left_anti")
         return untouched.select(base.columns).union(latest.select(base.columns))
 
 

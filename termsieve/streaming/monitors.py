@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
-from termsieve.operators.joins import SideTable
+from termsieve.operators.joins import SideTable, narrowed_for
 from termsieve.operators.ranking import top_per_group
 from termsieve.operators.stopwords import Stopwords
+from termsieve.session import checkpoint
 from termsieve.sources.versioned import KeyedTable, VersionedTable
 from termsieve.streaming.job import StreamJob
 
@@ -85,14 +86,17 @@ class EmergingTerms(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         order = ["arrived_at", "review_id"]
         uses = Corpus.of(batch, self._stopwords).term_rows("category", *order)
+        earliest = checkpoint(
+            top_per_group(uses, _PAIR, order, self._threshold).select(*_PAIR, "rank", "review_id")
+        )
+        tally = narrowed_for(self._tally.read(version - 1), earliest.where("rank = 1"), _PAIR)
         place = F.coalesce("n", F.lit(0)) + F.col("rank")
 
         def review_at(wanted: int) -> Column:
             return F.max(F.when(place == wanted, F.col("review_id")))
 
         advanced = (
-            top_per_group(uses, _PAIR, order, self._threshold)
-            .join(self._tally.read(version - 1), _PAIR, "left")
+            earliest.join(tally, _PAIR, "left")
             .where(place <= self._threshold)
             .groupBy(_PAIR)
             .agg(

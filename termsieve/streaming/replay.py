@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.session import scratch_folder
+from termsieve.sources.filesystem import temporary_folder
 from termsieve.sources.lines import stream_lines
 from termsieve.streaming.job import StreamJob
 
@@ -22,15 +22,15 @@ def replay(
     Returns the job's result.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in _in_ranges(rows, order, n_deliveries):
-        if as_text:
-            delivery.select("raw_line").write.mode("append").text(inbox)
-            stream = stream_lines(spark, inbox)
-        else:
-            delivery.write.mode("append").parquet(inbox)
-            stream = spark.readStream.schema(rows.schema).parquet(inbox)
-        job.start(stream, availableNow=True).awaitTermination()
+    with temporary_folder(spark, "inbox") as inbox:
+        for delivery in _in_ranges(rows, order, n_deliveries):
+            if as_text:
+                delivery.select("raw_line").write.mode("append").text(inbox)
+                stream = stream_lines(spark, inbox)
+            else:
+                delivery.write.mode("append").parquet(inbox)
+                stream = spark.readStream.schema(rows.schema).parquet(inbox)
+            job.start(stream, availableNow=True).awaitTermination()
     return job.result()
 
 

@@ -24,6 +24,10 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
+            # Many tiny jobs finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -49,6 +49,7 @@ def test_members_of_any_type(spark):
         '{"category":"A","category":" B ","Summary":"x","a":{"summary":"x"}}': {"category": " B "},
         '{"productID":-7,"reviewerID":"7","unixReviewTime":7.0}': {"product_id": -7},
         '{"productID":1,"productID":"x","reviewerID":9223372036854775808}': {},
+        '{"category": NaN,"summary":"\\"NaN\\""}': {"category": "NaN", "summary": '"NaN"'},
         '{"overall":4}': {"rating": 4.0},
         '{"overall":4.1}': {"rating": 4.1},
         '{"overall":"4"}': {},

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from termsieve.operators.count_table import COUNT_SCHEMA
+from termsieve.sources.filesystem import FileSystem, temporary_folder
 from termsieve.sources.versioned import CountTable, KeyedTable, VersionedTable
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -76,3 +77,20 @@ def test_tidying_keeps_the_content_and_removes_only_its_own_folders(spark, path,
         assert_rows(table.read(version), [("base", 0), ("hot", version), *added])
     folders = set((tmp_path / "table").iterdir())
     assert from_earlier_run < folders and len(folders - from_earlier_run) <= 5
+
+
+def test_a_folder_that_existed_before_cannot_be_removed(spark, tmp_path):
+    files = FileSystem(spark)
+    with pytest.raises(FileExistsError):
+        files.reserve(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.remove_own_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_a_temporary_folder_lasts_for_its_block(spark):
+    files = FileSystem(spark)
+    with temporary_folder(spark, "test") as folder:
+        files.touch(f"{folder}/note")
+        assert files.names_in(folder) == ["note"]
+    assert not files.exists(folder)
