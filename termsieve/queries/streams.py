@@ -63,7 +63,8 @@ STREAM_TOP_TERMS_SQL = f"WITH {SELECTION} SELECT category, rank, term, chi2, n_d
 def stream_monthly_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the selected terms by month of writing, as reviews arrive late and out of order."""
     watch_list = select_terms(review_counts(spark, data_dir))
-    job = MonthlyTermCounts(spark, scratch_folder(spark, "monthly"), watch_list)
+    n_cores = spark.sparkContext.defaultParallelism
+    job = MonthlyTermCounts(spark, scratch_folder(spark, "monthly"), watch_list, n_cores)
     return replay(_arriving_reviews(spark, data_dir), "arrived_at", job)
 
 

@@ -75,7 +75,7 @@ def typed_reviews(lines: DataFrame) -> DataFrame:
 
 
 def _verdict(line: Column, is_object: Column) -> Column:
-    content = F.ltrim(line, F.lit(" \t"))
+    content = F.btrim(line, F.lit(" \t"))
     # An object has a member if and only if it has a quotation mark.
     return (
         F.when(is_object, F.when(line.contains('"'), VALID).otherwise(EMPTY_OBJECT))

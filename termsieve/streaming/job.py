@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Version 0 of a job's tables is left for content that exists before the stream starts.
@@ -17,12 +19,16 @@ class StreamJob(ABC):
     Each micro-batch writes its own version of the job's tables, and reads them only as of the
     version before. If the job stops mid-batch, Spark hands it the same batch again, and the second
     write supersedes the first; so every input row takes effect exactly once.
+
+    ``n_partitions`` stands in for ``spark.sql.shuffle.partitions``. It matters to a job with state,
+    where Spark fixes that number at the first start and then commits every partition in each batch.
     """
 
     output_mode = "append"
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, n_partitions: int | None = None) -> None:
         self.folder = folder
+        self._n_partitions = n_partitions
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -32,7 +38,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda batch, number: self.process(batch, INITIAL_VERSION + 1 + number))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts.
+        with _shuffle_partitions(stream.sparkSession, self._n_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
@@ -45,3 +53,14 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(number or usual))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

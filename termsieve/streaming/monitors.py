@@ -33,8 +33,14 @@ class MonthlyTermCounts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, watch_list: DataFrame) -> None:
-        super().__init__(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        watch_list: DataFrame,
+        n_partitions: int | None = None,
+    ) -> None:
+        super().__init__(folder, n_partitions)
         key = ["review_month", *_PAIR]
         self._counts = KeyedTable(spark, f"{folder}/counts", _MONTHLY_SCHEMA, key)
         with_totals = F.explode(F.array("term", F.lit(_ALL_REVIEWS))).alias("term")
