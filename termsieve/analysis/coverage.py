@@ -64,14 +64,7 @@ def greedy_cover(corpus: Corpus, selection: DataFrame, n_picks: int = 10) -> Dat
     if n_picks < 1:
         raise ValueError(f"n_picks must be at least 1, not {n_picks}")
     candidates = SideTable(selection.select("category", "term", "rank", "n_c"))
-    patterns = checkpoint(
-        corpus.word_rows("review_id", "category")
-        .join(candidates.for_join("category", "term", "rank"), ["category", "term"])
-        .groupBy("review_id", "category")
-        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        .groupBy("category", "ranks")
-        .agg(F.count("*").alias("n"))
-    )
+    patterns = checkpoint(_count_patterns(corpus, candidates))
 
     def best_candidates(uncovered: DataFrame) -> DataFrame:
         gains = (
@@ -99,3 +92,19 @@ def greedy_cover(corpus: Corpus, selection: DataFrame, n_picks: int = 10) -> Dat
         .withColumn("covered_share", F.col("n_covered") / F.col("n_c"))
         .drop("n_c")
     )
+
+
+def _count_patterns(corpus: Corpus, candidates: SideTable) -> DataFrame:
+    """``n``, the reviews of a ``category`` that hold just the candidates of these ``ranks``."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    in_rank_order = candidates.rows.groupBy("category").agg(entries["term"].alias("offered"))
+    held = F.array_intersect("offered", "tokens").alias("held")
+    ranks = F.transform("held", lambda term: F.array_position("offered", term).cast("int"))
+    return (
+        corpus.tokens(corpus.min_length)
+        .join(candidates.hint(in_rank_order), "category")
+        .groupBy("category", held)
+        .agg(F.count("*").alias("n"))
+        .join(candidates.hint(in_rank_order), "category")
+        .select("category", ranks.alias("ranks"), "n")
+    )

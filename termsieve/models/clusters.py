@@ -25,7 +25,8 @@ def cluster_reviews(
     Reviews without dictionary terms are left out, and there are at most as many clusters as the
     others have categories. The search sees the texts alone. Should it end up worse than simply
     grouping by category, that grouping is improved instead. Either way reviews are reassigned
-    until at most ``max_unsettled`` of them are nearer to another cluster's mean.
+    until at most ``max_unsettled`` of them are nearer to another cluster's mean. The dictionary
+    must have been selected from ``corpus``.
     """
     if dictionary.size == 0:
         return empty_table(corpus.reviews.sparkSession, CLUSTER_SCHEMA)
@@ -36,64 +37,73 @@ def cluster_reviews(
     categories = numbered(vectors.select("category").distinct(), ["category"], "cluster_no")
     categories = SideTable(categories, is_stored=True)
     require_dense_model(dictionary, categories.n_rows)
-    groupings = [vectors.join(categories.for_join(), "category")]
+    by_category = _Clustering(vectors.join(categories.for_join(), "category"), dictionary.size)
+
+    clustering = None
     if categories.n_rows > 1:
         search = KMeans(k=categories.n_rows, seed=seed, predictionCol="cluster_no")
-        groupings.append(search.fit(vectors).transform(vectors))
-    means = max((_Means(grouping, dictionary.size) for grouping in groupings), key=_Means.explained)
+        clustering = _Clustering(search.fit(vectors).transform(vectors), dictionary.size)
+    if clustering is None or clustering.cost() > by_category.cost():
+        clustering = by_category.reassigned()
 
     while True:
-        grouping = means.with_nearest(vectors, "cluster_no")
-        means = _Means(grouping, dictionary.size)
-        measured = checkpoint(
-            means.with_nearest(means.with_distance(grouping), "nearest").select(
-                "review_id", "category", "cluster_no", "squared_distance", "nearest"
-            )
-        )
-        is_unsettled = F.col("nearest") != F.col("cluster_no")
-        (unsettled,) = measured.agg(F.avg(is_unsettled.cast("int"))).first()
-        if unsettled is None or unsettled <= max_unsettled:
-            return measured.drop("nearest")
+        measured = checkpoint(clustering.measured())
+        if measured.agg(F.avg("unsettled")).first()[0] <= max_unsettled:
+            return measured.drop("unsettled")
+        clustering = clustering.reassigned()
 
 
-class _Means:
-    """The means of a grouping of unit vectors, as a linear model.
+class _Clustering:
+    """Unit vectors with a ``cluster_no``, and the means of those clusters as a linear model.
 
     For a unit vector x, ``|x - mean|^2 = 1 - (2 * x . mean - |mean|^2)``, so the nearest mean is
     the one with the highest linear score.
     """
 
-    def __init__(self, grouping: DataFrame, n_terms: int) -> None:
-        # The extra value has no index; its sum is the size of the cluster.
-        entries = F.arrays_zip("indices", F.array_append("values", 1.0))
-        sums = (
-            grouping.select(F.col("cluster_no").cast("int"), F.inline(entries))
-            .toDF("label", "term_index", "value")
-            .groupBy("label", "term_index")
-            .agg(F.sum("value").alias("total"))
-        )
-        is_term, cluster = F.col("term_index").isNotNull(), Window.partitionBy("label")
-        mean = F.when(is_term, F.col("total") / F.col("size"))
-        weight = F.coalesce(2 * mean, -F.sum(mean * mean).over(cluster))
-        coefficients = (
-            sums.withColumn("size", F.max(F.when(~is_term, F.col("total"))).over(cluster))
-            .withColumn("weight", weight)
-            .withColumn("slope", F.lit(0.0))
+    def __init__(self, vectors: DataFrame, n_terms: int) -> None:
+        self._vectors = vectors.select("review_id", "category", "indices", "values", "cluster_no")
+        self._means = LinearModels(for_single_model(_mean_coefficients(vectors)), n_terms)
+
+    def cost(self) -> float:
+        """The total squared distance of the vectors to their means."""
+        clusters = self._means.coefficients.rows.where(F.col("term_index").isNull())
+        return clusters.agg(F.sum(F.col("size") * (1 + F.col("weight")))).first()[0]
+
+    def reassigned(self) -> _Clustering:
+        """The clustering in which every vector has moved to its nearest mean."""
+        scored = self._means.predict(for_single_model(self._vectors))
+        moved = scored.withColumn("cluster_no", F.col("prediction.label"))
+        return _Clustering(moved, self._means.n_terms)
+
+    def measured(self) -> DataFrame:
+        """Each review's ``squared_distance``; ``unsettled`` is 1 if another mean is nearer."""
+        model_per_cluster = self._means.coefficients.rows.withColumn("model_no", F.col("label"))
+        own_mean = LinearModels(model_per_cluster, self._means.n_terms, is_stored=True)
+        scored = self._means.predict(for_single_model(self._vectors), "nearest")
+        scored = own_mean.predict(scored.withColumn("model_no", F.col("cluster_no")), "own")
+        return scored.select(
+            "review_id",
+            "category",
+            "cluster_no",
+            F.greatest(1 - F.col("own.score"), F.lit(0.0)).alias("squared_distance"),
+            (F.col("nearest.label") != F.col("cluster_no")).cast("int").alias("unsettled"),
         )
-        self._all = LinearModels(for_single_model(coefficients), n_terms)
-        one_each = self._all.coefficients.rows.withColumn("model_no", F.col("label"))
-        self._one_each = LinearModels(one_each, n_terms, is_stored=True)
-
-    def explained(self) -> float:
-        """The number of vectors less their total squared distance to the means."""
-        biases = self._all.coefficients.rows.where(F.col("term_index").isNull())
-        return biases.agg(F.sum(-F.col("weight") * F.col("size"))).first()[0] or 0.0
-
-    def with_nearest(self, vectors: DataFrame, name: str) -> DataFrame:
-        scored = self._all.predict(for_single_model(vectors))
-        return scored.select(*vectors.columns, F.col("prediction.label").alias(name))
-
-    def with_distance(self, grouping: DataFrame) -> DataFrame:
-        scored = self._one_each.predict(grouping.withColumn("model_no", F.col("cluster_no")))
-        distance = F.greatest(1 - F.col("prediction.score"), F.lit(0.0))
-        return scored.select(*grouping.columns, distance.alias("squared_distance"))
+
+
+def _mean_coefficients(vectors: DataFrame) -> DataFrame:
+    """Weights of twice the mean and a bias of minus its squared length, with each ``size``."""
+    # The extra value has no index; its sum is the size of the cluster.
+    entries = F.arrays_zip("indices", F.array_append("values", 1.0))
+    sums = (
+        vectors.select(F.col("cluster_no").cast("int"), F.inline(entries))
+        .toDF("label", "term_index", "value")
+        .groupBy("label", "term_index")
+        .agg(F.sum("value").alias("total"))
+    )
+    is_term, cluster = F.col("term_index").isNotNull(), Window.partitionBy("label")
+    mean = F.when(is_term, F.col("total") / F.col("size"))
+    return (
+        sums.withColumn("size", F.max(F.when(~is_term, F.col("total"))).over(cluster))
+        .withColumn("weight", F.coalesce(2 * mean, -F.sum(mean * mean).over(cluster)))
+        .withColumn("slope", F.lit(0.0))
+    )

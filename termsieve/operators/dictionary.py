@@ -31,6 +31,7 @@ class Dictionary:
 
     @property
     def size(self) -> int:
+        """The number of terms."""
         return self.terms.n_rows
 
     def encode(self, rows: DataFrame, tokens: str, weight: str | None = None) -> DataFrame:

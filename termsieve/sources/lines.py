@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsieve.operators.joins import SideTable
+from termsieve.operators.joins import SideTable, with_row_ids
 from termsieve.sources.filesystem import FileSystem, temporary_folder
 
 
@@ -22,15 +22,14 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with ``line_id``: the line's number from 1, files taken in path order.
 
-    Large files are read in many splits, so a first pass counts the lines of each split to find
-    where the next one starts. No line is shuffled.
+    Large files are read in many splits, whose line counts tell where each next one starts. The
+    lines are checkpointed, as Spark would split them differently if executors came or went between
+    two scans. No line is shuffled.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        *(f"_metadata.{field}" for field in [*split, "file_name"]),
-        F.col("value").alias("raw_line"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
+    origin = [f"_metadata.{field}" for field in [*split, "file_name"]]
+    text = spark.read.text(path).select(*origin, F.col("value").alias("raw_line"))
+    lines = with_row_ids(text, "_id")
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("_id").alias("first"))
     # This window sees one row per split.
     shift = F.sum("size").over(Window.orderBy(split)) - F.col("size") - F.col("first") + 1

@@ -68,14 +68,18 @@ class VersionedTable:
     def read_as_input(self) -> DataFrame:
         """The current writes side by side, or else the plain Parquet files at this path.
 
-        Unlike ``read`` this fails if there is nothing to read, as a job with a wrong path should.
+        Unlike ``read`` this fails if the path holds nothing, or another kind of table, whose
+        missing columns would be read as nulls and end in an empty result.
         """
-        if not self._writes():
-            return self.spark.read.schema(self.schema).parquet(self.path)
         base, deltas = self._layers(None)
-        if not base + deltas:
+        folders = [self.folder_of(write) for write in base + deltas]
+        if not folders and self._writes():
             raise FileNotFoundError(f"{self.path} holds only unfinished writes")
-        return self._scan(base + deltas)
+        folders = folders or [self.path]
+        found = self.spark.read.parquet(folders[-1]).columns
+        if missing := [name for name in self.schema.names if name not in found]:
+            raise ValueError(f"{self.path} lacks the columns {', '.join(missing)}")
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""

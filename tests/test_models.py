@@ -7,9 +7,10 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from termsieve import Dictionary, count_terms, select_terms
-from termsieve.models import features, topics
+from termsieve.models import clusters, features, topics
 from termsieve.models.classifier import Classifier
 from termsieve.models.linear import COEFFICIENT_SCHEMA, LinearModels
 from termsieve.models.logistic import fit_logistic
@@ -153,6 +154,23 @@ def test_clusters_are_settled_and_no_worse_than_the_categories(spark, request, n
     assert to_own.sum() <= distances(result.category)[0].sum()
 
 
+def cluster(corpus) -> list[tuple]:
+    dictionary = Dictionary.of_selection(select_terms(count_terms(corpus)))
+    return rows_of(clusters.cluster_reviews(corpus, dictionary, max_unsettled=0))
+
+
+def test_a_poor_search_gives_way_to_the_improved_categories(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "KMeans", lambda **options: KMeans(**{**options, "k": 2}))
+    misfiled = ("A", "bb")
+    rows = cluster(corpus_of(spark, [misfiled, *[("A", "aa"), ("B", "bb"), ("C", "cc")] * 3]))
+    assert [row[2:] for row in rows] == [(number, 0.0) for number in [1, *[0, 1, 2] * 3]]
+
+
+def test_a_single_category_with_terms_is_one_cluster(spark):
+    rows = cluster(corpus_of(spark, [("A", "aa"), ("A", "bb"), ("B", None)]))
+    assert rows == [(0, "A", 0, 0.5), (1, "A", 0, 0.5)]
+
+
 def test_topics_recover_planted_themes(spark):
     chance = random.Random(1)
     themes = {"sea": ["wave", "sail", "tide", "mast"], "farm": ["barn", "plough", "hay", "goat"]}

@@ -54,6 +54,12 @@ def test_plain_parquet_is_accepted_as_input_but_a_missing_path_is_not(spark, pat
     assert_rows(table.read_as_input(), [("a", 1)])
 
 
+def test_another_kind_of_table_is_not_accepted_as_input(spark, path):
+    VersionedTable(spark, path, SCHEMA).replace(frame(spark, [("a", 1)], SCHEMA))
+    with pytest.raises(ValueError, match="lacks the columns kind, category, term, n"):
+        CountTable(spark, path).read_as_input()
+
+
 def test_counts_add_up(spark, path):
     table = CountTable(spark, path)
     for n in (2, 3):
