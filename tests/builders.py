@@ -11,6 +11,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termsieve import Corpus, Stopwords
+from termsieve.operators.joins import MEMORY_LIMIT_SETTING, WINDOW_LIMIT_SETTING
+
+# Settings under which every operator treats these small inputs as huge.
+NOTHING_IS_SMALL = {
+    MEMORY_LIMIT_SETTING: "0",
+    WINDOW_LIMIT_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,18 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from termsieve.operators.joins import MEMORY_LIMIT_SETTING, WINDOW_LIMIT_SETTING
 from termsieve.session import build_session
 from tests.brute_force import Model
+from tests.builders import NOTHING_IS_SMALL
 from tests.made_up_tables import odd_tables, one_category_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
@@ -54,11 +55,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def nothing_is_small(configure) -> None:
     """Sends every operator down the path that it takes when its inputs are huge."""
-    configure(MEMORY_LIMIT_SETTING, 0)
-    configure(WINDOW_LIMIT_SETTING, 3)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.optimizer.windowGroupLimitThreshold", 1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for name, value in NOTHING_IS_SMALL.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["usual", "huge"])

@@ -1,8 +1,11 @@
 """Every ready-made query that has a SQL statement, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termsieve.queries.catalog import all_queries, sql_of
+from tests.builders import NOTHING_IS_SMALL
 from tests.comparison import assert_matches_sql, assert_rows
 
 QUERIES = all_queries()
@@ -48,32 +51,43 @@ WITHOUT_SCORES = [
     "unscorable_pairs",
 ]
 
+# Each setup is the fixture of a data folder, the session settings, and the queries to compare.
+SETUPS = {
+    "sample data": ("sample_dir", {}, WITH_SQL),
+    "odd rows": ("odd_dir", {"spark.sql.session.timeZone": "Pacific/Auckland"}, WITH_SQL),
+    "nothing is small": ("odd_dir", NOTHING_IS_SMALL, WITH_SECOND_PATH),
+    "no rows": ("empty_dir", {}, WITHOUT_SCORES),
+    "one category": ("one_category_dir", {}, WITHOUT_SCORES),
+}
+CASES = [(setup, name) for setup, (_, _, names) in SETUPS.items() for name in names]
+
 
-def check(spark, name: str, data_dir: str) -> None:
+def compare(spark, name: str, data_dir: str) -> None:
     query = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_in_a_far_time_zone(spark, odd_dir, configure, name):
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SECOND_PATH)
-def test_when_nothing_is_small(spark, odd_dir, nothing_is_small, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SCORES)
-@pytest.mark.parametrize("folder", ["empty_dir", "one_category_dir"])
-def test_without_scores(spark, request, folder, name):
-    check(spark, name, request.getfixturevalue(folder))
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the chosen cases side by side, as each is a chain of tiny jobs that needs one core."""
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    chosen = {(test.callspec.params["setup"], test.callspec.params["name"]) for test in tests}
+    pool, outcomes = ThreadPoolExecutor(max_workers=5), {}
+    for setup, (folder, settings, names) in SETUPS.items():
+        session = spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        for name in names:
+            if (setup, name) in chosen:
+                data_dir = request.getfixturevalue(folder)
+                outcomes[setup, name] = pool.submit(compare, session, name, data_dir)
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("setup", "name"), CASES)
+def test_query_matches_its_sql(comparisons, setup, name):
+    comparisons[setup, name].result()
 
 
 @pytest.mark.parametrize(
