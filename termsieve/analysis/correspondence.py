@@ -63,7 +63,7 @@ def category_map(counts: Counts, dictionary: Dictionary) -> DataFrame:
 def _principal_axes(products: DataFrame, categories: SideTable) -> tuple[list[float], DataFrame]:
     """Each axis's inertia, and the standard coordinates per ``category_no``."""
     spark, size = products.sparkSession, categories.n_rows
-    sums = categories.rows.select("category_no", "row_sum").toArrow().sort_by("category_no")
+    sums = categories.in_memory().sort_by("category_no")
     # The square roots of the masses are a trivial axis, which is subtracted from the matrix.
     trivial = np.sqrt(sums["row_sum"].to_numpy() / (categories.summary.total or 1))[:, None]
 

@@ -108,7 +108,7 @@ def _merges_in_memory(products: pa.Table, groups: list[int]) -> Iterator[_Merge]
 
 
 def _with_group_sizes(merges: Iterable[_Merge], categories: SideTable) -> Iterator[dict]:
-    n_reviews = dict(categories.rows.select("category_no", "n_c").collect())
+    n_reviews = {row["category_no"]: row["n_c"] for row in categories.in_memory().to_pylist()}
     n_members = dict.fromkeys(n_reviews, 1)
     for step_no, merge in enumerate(merges, start=1):
         n_reviews[merge.kept] += n_reviews.pop(merge.absorbed)

@@ -96,8 +96,8 @@ class LinearModels:
 
     @cached_property
     def _matrices(self) -> Broadcast[_Matrices]:
-        rows = self.coefficients.rows
-        return rows.sparkSession.sparkContext.broadcast(_as_matrices(rows.toArrow(), self.n_terms))
+        matrices = _as_matrices(self.coefficients.in_memory(), self.n_terms)
+        return self.coefficients.rows.sparkSession.sparkContext.broadcast(matrices)
 
     def _predict_by_join(self, vectors: DataFrame, output: str) -> DataFrame:
         """Score only the labels that share a term with a vector.

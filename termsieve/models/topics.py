@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,18 @@ from termsieve.functions.text import joined
 from termsieve.models.linear import require_dense_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
+from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint, empty_table
 
 TOPIC_SCHEMA = (
     "topic_no int, leading_terms string, category string, weight double, n_reviews bigint"
 )
 
-# The online optimizer learns from this many random batches, which together are twice the corpus.
-_N_BATCHES = 20
-_BATCH_SHARE = 0.1
+_N_PASSES = 10
+
+# Leading terms are ranked by their probability in the topic over this power of their frequency, so
+# that the corpus's commonest words do not lead every topic (Sievert and Shirley, 2014).
+_FREQUENCY_DISCOUNT = 0.4
 
 
 def learn_topics(
@@ -28,7 +31,8 @@ def learn_topics(
     """A row per topic and category, with the topic's ``leading_terms`` and its ``weight`` there.
 
     The weight is the topic's mean share in the category's ``n_reviews`` reviews that hold a
-    dictionary term, so a category's weights sum to 1.
+    dictionary term, so a category's weights sum to 1. The dictionary must have been selected from
+    ``corpus``.
     """
     if dictionary.size == 0:
         return empty_table(corpus.reviews.sparkSession, TOPIC_SCHEMA)
@@ -36,19 +40,10 @@ def learn_topics(
     tokens = corpus.tokens(corpus.min_length).select("category", "tokens")
     vectors = checkpoint(dictionary.vectorize(tokens, "tokens"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-    # With so few batches the first ones must count fully, hence the low learning offset.
-    model = LDA(
-        k=n_topics, maxIter=_N_BATCHES, subsamplingRate=_BATCH_SHARE, learningOffset=1.0, seed=seed
-    ).fit(vectors)
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    leading_terms = (
-        model.describeTopics(n_leading)
-        .select("topic", F.posexplode("termIndices").alias("place", "term_index"))
-        .join(dictionary.terms.for_join("term_index", "term"), "term_index")
-        .groupBy(F.col("topic").alias("topic_no"))
-        .agg(joined(in_order).alias("leading_terms"))
-    )
+    # Every pass sees all reviews, and with so few passes the first ones must count fully.
+    search = LDA(k=n_topics, maxIter=_N_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    model = search.fit(vectors)
+
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
     weights = (
         model.transform(vectors)
@@ -56,4 +51,17 @@ def learn_topics(
         .groupBy("topic_no", "category")
         .agg(F.avg("share").alias("weight"), F.count("*").alias("n_reviews"))
     )
-    return leading_terms.join(weights, "topic_no")
+    return _leading_terms(model, dictionary, n_leading).join(weights, "topic_no")
+
+
+def _leading_terms(model: LDAModel, dictionary: Dictionary, n_leading: int) -> DataFrame:
+    terms = (
+        model.describeTopics(dictionary.size)
+        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+        .toDF("topic_no", "term_index", "probability")
+        .join(dictionary.terms.for_join("term_index", "term", "n_t"), "term_index")
+    )
+    relevance = F.col("probability") / F.pow("n_t", _FREQUENCY_DISCOUNT)
+    leading = top_per_group(terms, ["topic_no"], [relevance.desc(), "term"], n_leading)
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return leading.groupBy("topic_no").agg(joined(in_rank_order).alias("leading_terms"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A task holds about this many vector entries, and this many finished sums, at a time.
-_ENTRIES_PER_BLOCK = 4_000_000
+_ENTRIES_PER_BLOCK = 2_000_000
 _SUMS_PER_BATCH = 100_000
 
 _SUM_COLUMNS = {"i": "int", "j": "int", "n_both": "bigint", "dot": "double"}
@@ -35,7 +35,7 @@ def cross_products(vectors: DataFrame) -> DataFrame:
 
 
 def _multiply_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sized_batches = ((batch, len(batch["indices"].values)) for batch in batches)
+    sized_batches = ((batch, len(batch) + len(batch["indices"].values)) for batch in batches)
     for block in _in_groups(sized_batches, _ENTRIES_PER_BLOCK):
         sized_stripes = ((s, len(s[0])) for s in _stripes(pa.Table.from_batches(block)))
         for stripes in _in_groups(sized_stripes, _SUMS_PER_BATCH):

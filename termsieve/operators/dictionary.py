@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.joins import MEMORY_LIMIT_SETTING, SideTable, with_row_ids
+from termsieve.operators.joins import SideTable, with_row_ids
 from termsieve.operators.selection import merge_selections
 
 DICTIONARY_SCHEMA = "term string, term_index int"
@@ -54,25 +55,20 @@ class Dictionary:
 
     def vectorize(self, rows: DataFrame, tokens: str, weight: str | None = None) -> DataFrame:
         """Like ``encode``, giving one MLlib vector ``features``; for small dictionaries only."""
-        if not self.terms.is_small:
-            raise ValueError(
-                f"A dictionary of {self.size} terms exceeds {MEMORY_LIMIT_SETTING}; "
-                "raise that setting or select fewer terms."
-            )
         vectors = self._vectorizer.transform(rows.withColumnRenamed(tokens, "_tokens"))
         if weight is None:
             return vectors.withColumnRenamed("_counts", "features").drop("_tokens")
-        factors = Vectors.dense([entry[weight] for entry in self._entries])
+        factors = Vectors.dense(self._entries[weight].to_pylist())
         scaling = ElementwiseProduct(scalingVec=factors, inputCol="_counts", outputCol="features")
         return scaling.transform(vectors).drop("_tokens", "_counts")
 
     @cached_property
-    def _entries(self) -> list[Row]:
-        return sorted(self.terms.rows.collect(), key=lambda entry: entry.term_index)
+    def _entries(self) -> pa.Table:
+        return self.terms.in_memory().sort_by("term_index")
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
-        vocabulary = [entry.term for entry in self._entries]
+        vocabulary = self._entries["term"].to_pylist()
         return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_counts")
 
     def _encode_by_join(self, rows: DataFrame, tokens: str, weight: str | None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,15 @@ class SideTable:
         """Broadcast ``rows``, which must be no larger than this table, if this table is small."""
         return F.broadcast(rows) if self.is_small else rows
 
+    def in_memory(self) -> pa.Table:
+        """All rows in this process, which is refused unless the table is small."""
+        if not self.is_small:
+            raise ValueError(
+                f"{self.n_rows} rows of {', '.join(self.rows.columns)} are more than "
+                f"{MEMORY_LIMIT_SETTING} allows in one process."
+            )
+        return self.rows.toArrow()
+
 
 def with_group_total(
     rows: DataFrame, keys: Sequence[str], value: str, total: str, *, largest_group: int

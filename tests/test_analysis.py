@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from termsieve import Dictionary, count_terms, select_terms
-from termsieve.analysis import contrasts, correspondence
+from termsieve.analysis import contrasts, correspondence, merge_tree
 from termsieve.queries import diagnostics, estimates
 from termsieve.queries.scoring import significant_terms
 from tests.builders import corpus_of
@@ -21,6 +21,14 @@ def data(request):
     return [request.getfixturevalue(f"{request.param}_{part}") for part in ("dir", "model")]
 
 
+@pytest.fixture(params=["in memory", "on Spark"])
+def either_matrix(request, monkeypatch):
+    """Runs a test twice: as usual, and as if the category-by-category matrix were too large."""
+    if request.param == "on Spark":
+        for module in (correspondence, merge_tree):
+            monkeypatch.setattr(module, "fits_in_memory", lambda spark, n_bytes: False)
+
+
 def test_significant_terms(spark, data):
     data_dir, model = data
     p_values = {}
@@ -81,7 +89,7 @@ def test_low_redundancy_terms(spark, data):
     assert_rows(diagnostics.low_redundancy_terms(spark, data_dir), expected)
 
 
-def test_category_merge_tree(spark, odd_dir, odd_model, either_path):
+def test_category_merge_tree(spark, odd_dir, odd_model, either_matrix):
     model = odd_model
     rarity = {term: math.log(model.n / n_t) for term, n_t in model.n_t.items()}
     groups = {category: [category] for category in sorted(model.n_c)}
@@ -103,7 +111,7 @@ def test_category_merge_tree(spark, odd_dir, odd_model, either_path):
     assert_rows(diagnostics.category_merge_tree(spark, odd_dir), expected)
 
 
-def test_category_map_equals_a_singular_value_decomposition(spark, odd_dir, odd_model, either_path):
+def test_category_map_equals_a_direct_decomposition(spark, odd_dir, odd_model, either_matrix):
     terms = odd_model.dictionary
     categories = [c for c in odd_model.n_c if any(odd_model.n_tc[c, term] for term in terms)]
     shares = np.array([[odd_model.n_tc[c, term] for term in terms] for c in categories], float)
@@ -123,7 +131,7 @@ def test_category_map_equals_a_singular_value_decomposition(spark, odd_dir, odd_
     np.testing.assert_allclose(found[:, 1:] * signs, expected, atol=1e-7)
 
 
-def test_two_categories_leave_the_second_axis_empty(spark, either_path):
+def test_two_categories_leave_the_second_axis_empty(spark, either_matrix):
     counts = count_terms(corpus_of(spark, [("A", "aa"), ("B", "bb")]))
     points = correspondence.category_map(counts, Dictionary.of_selection(select_terms(counts)))
     assert [(pytest.approx(abs(point.x)), point.y) for point in points.collect()] == [(1, 0)] * 4
