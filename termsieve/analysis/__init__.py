@@ -1 +1 @@
-"""Jobs that vary the selection or judge it: other contrasts, drift, coverage and redundancy."""
+"""Jobs that vary the selection or assess it: other contrasts, drift, coverage and redundancy."""

@@ -1,4 +1,4 @@
-"""How alike the categories are, judged by their vocabulary."""
+"""How alike the categories are, going by their vocabulary."""
 
 from __future__ import annotations
 

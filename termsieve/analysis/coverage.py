@@ -98,13 +98,14 @@ def _count_patterns(corpus: Corpus, candidates: SideTable) -> DataFrame:
     """``n``, the reviews of a ``category`` that hold just the candidates of these ``ranks``."""
     entries = F.sort_array(F.collect_list(F.struct("rank", "term")))
     in_rank_order = candidates.rows.groupBy("category").agg(entries["term"].alias("offered"))
+    offers = candidates.hint(checkpoint(in_rank_order))
     held = F.array_intersect("offered", "tokens").alias("held")
     ranks = F.transform("held", lambda term: F.array_position("offered", term).cast("int"))
     return (
         corpus.tokens(corpus.min_length)
-        .join(candidates.hint(in_rank_order), "category")
+        .join(offers, "category")
         .groupBy("category", held)
         .agg(F.count("*").alias("n"))
-        .join(candidates.hint(in_rank_order), "category")
+        .join(offers, "category")
         .select("category", ranks.alias("ranks"), "n")
     )

@@ -1,4 +1,4 @@
-"""Judging a selection by how well it classifies reviews that had no share in it."""
+"""Assessing a selection by how well it classifies reviews that had no share in it."""
 
 from __future__ import annotations
 

@@ -73,10 +73,15 @@ def pairs_with_stored_totals(counts: DataFrame) -> DataFrame:
     )
     # The N row has no category, so it matches no pair.
     categories = totals.for_join("category", F.col("n").alias("n_c"))
+    terms = summed("T", "n_t", "term")
+    if not totals.is_small:
+        # With this many categories a common term is a hot key, and Spark splits hot keys only in
+        # a join that is not fed straight from an aggregation.
+        terms = checkpoint(terms)
     return (
         summed("TC", "n_tc", "category", "term")
         .join(categories, "category", "left")
-        .join(summed("T", "n_t", "term"), "term", "left")
+        .join(terms, "term", "left")
         .withColumn("n_docs", F.lit(totals.summary.n_docs or 0).cast("bigint"))
         .fillna(0, ["n_t", "n_c"])
         .select("category", "term", "n_tc", "n_t", "n_c", "n_docs")

@@ -46,7 +46,7 @@ def stratified_sample(
         .withColumn("wanted", quota - F.col("before"))
         .where(F.col("wanted").between(1, F.col("size")))
     )
-    last_tickets = (
+    last_tickets = checkpoint(
         tickets.join(last_buckets.for_join(stratum, "bucket", "wanted"), [stratum, "bucket"])
         .withColumn("place", F.row_number().over(in_stratum.orderBy("_ticket")))
         .where(F.col("place") == F.col("wanted"))

@@ -1,4 +1,4 @@
-"""Judging a selection: its reach, the evidence for its terms, their overlap, and the categories."""
+"""Assessing a selection: its reach, the evidence for its terms, their overlap, the categories."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ GROUP BY category, term, top_product_id, n_top"""
 
 
 def term_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selected term in context, in its three latest reviews, for a person to judge."""
+    """Each selected term in context, in its three latest reviews, for a person to assess."""
     return evidence.term_examples(*corpus_and_selection(spark, data_dir))
 
 

@@ -104,7 +104,7 @@ def member(name: str) -> str:
 
 # DuckDB's parser also accepts trailing commas and other spellings of NaN and Infinity.
 CHECKED_LINES = rf"""
-judged AS MATERIALIZED (
+screened AS MATERIALIZED (
     SELECT *, regexp_replace(raw_line, '"([^"\\]|\\.)*"|NaN|Infinity', '""', 'g') AS skeleton,
         CASE
             WHEN regexp_full_match(raw_line, '[ \t]*') THEN 'blank'
@@ -118,12 +118,12 @@ judged AS MATERIALIZED (
 ),
 opened AS (
     SELECT line_id, list({{key: e.key, value: e.value}} ORDER BY e.id) AS entries
-    FROM judged, json_each(if(verdict = 'valid', raw_line, '{{}}')) AS e GROUP BY line_id
+    FROM screened, json_each(if(verdict = 'valid', raw_line, '{{}}')) AS e GROUP BY line_id
 ),
 checked AS (
     SELECT *, {member("category")} ->> '$' AS category,
         {member("reviewText")} ->> '$' AS review_text
-    FROM judged LEFT JOIN opened USING (line_id)
+    FROM screened LEFT JOIN opened USING (line_id)
 ),
 valid AS (SELECT * FROM checked WHERE verdict = 'valid')"""
 

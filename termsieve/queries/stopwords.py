@@ -1,4 +1,4 @@
-"""Stopword lists: loading them, and judging what they do."""
+"""Stopword lists: loading them, and assessing what they do."""
 
 from __future__ import annotations
 
