@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import joined
@@ -48,18 +48,28 @@ def term_examples(
     """For each selected pair, a ``snippet`` from each of its category's latest reviews with it.
 
     The snippet is the term's first occurrence with up to ``context`` tokens on either side. Only
-    ids are ranked; texts are fetched afterwards, for the winners.
+    ids are ranked; each winner's text is fetched afterwards and split once for all its terms.
     """
     uses = _uses_of(selection, corpus, "review_id", "reviewed_at")
     latest_first = [F.desc_nulls_last("reviewed_at"), "review_id"]
     examples = SideTable(top_per_group(uses, _PAIR, latest_first, n_examples, "example_no"))
-    texts = corpus.reviews.select("review_id", "text").join(examples.for_join(), "review_id")
+    wanted = examples.rows.groupBy("review_id").agg(
+        F.collect_list(F.struct("term", "example_no")).alias("examples")
+    )
+    quoted = corpus.reviews.join(examples.hint(wanted), "review_id")
+
+    def with_snippet(example: Column) -> Column:
+        position = F.array_position("tokens", example["term"]).cast("int")
+        first = F.greatest(position - context, F.lit(1))
+        snippet = F.slice("tokens", first, position + context - first + 1)
+        return example.withField("snippet", joined(snippet))
 
-    position = F.array_position("tokens", F.col("term")).cast("int")
-    first = F.greatest(position - context, F.lit(1))
-    snippet = joined(F.slice("tokens", first, position + context - first + 1))
-    with_tokens = replace(corpus, reviews=texts).tokens()
-    return with_tokens.select(*_PAIR, "example_no", "review_id", snippet.alias("snippet"))
+    return (
+        replace(corpus, reviews=quoted)
+        .tokens()
+        .select("category", "review_id", F.inline(F.transform("examples", with_snippet)))
+        .select(*_PAIR, "example_no", "review_id", "snippet")
+    )
 
 
 def _uses_of(selection: DataFrame, corpus: Corpus, *columns: str) -> DataFrame:

@@ -33,8 +33,8 @@ def filter_funnel(corpus: Corpus) -> DataFrame:
 def vocabulary_growth(corpus: Corpus, timestamp: str = "reviewed_at") -> DataFrame:
     """Per ``review_month``, its reviews and terms, and all terms and pairs seen up to then."""
     dated = corpus.where(F.col(timestamp).isNotNull())
-    month = F.trunc(timestamp, "month").alias("month")
-    words = dated.word_rows(month, "category", review_marker=True)
+    dated = dated.with_columns(month=F.trunc(timestamp, "month"))
+    words = dated.word_rows("month", "category", review_marker=True)
     keys = ["term", "month", "category"]
     cells = corpus.stopwords.drop_rows(words.groupBy(keys).count())
 

@@ -23,6 +23,8 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "damaged",
+    # By default a text of over 20 million characters would make its line malformed.
+    "maxStringLen": str(2**31 - 1),
 }
 
 # NaN, Infinity and -Infinity are allowed, but not these spellings, which the parser takes too.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.models.features import tfidf_features
-from termsieve.models.linear import LinearModels, for_single_model, require_dense_model
+from termsieve.models.linear import LinearModels, for_single_model, is_small_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable
@@ -23,24 +23,24 @@ def cluster_reviews(
     """Each review's ``cluster_no`` and its ``squared_distance`` to the mean of that cluster.
 
     Reviews without dictionary terms are left out, and there are at most as many clusters as the
-    others have categories. The search sees the texts alone. Should it end up worse than simply
-    grouping by category, that grouping is improved instead. Either way reviews are reassigned
-    until at most ``max_unsettled`` of them are nearer to another cluster's mean. The dictionary
-    must have been selected from ``corpus``.
+    others have categories. MLlib's search sees the texts alone. If it ends up worse than simply
+    grouping by category, or its means would be too large to broadcast, that grouping is improved
+    instead. Either way reviews are reassigned until at most ``max_unsettled`` of them are nearer to
+    another cluster's mean. The dictionary must have been selected from ``corpus``.
     """
+    spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
-        return empty_table(corpus.reviews.sparkSession, CLUSTER_SCHEMA)
+        return empty_table(spark, CLUSTER_SCHEMA)
     stored = checkpoint(tfidf_features(corpus, dictionary, "review_id", "category"))
     arrays = {name: F.unwrap_udt("features")[name] for name in ("indices", "values")}
     vectors = stored.withColumns(arrays).where(F.size("indices") > 0)
 
     categories = numbered(vectors.select("category").distinct(), ["category"], "cluster_no")
     categories = SideTable(categories, is_stored=True)
-    require_dense_model(dictionary, categories.n_rows)
     by_category = _Clustering(vectors.join(categories.for_join(), "category"), dictionary.size)
 
     clustering = None
-    if categories.n_rows > 1:
+    if categories.n_rows > 1 and is_small_model(spark, categories.n_rows, dictionary.size):
         search = KMeans(k=categories.n_rows, seed=seed, predictionCol="cluster_no")
         clustering = _Clustering(search.fit(vectors).transform(vectors), dictionary.size)
     if clustering is None or clustering.cost() > by_category.cost():

@@ -12,12 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termsieve.operators.dictionary import Dictionary
-from termsieve.operators.joins import MEMORY_LIMIT_SETTING, SideTable, fits_in_memory, with_row_ids
+from termsieve.operators.joins import SideTable, fits_in_memory, with_row_ids
 from termsieve.session import checkpoint
 
 # Labels that score within this distance of the best one are tied, and the smallest of them wins.
@@ -38,14 +37,9 @@ def for_single_model(rows: DataFrame) -> DataFrame:
     return rows.withColumn("model_no", F.lit(0))
 
 
-def require_dense_model(dictionary: Dictionary, n_labels: int) -> None:
-    """Refuse a fit that MLlib, which holds and broadcasts one dense matrix, could not do safely."""
-    spark = dictionary.terms.rows.sparkSession
-    if not fits_in_memory(spark, n_labels * dictionary.size * _BYTES_PER_WEIGHT):
-        raise ValueError(
-            f"A model of {n_labels} by {dictionary.size} weights exceeds {MEMORY_LIMIT_SETTING}; "
-            "raise that setting or select fewer terms."
-        )
+def is_small_model(spark: SparkSession, n_labels: int, n_terms: int) -> bool:
+    """Whether a dense matrix of weights, which is what MLlib holds, may be broadcast."""
+    return fits_in_memory(spark, n_labels * n_terms * _BYTES_PER_WEIGHT)
 
 
 class LinearModels:
@@ -80,8 +74,8 @@ class LinearModels:
         such model. Models that fit in memory are broadcast as matrices, and the vectors are not
         shuffled. Larger ones are joined.
         """
-        n_bytes = self.coefficients.summary.n_labels * self.n_terms * _BYTES_PER_WEIGHT
-        if not (self.coefficients.is_small and fits_in_memory(vectors.sparkSession, n_bytes)):
+        spark, n_labels = vectors.sparkSession, self.coefficients.summary.n_labels
+        if not (self.coefficients.is_small and is_small_model(spark, n_labels, self.n_terms)):
             return self._predict_by_join(vectors, output)
 
         matrices = self._matrices

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.models.classifier import Classifier, is_labelled
-from termsieve.models.linear import LinearModels, for_single_model, require_dense_model
+from termsieve.models.linear import LinearModels, for_single_model, is_small_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import count_terms
 from termsieve.operators.dictionary import Dictionary
-from termsieve.operators.joins import SideTable
+from termsieve.operators.joins import MEMORY_LIMIT_SETTING, SideTable
 from termsieve.operators.selection import TERMS_PER_CATEGORY, select_terms
 from termsieve.session import checkpoint
 
@@ -33,7 +33,11 @@ def fit_logistic(
     counts = count_terms(corpus)
     dictionary = Dictionary.of_selection(select_terms(counts, k))
     categories = counts.numbered_labels()
-    require_dense_model(dictionary, categories.n_rows)
+    if not is_small_model(corpus.reviews.sparkSession, categories.n_rows, dictionary.size):
+        raise ValueError(
+            f"A model of {categories.n_rows} categories and {dictionary.size} terms exceeds "
+            f"{MEMORY_LIMIT_SETTING}. Raise that setting, lower k, or use naive Bayes."
+        )
 
     weights, biases = np.empty((0, 0)), np.empty(0)
     if dictionary.size > 0:

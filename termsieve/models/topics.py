@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import joined
-from termsieve.models.linear import require_dense_model
+from termsieve.models.linear import is_small_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
+from termsieve.operators.joins import MEMORY_LIMIT_SETTING
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint, empty_table
 
@@ -34,9 +35,12 @@ def learn_topics(
     dictionary term, so a category's weights sum to 1. The dictionary must have been selected from
     ``corpus``.
     """
+    spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
-        return empty_table(corpus.reviews.sparkSession, TOPIC_SCHEMA)
-    require_dense_model(dictionary, n_topics)
+        return empty_table(spark, TOPIC_SCHEMA)
+    if not is_small_model(spark, n_topics, dictionary.size):
+        raise ValueError(f"A model of {n_topics} topics exceeds {MEMORY_LIMIT_SETTING}.")
+
     tokens = corpus.tokens(corpus.min_length).select("category", "tokens")
     vectors = checkpoint(dictionary.vectorize(tokens, "tokens"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)

@@ -75,7 +75,7 @@ class Corpus:
         """The reviews with ``terms``, in order of first occurrence."""
         return self.stopwords.drop_elements(self.words("terms"), "terms")
 
-    def word_rows(self, *columns: Column | str, review_marker: bool = False) -> DataFrame:
+    def word_rows(self, *columns: str, review_marker: bool = False) -> DataFrame:
         """One row per review and word, with ``columns`` and the word in ``term``.
 
         With ``review_marker`` each review also gets one row whose ``term`` is null, so that one

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
+from termsieve.operators.counting import Counts
 from termsieve.operators.joins import SideTable
+from termsieve.session import checkpoint
 
 COUNT_KEYS = ["kind", "category", "term"]
 COUNT_SCHEMA = "kind string, category string, term string, n bigint"
@@ -27,8 +29,8 @@ def build_count_table(corpus: Corpus, weight: str | None = None) -> DataFrame:
 
     Each review counts once, or ``weight`` times; a weight of -1 takes a review back out.
     """
-    amount = F.col(weight) if weight else F.lit(1)
-    rows = corpus.word_rows("category", amount.alias("n"), review_marker=True)
+    weighted = corpus.with_columns(n=F.col(weight) if weight else F.lit(1))
+    rows = weighted.word_rows("category", "n", review_marker=True)
     per_category = rows.groupBy("category", "term").agg(F.sum("n").alias("n"))
     # Dropping the category turns C into N, and TC into T.
     with_totals = (
@@ -88,6 +90,18 @@ def pairs_with_stored_totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def as_counts(counts: DataFrame) -> Counts:
+    """A stored count table in the form that the analyses take, so that they need no reviews.
+
+    Only the C and TC rows are used; the totals are taken to be their sums.
+    """
+    summed, kind = sum_counts(counts), F.col("kind")
+    return Counts.of(
+        pairs=summed.where(kind == "TC").select("category", "term", F.col("n").alias("n_tc")),
+        labels=summed.where(kind == "C").select("category", F.col("n").alias("n_c")),
+    )
+
+
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every key of two count tables with ``n_before`` and ``n_after``, 0 where it is absent."""
     zero = F.lit(0)

@@ -97,7 +97,11 @@ def count_vocabulary(pairs: DataFrame) -> DataFrame:
 
 
 def count_terms(corpus: Corpus, label: str = "category", within: Sequence[str] = ()) -> Counts:
-    """Count a corpus by ``label``. Reviews with a null in it or in ``within`` count nowhere."""
+    """Count a corpus by ``label``. Reviews with a null in it or in ``within`` count nowhere.
+
+    The labels are counted in a scan of their own, which costs next to nothing on a columnar table.
+    For raw files, ``count_table.build_count_table`` gets by with a single pass.
+    """
     keys = [*within, label]
     for key in keys:
         corpus = corpus.where(F.col(key).isNotNull())

@@ -10,9 +10,9 @@ from termsieve.operators.count_table import compare_counts
 from termsieve.plans.corrections import EditableCorpus
 from termsieve.queries.inputs import review_corpus, standard_stopwords
 from termsieve.queries.sql_parts import (
+    CHI2,
     CORPUS,
     EDITED_REVIEWS,
-    chi2,
     count_table,
     preprocessing,
     rank_per,
@@ -106,7 +106,7 @@ pairs AS (
     FROM (SELECT category, quarter_start, is_now, unnest(terms) AS term FROM periods) GROUP BY ALL
 ),
 rising AS (
-    SELECT *, {chi2()} AS chi2 FROM pairs JOIN sizes USING (category, quarter_start)
+    SELECT *, {CHI2} AS chi2 FROM pairs JOIN sizes USING (category, quarter_start)
     WHERE n_tc * (n_docs - n_c) > (n_t - n_tc) * n_c
 )
 SELECT category, quarter_start, {rank_per("category, quarter_start")}, term,

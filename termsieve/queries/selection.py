@@ -13,12 +13,12 @@ from termsieve.operators.selection import SELECTION_COLUMNS, merge_selections, s
 from termsieve.operators.stopwords import Stopwords
 from termsieve.queries.inputs import review_corpus, review_counts
 from termsieve.queries.sql_parts import (
+    CHI2,
     CORPUS,
     FULL_GRID,
     OVERALL_SCORES,
     REPORT_LINES,
     SELECTION,
-    chi2,
     preprocessing,
     rank_per,
     selecting,
@@ -140,7 +140,7 @@ def signed_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIGNED_TOP_TERMS_SQL = f"""WITH {FULL_GRID},
 directed AS (
-    SELECT *, if(n_docs * n_tc > n_t * n_c, 'over', 'under') AS direction, {chi2()} AS chi2
+    SELECT *, if(n_docs * n_tc > n_t * n_c, 'over', 'under') AS direction, {CHI2} AS chi2
     FROM grid WHERE n_t < n_docs AND n_c < n_docs AND n_docs * n_tc <> n_t * n_c
 )
 SELECT category, direction, {rank_per("category, direction")}, term, n_tc, chi2
@@ -161,7 +161,7 @@ contests AS (
     LEFT JOIN pairs AS theirs ON theirs.category = rivals.category AND theirs.term = own.term
 )
 SELECT category, rival, {rank_per("category, rival")}, term, chi2
-FROM (SELECT *, {chi2()} AS chi2 FROM contests WHERE n_docs * n_tc > n_t * n_c)
+FROM (SELECT *, {CHI2} AS chi2 FROM contests WHERE n_docs * n_tc > n_t * n_c)
 QUALIFY rank <= 75"""
 
 

@@ -16,20 +16,20 @@ _VARIANTS = "".join(c for c in _CHARACTERS if c.lower() == c != c.casefold() ==
 
 
 def stripped(text: str) -> str:
+    """The expression ``text`` without outer white space."""
     return f"regexp_replace({text}, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g')"
 
 
 def folded(text: str) -> str:
+    """The expression ``text`` after full case folding, null being empty."""
     expand = "lambda t, e: replace(t, e[1], e[2])"
     expanded = f"list_reduce({_EXPANSIONS}, {expand}, coalesce({text}, ''))"
     return f"translate(lower({expanded}), '{_VARIANTS}', '{_VARIANTS.casefold()}')"
 
 
-def chi2(n_tc: str = "n_tc", n_t: str = "n_t", n_c: str = "n_c", n_docs: str = "n_docs") -> str:
-    excess = f"({n_docs}::HUGEINT * {n_tc} - {n_t}::HUGEINT * {n_c})::DOUBLE"
-    margins = f"({n_t}::DOUBLE * ({n_docs} - {n_t})) * ({n_c}::DOUBLE * ({n_docs} - {n_c}))"
-    return f"{n_docs} * ({excess} * {excess}) / ({margins})"
-
+_EXCESS = "(n_docs::HUGEINT * n_tc - n_t::HUGEINT * n_c)::DOUBLE"
+_MARGINS = "(n_t::DOUBLE * (n_docs - n_t)) * (n_c::DOUBLE * (n_docs - n_c))"
+CHI2 = f"n_docs * ({_EXCESS} * {_EXCESS}) / ({_MARGINS})"
 
 STOPWORD_LISTS = f"""
 lists AS MATERIALIZED (
@@ -74,7 +74,7 @@ pairs AS (
     FROM (SELECT part, category, unnest(terms) AS term FROM members) GROUP BY part, category, term
 ),
 counted AS (SELECT * FROM pairs JOIN sizes USING (part, category)),
-scores AS (SELECT *, {chi2()} AS chi2 FROM counted WHERE n_t < n_docs AND n_c < n_docs),
+scores AS (SELECT *, {CHI2} AS chi2 FROM counted WHERE n_t < n_docs AND n_c < n_docs),
 selection AS (SELECT *, {rank_per("part, category")} FROM scores QUALIFY rank <= {k}),
 dictionary AS (
     SELECT part, term, n_t, n_docs, count(*) AS n_categories,
@@ -84,6 +84,7 @@ dictionary AS (
 
 
 def rank_per(group: str) -> str:
+    """The column ``rank``: a row's place in its ``group`` by score and then by term."""
     return f"(row_number() OVER (PARTITION BY {group} ORDER BY chi2 DESC, term))::INTEGER AS rank"
 
 

@@ -13,11 +13,11 @@ from termsieve.operators.scoring import unscorable
 from termsieve.plans import stages
 from termsieve.queries.inputs import review_corpus, review_files, stopword_file
 from termsieve.queries.sql_parts import (
+    CHI2,
     LINE_CORPUS,
     REPORT_LINES,
     SELECTION,
     USABLE_COUNTS,
-    chi2,
     count_table,
     rank_per,
     selecting,
@@ -66,7 +66,7 @@ def score_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_SAVED_COUNTS_SQL = f"""WITH {_SAVED_PAIRS}
-SELECT category, term, {chi2()} AS chi2
+SELECT category, term, {CHI2} AS chi2
 FROM counted WHERE 0 < n_t AND n_t < n_docs AND 0 < n_c AND n_c < n_docs"""
 
 

@@ -48,9 +48,9 @@ class MonthlyTermCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = Corpus.of(stream).where(F.col("reviewed_at").isNotNull())
-        month = F.trunc("reviewed_at", "month").alias("review_month")
+        dated = dated.with_columns(review_month=F.trunc("reviewed_at", "month"))
         return (
-            dated.word_rows(month, "category", review_marker=True)
+            dated.word_rows("review_month", "category", review_marker=True)
             .fillna({"term": _ALL_REVIEWS})
             .join(self._watched.for_join(), _PAIR)
             .groupBy(self._counts.key)

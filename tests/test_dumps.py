@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from termsieve import Stopwords
 from termsieve.plans import ingest, stages
@@ -60,6 +61,13 @@ def test_members_of_any_type(spark):
     assert_rows(typed, [[row.get(name) for name in typed.columns] for row in expected.values()])
 
 
+def test_a_text_of_any_length_is_read_whole(spark):
+    text = F.repeat(F.lit("word "), (F.col("id") + 5_000_000).cast("int"))
+    line = F.concat(F.lit('{"reviewText":"'), text, F.lit('"}')).alias("raw_line")
+    reviews = dumps.valid_reviews(spark.range(1).select(line))
+    assert_rows(reviews.select(F.length("review_text")), [(25_000_000,)])
+
+
 def test_audit_sets_every_rejected_line_aside(spark, tmp_path):
     lines = ODD_LINES * 2
     summary = ingest.audit_lines(line_table(spark, lines), str(tmp_path))

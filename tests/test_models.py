@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 
 from termsieve import Dictionary, count_terms, select_terms
-from termsieve.models import clusters, features, topics
+from termsieve.models import clusters, features, linear, topics
 from termsieve.models.classifier import Classifier
 from termsieve.models.linear import COEFFICIENT_SCHEMA, LinearModels
 from termsieve.models.logistic import fit_logistic
@@ -166,6 +166,12 @@ def test_a_poor_search_gives_way_to_the_improved_categories(spark, monkeypatch):
     assert [row[2:] for row in rows] == [(number, 0.0) for number in [1, *[0, 1, 2] * 3]]
 
 
+def test_means_too_large_to_broadcast_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(linear, "fits_in_memory", lambda spark, n_bytes: False)
+    rows = cluster(corpus_of(spark, [("A", "bb"), *[("A", "aa"), ("B", "bb")] * 3]))
+    assert [row[2:] for row in rows] == [(number, 0.0) for number in [1, *[0, 1] * 3]]
+
+
 def test_a_single_category_with_terms_is_one_cluster(spark):
     rows = cluster(corpus_of(spark, [("A", "aa"), ("A", "bb"), ("B", None)]))
     assert rows == [(0, "A", 0, 0.5), (1, "A", 0, 0.5)]

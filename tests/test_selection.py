@@ -7,10 +7,11 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
 from termsieve import Dictionary, count_terms, select_terms
-from termsieve.operators.count_table import build_count_table, pairs_with_stored_totals
+from termsieve.operators.count_table import as_counts, build_count_table, pairs_with_stored_totals
 from termsieve.operators.counting import count_phrases
 from termsieve.operators.scoring import score
 from termsieve.queries.selection import top_terms
+from termsieve.session import checkpoint
 from tests.brute_force import Model, terms_of
 from tests.builders import corpus_of
 from tests.comparison import assert_rows
@@ -37,10 +38,12 @@ def test_direct_and_stored_counts_both_follow_the_model(spark, reviews):
     model = Model([{"category": name, "terms": terms_of(text, ["the"])} for name, text in reviews])
     corpus = corpus_of(spark, reviews, ["the"])
 
-    selection = select_terms(count_terms(corpus)).select("category", "rank", "term", "chi2")
-    assert_rows(selection, selection_rows(model))
+    stored = checkpoint(build_count_table(corpus))
+    for counts in (count_terms(corpus), as_counts(stored)):
+        selection = select_terms(counts).select("category", "rank", "term", "chi2")
+        assert_rows(selection, selection_rows(model))
 
-    scores = score(pairs_with_stored_totals(build_count_table(corpus)))
+    scores = score(pairs_with_stored_totals(stored))
     expected = [
         (category, term, model.n_tc[category, term], model.n_t[term], model.n_c[category], chi2)
         for (category, term), chi2 in model.scores.items()

@@ -64,7 +64,10 @@ def test_counts_add_up(spark, path):
     table = CountTable(spark, path)
     for n in (2, 3):
         table.append(frame(spark, [("N", None, None, n), ("C", str(n), None, n)], COUNT_SCHEMA))
-    assert_rows(table.read(), [("N", None, None, 5), ("C", "2", None, 2), ("C", "3", None, 3)])
+    expected = [("N", None, None, 5), ("C", "2", None, 2), ("C", "3", None, 3)]
+    assert_rows(table.read(), expected)
+    table.tidy(history=1)
+    assert_rows(table.read_as_input(), expected)
 
 
 def test_tidying_keeps_the_content_and_removes_only_its_own_folders(spark, path, tmp_path):
