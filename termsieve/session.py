@@ -14,22 +14,28 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings; any session works.
-SESSION_DEFAULTS = {
+# Settings that must be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams and iterative jobs repeat their plans; keep the compiled code for all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark remove a checkpoint once no DataFrame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller, spark-submit or the cluster has made them.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The more text a task reads, the more it adds up before the shuffle.
+    "spark.sql.files.maxPartitionBytes": "512m",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per category and year in memory instead of sorting the task's input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Any vocabulary overflows the small first-level hash map, which then only adds a lookup.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Streams and iterative jobs repeat their plans; keep the compiled code for all of them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Let Spark remove a checkpoint once no DataFrame uses it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -40,7 +46,11 @@ def build_session(
     builder = SparkSession.builder.appName("termsieve")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

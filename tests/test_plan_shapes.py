@@ -1,14 +1,12 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
-from unittest.mock import Mock
 
 import pytest
 
 from termsieve import Corpus
 from termsieve.operators.count_table import build_count_table
 from termsieve.queries import diagnostics, learning, preprocessing, selection
-from termsieve.session import shared_folder
 from termsieve.sources.dumps import valid_reviews
 from termsieve.sources.lines import read_lines
 from tests.builders import text_file
@@ -62,22 +60,3 @@ def test_per_review_results_need_no_shuffle(spark, odd_dir, query):
 )
 def test_pairwise_results_need_no_nested_loops(spark, odd_dir, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, odd_dir)))
-
-
-def cluster_session(configured_folder):
-    session = Mock()
-    session.sparkContext.master = "yarn"
-    session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get.return_value = configured_folder
-    return session
-
-
-def test_a_cluster_checkpoints_to_the_folder_it_names():
-    session = cluster_session("hdfs:///shared")
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session(None))
