@@ -44,9 +44,9 @@ class SideTable:
     @cached_property
     def summary(self) -> Row:
         """``n_rows``, ``n_bytes`` and the aggregates that were asked for."""
-        strings = [name for name, kind in self.rows.dtypes if kind == "string"]
-        fixed_width = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(self.rows.columns)
-        width = fixed_width + F.octet_length(F.concat_ws("", *strings))
+        varying = [name for name, kind in self.rows.dtypes if kind in ("string", "binary")]
+        fixed_width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(self.rows.columns))
+        width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed_width)
         return self.rows.agg(
             F.count("*").alias("n_rows"),
             F.coalesce(F.sum(width), F.lit(0)).alias("n_bytes"),
@@ -90,7 +90,7 @@ def with_group_total(
     in one shuffle. The rows of a hot key are never brought together: its total is aggregated from
     each task's subtotal and joined back.
     """
-    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+    limit = _window_limit(rows)
     group_sum = F.sum(value).over(Window.partitionBy(*keys))
     if largest_group <= limit:
         return rows.withColumn(total, group_sum)
@@ -102,6 +102,23 @@ def with_group_total(
     return others.unionByName(rows.join(hot, keys)).select(*rows.columns, total)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, n_uses: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` whose column ``n_uses`` counts the rows with each ``key``.
+
+    The rows of a hot key are dealt into slices by the hash ``spread_by``, and the table's row is
+    copied to each slice. This holds in any session and whatever follows the join.
+    """
+    n_slices = F.greatest(F.ceil(F.col(n_uses) / _window_limit(rows)), F.lit(1))
+    hot = table.where(n_slices > 1).select(key, n_slices.alias("_n_slices"))
+    dealt = rows.join(SideTable(hot, is_stored=True).for_join(), key, "left").withColumn(
+        "_slice", F.pmod(spread_by, F.coalesce("_n_slices", F.lit(1)))
+    )
+    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(copied, [key, "_slice"], how).drop("_n_slices", "_slice")
+
+
 def narrowed_for(stored: DataFrame, lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has every row whose ``keys`` occur in the checkpointed ``lookups``.
 
@@ -126,3 +143,7 @@ def complete_grid(rows: DataFrame, members: SideTable, number: str) -> DataFrame
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """Add a unique id to join on. The checkpoint keeps ids stable when tasks are retried."""
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _window_limit(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT))), 1)

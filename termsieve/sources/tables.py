@@ -22,6 +22,7 @@ SCHEMAS = {
     "saved_counts": "batch_id bigint, kind string, category string, term string, n bigint",
     "saved_scores": "category string, term string, chi2 double",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 # The tables whose rows are costly to process, with the unique column to spread them by.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from termsieve.session import changed_settings
+
 # Version 0 of a job's tables is left for content that exists before the stream starts.
 INITIAL_VERSION = 0
 
@@ -28,7 +28,7 @@ class StreamJob(ABC):
 
     def __init__(self, folder: str, n_partitions: int | None = None) -> None:
         self.folder = folder
-        self._n_partitions = n_partitions
+        self._settings = {"spark.sql.shuffle.partitions": n_partitions} if n_partitions else {}
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -38,8 +38,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda batch, number: self.process(batch, INITIAL_VERSION + 1 + number))
         )
-        # A query copies the session's settings as it starts.
-        with _shuffle_partitions(stream.sparkSession, self._n_partitions):
+        with changed_settings(stream.sparkSession, self._settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,14 +52,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, str(number or usual))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
