@@ -12,7 +12,11 @@ _PLAIN_BELOW = 1e16
 
 def score_text(score: Column) -> Column:
     """A finite double in the fewest digits that read back as it: 0.0001, 10000000.0, 2.5e-07."""
-    shortest = _shortest_digits(score)
+    return double_text(score, _shortest_digits(score))
+
+
+def double_text(score: Column, shortest: Column) -> Column:
+    """Like ``score_text``, with the digits given as ``shortest`` in Java's notation."""
     magnitude = F.abs(score)
 
     padded = shortest.cast("decimal(38,21)").cast("string")

@@ -4,6 +4,9 @@
 two records glued together, or a record followed by junk, would pass as one review. The line is
 therefore parsed as the middle element of an array, between two guards that no input can imitate.
 It is exactly one object if and only if the array comes back whole, with its guards in place.
+
+The parser also respells numbers and refuses very long names. In the rare lines where that matters,
+both are wrapped into marked strings before parsing, and unwrapped afterwards.
 """
 
 from __future__ import annotations
@@ -14,8 +17,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from termsieve.functions.formatting import double_text
 
+_MARK = "~" + secrets.token_hex(6)
 _GUARD_MEMBER = "guard_" + secrets.token_hex(6)
 _GUARD = f'{{"{_GUARD_MEMBER}":""}}'
 
@@ -23,21 +29,44 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "damaged",
-    # By default a text of over 20 million characters would make its line malformed.
-    "maxStringLen": str(2**31 - 1),
+    # By default, a long text, a long number or deep nesting would make a line malformed.
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+# The parser's one limit that has no option, in bytes.
+_LONGEST_NAME = 50_000
+
 # NaN, Infinity and -Infinity are allowed, but not these spellings, which the parser takes too.
 _FOREIGN_INFINITIES = ("INF", "+Infinity")
-_QUOTED_NON_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
+
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INTEGER = "-?(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"(?:{_INTEGER}(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|NaN|-?Infinity)(?=\s*+[,\]}}])"
+_LONG_NAME = r'"(?:[^"\\]|\\.){1000,}+"(?=\s*+:)'
 
+# A long name becomes the value of a member of its own, between these two.
+_BEFORE_NAME, _AFTER_NAME = f'"<{_MARK}":', f',">{_MARK}"'
 
-def guarded_parse(line: Column, members: Iterable[str]) -> Column:
-    """Parse ``line`` for ``is_one_object`` and ``member_text``, keeping only ``members``."""
-    record = _record_type([*members, _GUARD_MEMBER], StringType())
+
+def guarded_parse(line: Column, members: Iterable[str], *, typed: bool = False) -> Column:
+    """Parse ``line`` for the functions below, keeping only ``members``.
+
+    With ``typed``, numbers can be told from strings in every line, at the cost of one more scan.
+    """
+    members = list(members)
+    record = StructType([StructField(name, StringType()) for name in [*members, _GUARD_MEMBER]])
     schema = StructType().add("items", ArrayType(record)).add("damaged", StringType())
-    wrapped = F.concat(F.lit(f'{{"items":[{_GUARD},'), line, F.lit(f",{_GUARD}]}}"))
+
+    marked = _replace_outside_strings(line, _NUMBER, f'"{_MARK}$2"', passes_over='[^-"0-9NI]')
+    shortened = _replace_outside_strings(marked, _LONG_NAME, f"{_BEFORE_NAME}$2{_AFTER_NAME}")
+    # A name may also be spelled with escaped letters.
+    has_no_string = rf'"(?:{"|".join(map(re.escape, members))})"\s*+:\s*+[^"]|\\u00[4-7]'
+    prepared = (
+        F.when(F.octet_length(line) > _LONGEST_NAME, shortened)
+        .when(F.lit(typed) | line.rlike(has_no_string), marked)
+        .otherwise(line)
+    )
+    wrapped = F.concat(F.lit(f'{{"items":[{_GUARD},'), prepared, F.lit(f",{_GUARD}]}}"))
     return F.from_json(wrapped, schema, _OPTIONS)
 
 
@@ -54,33 +83,54 @@ def is_one_object(line: Column, parsed: Column) -> Column:
     return F.coalesce(intact & ~_has_foreign_infinity(line), F.lit(False))
 
 
-def member_text(line: Column, parsed: Column, member: str) -> Column:
+def member_text(parsed: Column, member: str) -> Column:
     """A top-level member: a string as it is, null if missing or null, else compact JSON text."""
+
+    def unwrap(part: Column, place: Column) -> Column:
+        number = F.substring_index(part, '"', 1)
+        rest = F.substr(part, F.length(number) + 2)
+        return F.when(place == 0, part).otherwise(F.concat(_number_text(number), rest))
+
     value = F.get(parsed["items"], 1)[member]
-    # The parser puts quotation marks around a bare NaN or infinity; the line shows if it had none.
-    was_bare = value.isin(*_QUOTED_NON_NUMBERS) & line.rlike(rf'"{re.escape(member)}"\s*:\s*-?[NI]')
-    return F.when(was_bare, F.btrim(value, F.lit('"'))).otherwise(value)
+    as_json = F.when(value.startswith(_MARK), F.concat(F.lit('"'), value)).otherwise(value)
+    with_names = F.regexp_replace(as_json, f"{_BEFORE_NAME}|{_AFTER_NAME}", "")
+    unwrapped = F.array_join(F.transform(F.split(with_names, f'"{_MARK}'), unwrap), "")
+    return F.when(value.contains(_MARK), unwrapped).otherwise(value)
 
 
-def typed_members(line: Column, members: Iterable[str]) -> Column:
-    """Members of a valid line as variants, which unlike text can tell 5 from "5" and 5.0."""
-    return F.from_json(line, _record_type(members, VariantType()), _OPTIONS)
+def integer_member(parsed: Column, member: str) -> Column:
+    """A member of a ``typed`` parse as bigint, if it is a JSON integer of 64 bits."""
+    return _spelling(parsed, member, _INTEGER).try_cast("bigint")
 
 
-def integer_or_null(value: Column) -> Column:
-    """A variant as bigint if it is a JSON integer of 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def finite_member(parsed: Column, member: str) -> Column:
+    """A member of a ``typed`` parse as double, if it is a finite JSON number."""
+    number = _spelling(parsed, member, ".+").try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def finite_number_or_null(value: Column) -> Column:
-    """A variant as double if it is a finite JSON number."""
-    number = value.try_cast("double")
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number & (F.abs(number) < float("inf")), number)
+def _spelling(parsed: Column, member: str, pattern: str) -> Column:
+    value = F.get(parsed["items"], 1)[member]
+    return F.when(value.rlike(f"^{_MARK}{pattern}$"), F.substr(value, F.lit(len(_MARK) + 1)))
+
+
+def _number_text(spelling: Column) -> Column:
+    """An integer as it is, and any other number in the usual form of the nearest double."""
+    number = spelling.try_cast("double")
+    return (
+        F.when(spelling == "-0", "0")
+        .when(spelling.rlike(f"^{_INTEGER}$"), spelling)
+        .when(F.abs(number) < float("inf"), double_text(number, number.cast("string")))
+        .otherwise(number.cast("string"))
+    )
 
 
-def _record_type(members: Iterable[str], value_type: DataType) -> StructType:
-    return StructType([StructField(member, value_type) for member in members])
+def _replace_outside_strings(
+    line: Column, target: str, replacement: str, passes_over: str = '[^"]'
+) -> Column:
+    """Replace ``target``, which is ``$2``. Each match starts where the one before has ended."""
+    skipped = f"(?:{passes_over}++|(?!{target}){_JSON_STRING})*+"
+    return F.regexp_replace(line, rf"\G({skipped})({target})", f"$1{replacement}")
 
 
 def _has_foreign_infinity(line: Column) -> Column:

@@ -9,8 +9,9 @@ _PUNCTUATION = "".join("\\" + mark if mark.isascii() else mark for mark in DELIM
 SEPARATORS = (_WHITE_SPACE + r"\p{Nd}" + _PUNCTUATION).replace("'", "''")
 
 # DuckDB has only lower case. Case folding differs from it for the characters that fold to several
-# others, and for the lower-case letters that fold to another one.
-_CHARACTERS = [chr(code) for code in range(0x80, 0x10000)]
+# others, and for the lower-case letters that fold to another one. All lie in these blocks.
+_BLOCKS = ((0x80, 0x590), (0x13A0, 0x1400), (0x1C80, 0x2000), (0xAB70, 0xABC0), (0xFB00, 0xFB18))
+_CHARACTERS = [chr(code) for block in _BLOCKS for code in range(*block)]
 _EXPANSIONS = [[char, char.casefold()] for char in _CHARACTERS if len(char.casefold()) > 1]
 _VARIANTS = "".join(c for c in _CHARACTERS if c.lower() == c != c.casefold() == c.casefold()[0])
 
@@ -106,20 +107,20 @@ def member(name: str) -> str:
 # DuckDB's parser also accepts trailing commas and other spellings of NaN and Infinity.
 CHECKED_LINES = rf"""
 screened AS MATERIALIZED (
-    SELECT *, regexp_replace(raw_line, '"([^"\\]|\\.)*"|NaN|Infinity', '""', 'g') AS skeleton,
+    SELECT *, regexp_replace(line, '"([^"\\]|\\.)*"|NaN|Infinity', '""', 'g') AS skeleton,
         CASE
-            WHEN regexp_full_match(raw_line, '[ \t]*') THEN 'blank'
-            WHEN NOT regexp_matches(raw_line, '^[ \t]*\{{') THEN 'not_object'
-            WHEN NOT json_valid(raw_line) OR regexp_matches(skeleton, '(?i),\s*[\]}}]|inf|nan')
+            WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
+            WHEN NOT regexp_matches(line, '^[ \t]*\{{') THEN 'not_object'
+            WHEN NOT json_valid(line) OR regexp_matches(skeleton, '(?i),\s*[\]}}]|inf|nan')
                 THEN 'malformed'
-            WHEN NOT contains(raw_line, ':') THEN 'empty_object'
+            WHEN NOT contains(line, ':') THEN 'empty_object'
             ELSE 'valid'
         END AS verdict
-    FROM review_lines
+    FROM (SELECT *, ltrim(raw_line, chr(65279)) AS line FROM review_lines)
 ),
 opened AS (
     SELECT line_id, list({{key: e.key, value: e.value}} ORDER BY e.id) AS entries
-    FROM screened, json_each(if(verdict = 'valid', raw_line, '{{}}')) AS e GROUP BY line_id
+    FROM screened, json_each(if(verdict = 'valid', line, '{{}}')) AS e GROUP BY line_id
 ),
 checked AS (
     SELECT *, {member("category")} ->> '$' AS category,

@@ -6,7 +6,7 @@ files, tables and streams alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from termsieve.functions import strict_json
 VALID = "valid"
 EMPTY_OBJECT = "empty_object"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # Output column -> member of the JSON object.
 REVIEW_MEMBERS = {"category": "category", "review_text": "reviewText"}
 TEXT_MEMBERS = {**REVIEW_MEMBERS, "summary": "summary"}
@@ -24,7 +26,7 @@ INTEGER_MEMBERS = {
     "reviewer_id": "reviewerID",
     "unix_time": "unixReviewTime",
 }
-RATING_MEMBER = "overall"
+NUMBER_MEMBERS = {"rating": "overall"}
 
 TYPED_REVIEW_SCHEMA = (
     "category string, review_text string, summary string, "
@@ -36,15 +38,11 @@ def check_lines(lines: DataFrame, members: Mapping[str, str] = REVIEW_MEMBERS) -
     """Add each line's ``verdict``, and ``members`` as uncleaned text, parsing the line once.
 
     The verdict is ``blank``, ``not_object``, ``malformed``, ``empty_object`` or ``valid``. Members
-    that are missing or of an unexpected type never make a line invalid.
+    that are missing or of an unexpected type never make a line invalid. Spark drops a byte-order
+    mark at the start of a file, so it is ignored at the start of any line.
     """
-    line, parsed = F.col("raw_line"), F.col("_parsed")
-    # A filter cannot be pushed through a generator, where it would parse each line a second time.
-    once = F.explode(F.array(strict_json.guarded_parse(line, members.values())))
-    return lines.withColumn("_parsed", once).select(
-        *lines.columns,
-        _verdict(line, strict_json.is_one_object(line, parsed)).alias("verdict"),
-        *(strict_json.member_text(line, parsed, members[name]).alias(name) for name in members),
+    return _with_verdict(lines, members.values()).select(
+        *lines.columns, "verdict", *_read(strict_json.member_text, members)
     )
 
 
@@ -58,22 +56,27 @@ def valid_reviews(
 
 def typed_reviews(lines: DataFrame) -> DataFrame:
     """The valid lines in the columns of ``TYPED_REVIEW_SCHEMA``; a mistyped number is null."""
-    numbers = F.col("_numbers")
-    members = [*INTEGER_MEMBERS.values(), RATING_MEMBER]
-    return (
-        valid_reviews(lines, TEXT_MEMBERS)
-        .withColumn("_numbers", strict_json.typed_members(F.col("raw_line"), members))
-        .select(
-            *TEXT_MEMBERS,
-            *(
-                strict_json.integer_or_null(numbers[member]).alias(name)
-                for name, member in INTEGER_MEMBERS.items()
-            ),
-            strict_json.finite_number_or_null(numbers[RATING_MEMBER]).alias("rating"),
-        )
+    members = [*TEXT_MEMBERS.values(), *INTEGER_MEMBERS.values(), *NUMBER_MEMBERS.values()]
+    checked = _with_verdict(lines, members, typed=True)
+    return checked.where(F.col("verdict") == VALID).select(
+        *_read(strict_json.member_text, TEXT_MEMBERS),
+        *_read(strict_json.integer_member, INTEGER_MEMBERS),
+        *_read(strict_json.finite_member, NUMBER_MEMBERS),
     )
 
 
+def _with_verdict(lines: DataFrame, members: Iterable[str], *, typed: bool = False) -> DataFrame:
+    line = F.ltrim("raw_line", F.lit(BYTE_ORDER_MARK))
+    # A filter cannot be pushed through a generator, where it would parse each line a second time.
+    once = F.explode(F.array(strict_json.guarded_parse(line, members, typed=typed)))
+    verdict = _verdict(line, strict_json.is_one_object(line, F.col("_parsed")))
+    return lines.withColumn("_parsed", once).withColumn("verdict", verdict)
+
+
+def _read(reader: Callable[[Column, str], Column], members: Mapping[str, str]) -> list[Column]:
+    return [reader(F.col("_parsed"), member).alias(name) for name, member in members.items()]
+
+
 def _verdict(line: Column, is_object: Column) -> Column:
     content = F.btrim(line, F.lit(" \t"))
     # An object has a member if and only if it has a quotation mark.
