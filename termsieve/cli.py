@@ -13,7 +13,7 @@ from termsieve.plans import ingest, stages
 from termsieve.plans.deliveries import DeliveredCounts
 from termsieve.queries.catalog import all_queries
 from termsieve.session import build_session
-from termsieve.sources.lines import read_lines, read_numbered_lines, stream_lines
+from termsieve.sources.lines import numbered_lines, read_lines, stream_lines
 from termsieve.sources.stopword_files import read_stopwords
 from termsieve.streaming.counts import RunningSelection
 
@@ -85,8 +85,8 @@ def _preview(spark: SparkSession, options: Options) -> None:
 
 def _preprocess(spark: SparkSession, options: Options) -> None:
     """Store each record of a dump with its category and terms."""
-    lines = read_numbered_lines(spark, options.reviews)
-    ingest.preprocess_lines(lines, read_stopwords(spark, options.stopwords), options.output)
+    with numbered_lines(spark, options.reviews) as lines:
+        ingest.preprocess_lines(lines, read_stopwords(spark, options.stopwords), options.output)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -96,14 +96,15 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 def _audit(spark: SparkSession, options: Options) -> None:
     """Print the lines per file and verdict, and store the rejected ones."""
-    summary = ingest.audit_lines(read_numbered_lines(spark, options.reviews), options.output)
+    with numbered_lines(spark, options.reviews) as lines:
+        summary = ingest.audit_lines(lines, options.output)
     _print_rows(summary.orderBy("file_name", "verdict"))
 
 
 def _sample(spark: SparkSession, options: Options) -> None:
     """Write a development set that keeps the category mix of a dump."""
-    lines = read_numbered_lines(spark, options.reviews)
-    ingest.draw_development_set(lines, options.output, options.share, options.seed)
+    with numbered_lines(spark, options.reviews) as lines:
+        ingest.draw_development_set(lines, options.output, options.share, options.seed)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsieve.operators.joins import SideTable, with_row_ids
+from termsieve.operators.joins import SideTable
+from termsieve.session import changed_settings
 from termsieve.sources.filesystem import FileSystem, temporary_folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of a file, folder or glob, with any kind of line end."""
+    """``file_name`` and ``raw_line`` of a file, folder or glob, with any kind of line end.
+
+    The name is the file's whole path, since daily folders often repeat the same base names.
+    """
     return _with_file_name(spark.read.text(path))
 
 
@@ -19,24 +26,26 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _with_file_name(spark.readStream.options(**options).text(folder))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """Like ``read_lines``, with ``line_id``: the line's number from 1, files taken in path order.
 
-    Large files are read in many splits, whose line counts tell where each next one starts. The
-    lines are checkpointed, as Spark would split them differently if executors came or went between
-    two scans. No line is shuffled.
+    Large files are read in many splits. A first scan counts their lines, which tells where each one
+    starts, and no line is copied or shuffled. Use the rows within the block: it keeps Spark from
+    cutting the files differently when executors come or go between the scans.
     """
-    split = ["file_path", "file_block_start"]
-    origin = [f"_metadata.{field}" for field in [*split, "file_name"]]
-    text = spark.read.text(path).select(*origin, F.col("value").alias("raw_line"))
-    lines = with_row_ids(text, "_id")
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    # This window sees one row per split.
-    shift = F.sum("size").over(Window.orderBy(split)) - F.col("size") - F.col("first") + 1
-    shifts = SideTable(sizes.select(*split, shift.alias("_shift")))
-    return lines.join(shifts.for_join(), split).select(
-        (F.col("_id") + F.col("_shift")).alias("line_id"), "file_name", "raw_line"
-    )
+    setting, split = "spark.sql.files.minPartitionNum", ["file_name", "file_block_start"]
+    fixed = {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}
+    with changed_settings(spark, fixed):
+        lines = _with_file_name(spark.read.text(path), "_metadata.file_block_start")
+        lines = lines.withColumn("_id", F.monotonically_increasing_id())
+        sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("_id").alias("first"))
+        # This window sees one row per split.
+        shift = F.sum("size").over(Window.orderBy(split)) - F.col("size") - F.col("first") + 1
+        shifts = SideTable(sizes.select(*split, shift.alias("_shift")))
+        yield lines.join(shifts.for_join(), split).select(
+            (F.col("_id") + F.col("_shift")).alias("line_id"), "file_name", "raw_line"
+        )
 
 
 def write_lines(lines: DataFrame, folder: str, subfolder_per: str | None = None) -> None:
@@ -49,7 +58,7 @@ def write_single_file(lines: DataFrame, line: str, order: str, path: str) -> Non
     """Write the column ``line``, sorted by ``order``, as the one text file ``path``.
 
     Spark writes sorted parts to the shared folder, and the parts are then streamed into the file.
-    An earlier file at ``path`` is therefore not touched until all lines are ready.
+    An earlier file at ``path`` stays whole until the new one is complete.
     """
     files = FileSystem(lines.sparkSession)
     with temporary_folder(lines.sparkSession, "parts") as parts:
@@ -58,5 +67,6 @@ def write_single_file(lines: DataFrame, line: str, order: str, path: str) -> Non
         files.concatenate([f"{parts}/{name}" for name in names], path)
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
+def _with_file_name(text: DataFrame, *others: str) -> DataFrame:
+    name = F.col("_metadata.file_path").alias("file_name")
+    return text.select(name, F.col("value").alias("raw_line"), *others)

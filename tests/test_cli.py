@@ -47,10 +47,10 @@ def test_preview(command):
         command("preview @/in --limit -1")
 
 
-def test_audit(command):
+def test_audit(command, tmp_path):
     assert command("audit @/in @/quarantine").splitlines()[1:] == [
-        "reviews.jsonl\tnot_object\t1\t4",
-        "reviews.jsonl\tvalid\t3\t1",
+        f"file:{tmp_path}/in/reviews.jsonl\tnot_object\t1\t4",
+        f"file:{tmp_path}/in/reviews.jsonl\tvalid\t3\t1",
     ]
 
 
@@ -70,6 +70,11 @@ def test_merge(command):
     assert command("merge @/in @/out") == "0 new files merged\n"
 
 
+def test_equal_base_names_in_two_folders_are_two_files(command, tmp_path):
+    text_file(tmp_path / "next" / "reviews.jsonl", ['{"category":"C"}'])
+    assert command("merge @/in @/out") == command("merge @/next @/out") == "1 new files merged\n"
+
+
 def test_watch(spark, command, tmp_path):
     command("watch @/in @/out --top 1")
     published = selection_table(spark, f"{tmp_path}/out/selection").read()

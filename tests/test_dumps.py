@@ -12,11 +12,11 @@ from termsieve import Stopwords
 from termsieve.plans import ingest, stages
 from termsieve.queries.dumps import development_sample, valid_reviews
 from termsieve.sources import dumps
-from termsieve.sources.lines import read_lines, read_numbered_lines
+from termsieve.sources.lines import numbered_lines, read_lines
 from termsieve.sources.versioned import VersionedTable
 from tests.brute_force import verdict_of
 from tests.builders import line_table, text_file
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.made_up_tables import ODD_LINES
 
 
@@ -38,6 +38,8 @@ def test_verdicts_agree_with_a_strict_json_parser(spark):
     lines = ODD_LINES + mutations(20_000)
     checked = dumps.check_lines(line_table(spark, lines))
     assert_rows(checked.select("raw_line", "verdict"), [(line, verdict_of(line)) for line in lines])
+    n_valid = sum(verdict_of(line) == "valid" for line in lines)
+    assert dumps.typed_reviews(line_table(spark, lines)).count() == n_valid
 
 
 def test_members_of_any_type(spark):
@@ -51,6 +53,10 @@ def test_members_of_any_type(spark):
         '{"productID":-7,"reviewerID":"7","unixReviewTime":7.0}': {"product_id": -7},
         '{"productID":1,"productID":"x","reviewerID":9223372036854775808}': {},
         '{"category": NaN,"summary":"\\"NaN\\""}': {"category": "NaN", "summary": '"NaN"'},
+        '{"summary":10000000.5,"overall":1e2}': {"summary": "10000000.5", "rating": 100.0},
+        '{"summary":[NaN, Infinity, "NaN"]}': {"summary": '[NaN,Infinity,"NaN"]'},
+        '{"summary":1e999}': {"summary": "Infinity"},
+        '{"summary":"\\"NaN\\"","a":{"summary":NaN}}': {"summary": '"NaN"'},
         '{"overall":4}': {"rating": 4.0},
         '{"overall":4.1}': {"rating": 4.1},
         '{"overall":"4"}': {},
@@ -61,6 +67,33 @@ def test_members_of_any_type(spark):
     assert_rows(typed, [[row.get(name) for name in typed.columns] for row in expected.values()])
 
 
+def test_members_that_are_no_strings_give_their_compact_json_text(spark):
+    values = ["1.50", "-0", "1E3", "1e-7", "-Infinity", "9" * 20, '{"a 1": [1e22, 2]}']
+    names = ["category", "c\\u0061tegory"]
+    lines = [f'{{"{name}" : {value}}}' for value in values for name in names]
+    compact = [json.dumps(json.loads(line)["category"], separators=",:") for line in lines]
+    reviews = dumps.valid_reviews(line_table(spark, lines))
+    assert_rows(reviews.select("raw_line", "category"), zip(lines, compact, strict=True))
+
+
+def test_deep_nesting_long_numbers_and_long_names_leave_a_line_valid(spark):
+    long_name = "n" * 60_000
+    extras = [f'"x":{"[" * 5000}{"]" * 5000}', f'"overall":{"7" * 1100}', f'"{long_name}":1']
+    lines = [f'{{"category":"A",{extra}}}' for extra in extras]
+    nested, with_raw_tab = f'{{"{long_name}":2}}', f'{{"{long_name}\t":1}}'
+    table = line_table(spark, [*lines, f'{{"category":{nested}}}', with_raw_tab])
+    for reviews in (dumps.valid_reviews(table), dumps.typed_reviews(table)):
+        assert_rows(reviews.select("category"), [("A",)] * 3 + [(nested,)])
+    verdicts = dumps.check_lines(table, members={}).select("verdict")
+    assert_rows(verdicts, [("valid",)] * 4 + [("malformed",)])
+
+
+def test_a_byte_order_mark_acts_the_same_on_any_line(spark, tmp_path):
+    lines = ['\ufeff{"category":"A"}'] * 2
+    for table in (line_table(spark, lines), read_lines(spark, text_file(tmp_path / "a", lines))):
+        assert_rows(dumps.valid_reviews(table).select("category"), [("A",)] * 2)
+
+
 def test_a_text_of_any_length_is_read_whole(spark):
     text = F.repeat(F.lit("word "), (F.col("id") + 5_000_000).cast("int"))
     line = F.concat(F.lit('{"reviewText":"'), text, F.lit('"}')).alias("raw_line")
@@ -87,8 +120,10 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
     configure("spark.sql.files.openCostInBytes", 1)
     text_file(tmp_path / "b.jsonl", map(str, range(701, 1001)))
     text_file(tmp_path / "a.jsonl", map(str, range(1, 701)))
-    expected = [(n, "a.jsonl" if n <= 700 else "b.jsonl", str(n)) for n in range(1, 1001)]
-    assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
+    names = {n: f"file:{tmp_path}/{'a' if n <= 700 else 'b'}.jsonl" for n in range(1, 1001)}
+    with numbered_lines(spark, str(tmp_path)) as lines:
+        assert_rows(lines, [(n, name, str(n)) for n, name in names.items()])
+        assert "FileScan text" in plan_of(lines)
 
 
 def test_preprocessing_keeps_whole_records_and_empty_objects(spark, tmp_path):
