@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.session import checkpoint
+from termsieve.sources.filesystem import Store
 
 
-def smallest_connected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def smallest_connected(
+    links: DataFrame, one_end: str, other_end: str, store: Store = checkpoint
+) -> DataFrame:
     """Map each linked ``node`` to ``root``, the smallest of its component. Roots have no row."""
     ends = links.select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    edges = checkpoint(_proper(ends))
+    edges = store(_proper(ends))
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges
 
 

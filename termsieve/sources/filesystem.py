@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from itertools import count
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.session import scratch_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class FileSystem:
     """Paths are strings, as for ``spark.read``: ``hdfs://...``, ``s3a://...`` or a plain path."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._path_class = self._hadoop("fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._own_folders: set[str] = set()
 
@@ -34,7 +39,10 @@ class FileSystem:
         system, location = self._resolve(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        # Joined in the JVM, the listing takes the same few calls however long it is.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def touch(self, path: str) -> None:
         """Create an empty file, which must not exist yet."""
@@ -42,20 +50,28 @@ class FileSystem:
         may_overwrite = False
         system.create(location, may_overwrite).close()
 
+    def total_size(self, folder: str) -> int:
+        """The bytes in all files below ``folder``."""
+        system, location = self._resolve(folder)
+        return system.getContentSummary(location).getLength()
+
     def concatenate(self, parts: list[str], target: str) -> None:
-        """Stream the bytes of ``parts``, in order, into the file ``target``."""
+        """Stream the bytes of ``parts`` into a draft, which then takes the place of ``target``."""
         system, location = self._resolve(target)
-        output = system.create(location)
+        location = system.makeQualified(location)
+        name = f".{location.getName()}.{uuid.uuid4().hex}"
+        draft = self._path_class(f"{location.getParent()}/{name}")
         try:
-            for part in parts:
-                part_system, part_location = self._resolve(part)
-                source = part_system.open(part_location)
-                try:
-                    source.transferTo(output)
-                finally:
-                    source.close()
-        finally:
-            output.close()
+            with closing(system.create(draft)) as output:
+                for part in parts:
+                    part_system, part_location = self._resolve(part)
+                    with closing(part_system.open(part_location)) as source:
+                        source.transferTo(output)
+            self._move_over(draft, location)
+        except Exception:
+            recursively = False
+            system.delete(draft, recursively)
+            raise
 
     def reserve(self, folder: str) -> str:
         """Note that the caller is about to create ``folder``, which must not exist yet."""
@@ -77,6 +93,16 @@ class FileSystem:
         recursively = True
         system.delete(location, recursively)
 
+    def _move_over(self, source: JavaObject, target: JavaObject) -> None:
+        option_class = self._hadoop("fs.Options$Rename")
+        options = self._gateway.new_array(option_class, 1)
+        options[0] = option_class.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(target.toUri(), self._configuration)
+        context.rename(source, target, options)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
@@ -91,3 +117,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
     finally:
         files.remove_own_folder(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function that writes rows to the shared folder and reads them back, for one block.
+
+    Unlike a checkpoint, such a table is compressed, is read by column and in as few tasks as its
+    size calls for, and is gone as soon as the block ends.
+    """
+    numbers = count()
+    with temporary_folder(spark, purpose) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
