@@ -16,7 +16,7 @@ def category_pairs(categories: SideTable) -> DataFrame:
     """Each numbered category with each other one as ``rival``, ``rival_n_c`` and ``rival_no``."""
     names = {"category": "rival", "n_c": "rival_n_c", "category_no": "rival_no"}
     rivals = SideTable(categories.rows.withColumnsRenamed(names), is_stored=True)
-    grid = complete_grid(categories.rows, rivals, "rival_no")
+    grid = complete_grid(categories.rows, rivals)
     return grid.where(F.col("category_no") != F.col("rival_no"))
 
 

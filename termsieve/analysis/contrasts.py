@@ -63,8 +63,8 @@ def select_against_rivals(counts: Counts, k: int = TERMS_PER_CATEGORY) -> DataFr
 
     The corpus of each contest is the reviews of those two categories. Scoring every term against
     every rival would multiply the pair table by the number of categories. Instead a small probe
-    of promising terms finds a score that the winners must reach, and the second pass tries every
-    term that could reach it if the rival never used it. The result is exact.
+    of promising terms finds a score that the winners must reach, and the second pass tries the
+    terms that could reach it if the rival never used them. The result is exact.
     """
     counts = counts.stored()
     contests = SideTable(category_pairs(counts.numbered_labels()), is_stored=True)
@@ -88,8 +88,40 @@ def select_against_rivals(counts: Counts, k: int = TERMS_PER_CATEGORY) -> DataFr
     entry_rules = contests.rows.join(bars.select(*contest, "chi2"), contest, "left").select(
         *contest, "n_c", "rival_n_c", min_n_tc.alias("min_n_tc")
     )
-    entrants = counts.pairs.join(contests.hint(checkpoint(entry_rules)), "category")
-    return best_of(entrants.where(F.col("n_tc") >= F.col("min_n_tc")))
+    return best_of(contest_entrants(counts.pairs, checkpoint(entry_rules), k))
+
+
+def contest_entrants(pairs: DataFrame, entry_rules: DataFrame, k: int) -> DataFrame:
+    """The pairs that take part in each contest of ``entry_rules``, with that contest's columns.
+
+    A term needs ``min_n_tc`` reviews. Nor can it win behind ``k`` commoner terms that the rival
+    lacks, which is certain once ``k`` more terms than the rival has are ahead of it. A contest thus
+    needs only the start of its category's terms by frequency. These are grouped into bands that
+    double in length, and each contest joins the bands that it needs, so at most half of the joined
+    rows are in vain.
+    """
+    lowest = SideTable(entry_rules.groupBy("category").agg(F.min("min_n_tc").alias("lowest")))
+    hopeful = pairs.join(lowest.for_join(), "category").where(F.col("n_tc") >= F.col("lowest"))
+    ordered = numbered(hopeful.drop("lowest"), ["category", F.desc("n_tc"), "term"], "place")
+    firsts = ordered.groupBy("category").agg(F.min("place").alias("first"))
+    place = F.col("place") - F.col("first") + 1
+    banded = ordered.join(lowest.hint(firsts), "category").select(
+        "category", "term", "n_tc", place.alias("place"), F.length(F.bin(place)).alias("band")
+    )
+
+    may_win = (F.col("n_tc") >= F.col("min_n_tc")) & (F.col("place") <= k + F.col("n_rival_terms"))
+    heads = banded.groupBy("category", "band").agg(
+        F.max("n_tc").alias("n_tc"), F.min("place").alias("place")
+    )
+    rival_sizes = pairs.groupBy("category").count().toDF("rival", "n_rival_terms")
+    needs = SideTable(
+        entry_rules.join(rival_sizes, "rival", "left")
+        .fillna({"n_rival_terms": 0})
+        .join(heads, "category")
+        .where(may_win)
+        .drop("n_tc", "place")
+    )
+    return banded.join(needs.for_join(), ["category", "band"]).where(may_win)
 
 
 def _first_free_places(taken: DataFrame, categories: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,6 @@ from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import Counts
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable, complete_grid
-from termsieve.operators.ranking import numbered
 from termsieve.operators.scoring import score_over_all_labels
 from termsieve.operators.selection import TERMS_PER_CATEGORY, best_terms, select_terms
 from termsieve.operators.stopwords import clean_entries
@@ -71,16 +70,12 @@ def compare_stopword_lists(
     """
     sizes = list_lines.groupBy("list_name").count()
     no_list = list_lines.sparkSession.range(1).select(F.lit(None).cast("string"), F.lit(0))
-    lists = SideTable(
-        numbered(sizes.union(no_list), ["list_name"], "list_no"),
-        is_stored=True,
-        longest=F.max("count"),
-    )
+    lists = SideTable(sizes.union(no_list), longest=F.max("count"))
     ranked = select_terms(counts, k + lists.summary.longest)
     contenders = checkpoint(ranked.select("category", "term", "chi2"))
 
     entries = clean_entries(list_lines.select("list_name", "raw_line")).toDF("list_name", "term")
-    offered = complete_grid(contenders, lists, "list_no")
+    offered = complete_grid(contenders, lists)
     allowed = offered.join(entries, ["list_name", "term"], "left_anti")
     baseline_entries = entries.where(F.col("list_name") == baseline)
     baseline_pairs = best_terms(contenders.join(baseline_entries, "term", "left_anti"), k).select(

@@ -27,7 +27,7 @@ def fit_naive_bayes(corpus: Corpus, k: int = TERMS_PER_CATEGORY) -> Classifier:
 def naive_bayes_parameters(classifier: Classifier) -> DataFrame:
     """``log_prior`` and ``log_likelihood`` for every ``category`` and dictionary ``term``."""
     model = classifier.model
-    grid = complete_grid(model.label_rows(), classifier.dictionary.terms, "term_index")
+    grid = complete_grid(model.label_rows(), classifier.dictionary.terms)
     return grid.join(model.term_rows(), ["model_no", "label", "term_index"], "left").select(
         F.col("label").alias("category"),
         "term",

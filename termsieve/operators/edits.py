@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.operators.joins import SideTable, narrowed_for
+from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint
 
@@ -27,11 +29,14 @@ def with_blank_stamp(reviews: DataFrame) -> DataFrame:
     )
 
 
-def unapplied_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winning edits that are newer than whatever edit their stored review has seen."""
+def unapplied_edits(edits: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The winning edits that are newer than whatever edit their stored review has seen.
+
+    ``look_up`` gives the stored reviews for some checkpointed rows with a ``review_id``.
+    """
     stamp = F.struct("edited_at", "edit_id")
     winners = checkpoint(winning_edits(edits))
-    edited_before = narrowed_for(stored.where(F.col("edit_id").isNotNull()), winners, ["review_id"])
+    edited_before = look_up(winners).where(F.col("edit_id").isNotNull())
     return (
         winners.join(edited_before.select("review_id", stamp.alias("_seen")), "review_id", "left")
         .where(F.col("_seen").isNull() | (stamp > F.col("_seen")))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsieve.session import checkpoint
+from termsieve.session import SPLIT_HOT_KEYS_SETTING, checkpoint
 
 # The most that is ever copied to every executor or held in one process.
 MEMORY_LIMIT_SETTING = "spark.termsieve.maxBroadcastBytes"
@@ -69,7 +69,12 @@ class SideTable:
 
     def hint(self, rows: DataFrame) -> DataFrame:
         """Broadcast ``rows``, which must be no larger than this table, if this table is small."""
-        return F.broadcast(rows) if self.is_small else rows
+        if self.is_small:
+            return F.broadcast(rows)
+        # Unless told to, Spark splits a hot key only where that costs the next operator no shuffle.
+        if rows.sparkSession.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
+            rows.sparkSession.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+        return rows
 
     def in_memory(self) -> pa.Table:
         """All rows in this process, which is refused unless the table is small."""
@@ -103,41 +108,38 @@ def with_group_total(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, n_uses: str, spread_by: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    n_uses: str,
+    spread_by: Column,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` whose column ``n_uses`` counts the rows with each ``key``.
+    """Join ``rows`` to a stored ``table`` whose column ``n_uses`` counts them by ``key``.
 
     The rows of a hot key are dealt into slices by the hash ``spread_by``, and the table's row is
     copied to each slice. This holds in any session and whatever follows the join.
     """
     n_slices = F.greatest(F.ceil(F.col(n_uses) / _window_limit(rows)), F.lit(1))
-    hot = table.where(n_slices > 1).select(key, n_slices.alias("_n_slices"))
-    dealt = rows.join(SideTable(hot, is_stored=True).for_join(), key, "left").withColumn(
+    hot = SideTable(table.where(n_slices > 1).select(key, n_slices), is_stored=True)
+    if hot.n_rows == 0:
+        return rows.join(table, key, how)
+    dealt = rows.join(hot.for_join().toDF(key, "_n_slices"), key, "left").withColumn(
         "_slice", F.pmod(spread_by, F.coalesce("_n_slices", F.lit(1)))
     )
     copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return dealt.join(copied, [key, "_slice"], how).drop("_n_slices", "_slice")
 
 
-def narrowed_for(stored: DataFrame, lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A part of ``stored`` that has every row whose ``keys`` occur in the checkpointed ``lookups``.
+def complete_grid(rows: DataFrame, members: SideTable) -> DataFrame:
+    """The product of two summaries, for results that are a full grid by definition.
 
-    A left join shuffles its right side whole, however small the left side is. When the lookups are
-    few, as in a micro-batch, this filters the right side while it is scanned instead.
+    An example is a figure for every two categories, where the work is that of listing the result.
+    ``rows`` is spread over the tasks first, and ``members`` is broadcast only if it is small.
     """
-    wanted = SideTable(lookups.select(*keys), is_stored=True)
-    return stored.join(wanted.for_join(), list(keys), "left_semi") if wanted.is_small else stored
-
-
-def complete_grid(rows: DataFrame, members: SideTable, number: str) -> DataFrame:
-    """Give each row one copy per member, for results that are a full grid by definition.
-
-    An example is a figure for every two categories. Both sides must be summaries, such as one row
-    per category, so that the work is that of listing the result. The column ``number`` of
-    ``members`` counts from 0 without gaps.
-    """
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(max(members.n_rows - 1, 0))))
-    return rows.withColumn(number, numbers).join(members.for_join(), number)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *rows.columns).crossJoin(members.for_join())
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:

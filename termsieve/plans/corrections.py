@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.count_table import build_count_table, sum_counts
 from termsieve.operators.edits import EDIT_STAMP_SCHEMA, unapplied_edits, with_blank_stamp
-from termsieve.operators.joins import SideTable
 from termsieve.operators.stopwords import Stopwords
 from termsieve.session import checkpoint
 from termsieve.sources.tables import SCHEMAS
@@ -36,18 +37,18 @@ class EditableCorpus:
 
     def reviews(self) -> DataFrame:
         """The current reviews, each with the ``edit_id`` and ``edited_at`` of its last edit."""
-        return self._stored_rows().where(~F.col("is_delete")).drop("is_delete")
+        return self._reviews.read(self._version()).where(~F.col("is_delete")).drop("is_delete")
 
     def apply(self, edits: DataFrame) -> int:
         """Apply the edits that are news to the table, and return how many those were."""
-        stored = self._stored_rows()
-        fresh = checkpoint(unapplied_edits(edits, stored))
-        touched = SideTable(fresh.select("review_id"), is_stored=True)
-        if touched.n_rows == 0:
+        look_up = partial(self._reviews.look_up, version=self._version())
+        fresh = checkpoint(unapplied_edits(edits, look_up))
+        n_fresh = fresh.count()
+        if n_fresh == 0:
             return 0
 
         version = self._next_version()
-        old = checkpoint(stored.join(touched.for_join(), "review_id", "left_semi"))
+        old = checkpoint(look_up(fresh))
         unchanged_columns = [name for name in old.columns if name not in fresh.columns]
         edited = fresh.join(old.select("review_id", *unchanged_columns), "review_id", "left")
         new = self._reviews.append(edited, version)
@@ -56,13 +57,13 @@ class EditableCorpus:
         corpus = Corpus.of(signed.where(~F.col("is_delete")), self._stopwords)
         adjusted = sum_counts(self.counts.read().unionByName(build_count_table(corpus, "sign")))
         self.counts.replace(adjusted.where(F.col("n") != 0), version)
-        return touched.n_rows
+        return n_fresh
 
-    def _stored_rows(self) -> DataFrame:
+    def _version(self) -> int:
         version = self.counts.version()
         if version is None:
             raise FileNotFoundError(f"No reviews have been loaded into {self._reviews.path}")
-        return self._reviews.read(version)
+        return version
 
     def _next_version(self) -> int:
         version = self.counts.version()

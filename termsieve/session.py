@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Settings that must be made before Spark starts.
 STARTUP_SETTINGS = {
@@ -32,7 +33,7 @@ SESSION_DEFAULTS = {
     # The more text a task reads, the more it adds up before the shuffle.
     "spark.sql.files.maxPartitionBytes": "512m",
     # Split a hot join key even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS_SETTING: "true",
     # Keep a sketch per category and year in memory instead of sorting the task's input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Any vocabulary overflows the small first-level hash map, which then only adds a lookup.

@@ -24,10 +24,10 @@ from termsieve.sources.filesystem import FileSystem
 
 FINISHED_MARKER = "_FINISHED"
 
-# A write holds all rows, the changes of one version, or all changes since the last full write.
+# A write holds all rows, the changes of one version, or those of several versions up to its own.
 FULL, DELTA, FOLDED = "full", "delta", "folded"
 
-_FOLDER_NAME = re.compile(rf"v(\d+)\.(\d+)-({FULL}|{DELTA}|{FOLDED})")
+_FOLDER_NAME = re.compile(rf"v(\d+)\.(\d+)-({FULL}|{DELTA}|{FOLDED})(\d*)")
 
 
 class Write(NamedTuple):
@@ -36,6 +36,11 @@ class Write(NamedTuple):
     version: int
     attempt: int
     kind: str
+    n_versions: int = 1
+
+    def supersedes(self, earlier: Write) -> bool:
+        """Whether this write holds the changes of an earlier one."""
+        return earlier.version > self.version - self.n_versions
 
 
 class VersionedTable:
@@ -49,7 +54,8 @@ class VersionedTable:
 
     def folder_of(self, write: Write) -> str:
         """Where the Parquet files of a write lie."""
-        return f"{self.path}/v{write.version:08d}.{write.attempt:03d}-{write.kind}"
+        span = write.n_versions if write.kind == FOLDED else ""
+        return f"{self.path}/v{write.version:08d}.{write.attempt:03d}-{write.kind}{span}"
 
     def version(self) -> int | None:
         """The last finished version, or None if there is none."""
@@ -89,16 +95,23 @@ class VersionedTable:
         """Add ``rows`` and return them as stored. Writing a version again supersedes it."""
         return self._write(rows, version, DELTA)
 
-    def tidy(self, history: int = 16) -> None:
+    def tidy(self, history: int = 8) -> None:
         """Keep a table that is written again and again quick to read and bounded in size.
 
-        More than ``history`` deltas are folded into one; the full write under them is left alone.
+        Whenever the last ``history`` layers cover equally many versions, they are folded into one.
+        A row is thus rewritten, and a read has layers, only logarithmically in the versions. If by
+        then the changes have outgrown the full write under them, a new full write is made instead.
+
         Folders that this very object wrote are removed once none of the last ``history`` versions
         needs them.
         """
-        _, deltas = self._layers(None)
-        if len(deltas) > history:
-            self._write(self._apply(self._scan([]), deltas), deltas[-1].version, FOLDED)
+        base, deltas = self._layers(None)
+        if due := _due_for_folding(deltas, max(history, 2)):
+            version, first = due[-1].version, due[0].version - due[0].n_versions + 1
+            if self._size(deltas) >= self._size(base):
+                self._write(self._apply(self._scan(base), deltas), version, FULL)
+            else:
+                self._write(self._apply(self._scan([]), due), version, FOLDED, version - first + 1)
 
         oldest = (self.version() or 0) - history
         base, deltas = self._layers(oldest)
@@ -110,10 +123,12 @@ class VersionedTable:
     def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
         return base.union(self._scan(deltas))
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, version: int | None, kind: str, n_versions: int = 1
+    ) -> DataFrame:
         version = self.next_version() if version is None else version
         earlier_attempts = [write.attempt for write in self._writes() if write.version == version]
-        write = Write(version, max(earlier_attempts, default=-1) + 1, kind)
+        write = Write(version, max(earlier_attempts, default=-1) + 1, kind, n_versions)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         folder = self._files.reserve(self.folder_of(write))
         rows.select(*columns).write.parquet(folder)
@@ -131,7 +146,7 @@ class VersionedTable:
         for write in reversed(self._writes()):
             if version is not None and write.version > version:
                 continue
-            if (deltas and _supersedes(deltas[0], write)) or not self._is_finished(write):
+            if (deltas and deltas[0].supersedes(write)) or not self._is_finished(write):
                 continue
             if write.kind == FULL:
                 return [write], deltas
@@ -140,7 +155,10 @@ class VersionedTable:
 
     def _writes(self) -> list[Write]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
-        return sorted(Write(int(name[1]), int(name[2]), name[3]) for name in names)
+        return sorted(Write(int(n[1]), int(n[2]), n[3], int(n[4] or 1)) for n in names)
+
+    def _size(self, writes: Sequence[Write]) -> int:
+        return sum(self._files.total_size(self.folder_of(write)) for write in writes)
 
     def _is_finished(self, write: Write) -> bool:
         return self._files.exists(f"{self.folder_of(write)}/{FINISHED_MARKER}")
@@ -150,22 +168,37 @@ class KeyedTable(VersionedTable):
     """A table in which an appended row takes the place of the row with the same non-null key.
 
     An upsert writes only the changed rows, however large the table is. Reading needs no shuffle of
-    the unchanged rows while the changed keys can be broadcast; ``replace(read())`` starts afresh.
+    the unchanged rows while the changed keys can be broadcast.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows as of ``version`` whose keys occur in the checkpointed ``wanted``.
+
+        Every layer is filtered before anything else, so when the keys can be broadcast, as those of
+        a micro-batch can, only the versions of those keys are shuffled.
+        """
+        base, deltas = self._layers(version)
+        keys = SideTable(wanted.select(self.key), is_stored=True)
+        found = self._stacked(base + deltas).join(keys.for_join(), self.key, "left_semi")
+        return self._latest(found)
+
     def _apply(self, base: DataFrame, deltas: Sequence[Write]) -> DataFrame:
-        changes = reduce(
-            DataFrame.union,
-            (self._scan([write]).withColumn("_version", F.lit(write.version)) for write in deltas),
-        )
-        latest = top_per_group(changes, self.key, [F.desc("_version")], 1, "_rank")
+        changes = self._stacked(deltas)
         changed_keys = SideTable(changes.select(self.key), is_stored=True)
         untouched = base.join(changed_keys.for_join(), self.key, "left_anti")
-        return untouched.select(base.columns).union(latest.select(base.columns))
+        return untouched.select(base.columns).union(self._latest(changes))
+
+    def _stacked(self, writes: Sequence[Write]) -> DataFrame:
+        layers = (self._scan([one]).withColumn("_version", F.lit(one.version)) for one in writes)
+        return reduce(DataFrame.union, layers, self._scan([]).withColumn("_version", F.lit(0)))
+
+    def _latest(self, stacked: DataFrame) -> DataFrame:
+        latest = top_per_group(stacked, self.key, [F.desc("_version")], 1, "_rank")
+        return latest.select(self.schema.names)
 
 
 class CountTable(VersionedTable):
@@ -178,5 +211,9 @@ class CountTable(VersionedTable):
         return sum_counts(super()._apply(base, deltas))
 
 
-def _supersedes(later: Write, earlier: Write) -> bool:
-    return later.version == earlier.version or (later.kind == FOLDED and earlier.kind != FULL)
+def _due_for_folding(deltas: Sequence[Write], fanout: int) -> Sequence[Write]:
+    """The longest run of last layers that covers ``fanout`` times the versions of its first."""
+    for start, first in enumerate(deltas):
+        if sum(write.n_versions for write in deltas[start:]) >= fanout * first.n_versions:
+            return deltas[start:]
+    return []

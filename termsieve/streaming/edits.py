@@ -30,7 +30,7 @@ class EditedReviews(StreamJob):
         self.table.replace(self._preprocessed(with_blank_stamp(reviews)), INITIAL_VERSION)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        fresh = unapplied_edits(batch, self.table.read(version - 1))
+        fresh = unapplied_edits(batch, lambda edits: self.table.look_up(edits, version - 1))
         self.table.append(self._preprocessed(fresh), version)
         self.table.tidy()
 

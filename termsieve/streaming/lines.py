@@ -39,6 +39,8 @@ class IngestReviews(StreamJob):
             self.quarantine.append(batch.where(~is_valid), version)
         finally:
             batch.unpersist()
+        self.reviews.tidy()
+        self.quarantine.tidy()
 
     def result(self) -> DataFrame:
         return self.reviews.read()
@@ -58,6 +60,7 @@ class ClassifyReviews(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         predictions = self._model.classify(Corpus.of(batch), "line_id", "category")
         self.predictions.append(predictions, version)
+        self.predictions.tidy()
 
     def result(self) -> DataFrame:
         return self.predictions.read()

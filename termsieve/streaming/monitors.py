@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
-from termsieve.operators.joins import SideTable, narrowed_for
+from termsieve.operators.joins import SideTable
 from termsieve.operators.ranking import top_per_group
 from termsieve.operators.stopwords import Stopwords
 from termsieve.session import checkpoint
@@ -95,7 +95,7 @@ class EmergingTerms(StreamJob):
         earliest = checkpoint(
             top_per_group(uses, _PAIR, order, self._threshold).select(*_PAIR, "rank", "review_id")
         )
-        tally = narrowed_for(self._tally.read(version - 1), earliest.where("rank = 1"), _PAIR)
+        tally = self._tally.look_up(earliest.where("rank = 1"), version - 1)
         place = F.coalesce("n", F.lit(0)) + F.col("rank")
 
         def review_at(wanted: int) -> Column:
@@ -114,6 +114,7 @@ class EmergingTerms(StreamJob):
         advanced = self._tally.append(advanced, version)
         self.announcements.append(advanced.where(F.col("n") == self._threshold), version)
         self._tally.tidy()
+        self.announcements.tidy()
 
     def result(self) -> DataFrame:
         return self.announcements.read()

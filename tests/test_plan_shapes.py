@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from itertools import product
 
 import pytest
 
-from termsieve import Corpus
+from termsieve import Corpus, count_terms
+from termsieve.analysis import contrasts
 from termsieve.operators.count_table import build_count_table
-from termsieve.queries import diagnostics, learning, preprocessing, selection
+from termsieve.queries import diagnostics, dumps, learning, preprocessing, selection
 from termsieve.sources.dumps import valid_reviews
 from termsieve.sources.lines import read_lines
-from tests.builders import text_file
-from tests.comparison import plan_of
+from tests.builders import corpus_of, text_file
+from tests.comparison import assert_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -51,12 +53,34 @@ def test_per_review_results_need_no_shuffle(spark, odd_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [
-        selection.signed_top_terms,
-        selection.category_pair_terms,
-        diagnostics.term_cooccurrence,
-        diagnostics.category_similarity,
-    ],
+    [selection.signed_top_terms, selection.category_pair_terms, diagnostics.term_cooccurrence],
 )
 def test_pairwise_results_need_no_nested_loops(spark, odd_dir, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, odd_dir)))
+
+
+def test_the_only_product_in_category_similarity_is_the_spread_grid_of_its_rows(spark, odd_dir):
+    plan = plan_of(diagnostics.category_similarity(spark, odd_dir))
+    assert len(re.findall("Cartesian|NestedLoop", plan)) == 1
+    assert re.search(r"LoopJoin .*category_no.*rival_no.*(\n.*){1,3}Exchange hash", plan)
+
+
+def test_tiny_rivals_do_not_multiply_a_large_vocabulary(spark, monkeypatch):
+    words = list(map("".join, product("abcdefghijklm", repeat=3)))
+    reviews = [("large", word) for word in words] + [(f"tiny{no}", "zz") for no in range(20)]
+    entrants, contest_entrants = [], contrasts.contest_entrants
+
+    def recording(*arguments):
+        entrants.append(contest_entrants(*arguments))
+        return entrants[-1]
+
+    monkeypatch.setattr(contrasts, "contest_entrants", recording)
+    winners = contrasts.select_against_rivals(count_terms(corpus_of(spark, reviews)), k=5)
+    expected = [(f"tiny{no}", word) for no in range(20) for word in words[:5]]
+    assert_rows(winners.where("category = 'large'").select("rival", "term"), expected)
+    assert entrants[0].where("category = 'large'").count() == 20 * 6
+    assert re.search(r"Join \[category#\d+, (band|length)", plan_of(entrants[0]))
+
+
+def test_a_preview_reads_only_the_first_lines(spark, odd_dir):
+    assert "LessThanOrEqual(line_id," in plan_of(dumps.preview_tokens(spark, odd_dir))

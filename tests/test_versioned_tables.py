@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from termsieve.operators.count_table import COUNT_SCHEMA
+from termsieve.session import checkpoint
 from termsieve.sources.filesystem import FileSystem, temporary_folder
 from termsieve.sources.versioned import CountTable, KeyedTable, VersionedTable
-from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.builders import frame, text_file
+from tests.comparison import assert_rows, plan_of
 from tests.failures import Stopped, stop_before_finishing
 
 SCHEMA = "key string, value int"
@@ -88,6 +89,54 @@ def test_tidying_keeps_the_content_and_removes_only_its_own_folders(spark, path,
     assert from_earlier_run < folders and len(folders - from_earlier_run) <= 5
 
 
+def test_a_lookup_filters_every_layer_before_the_shuffle(spark, path):
+    table = KeyedTable(spark, path, SCHEMA, ["key"])
+    table.replace(frame(spark, [("a", 0), ("b", 0), ("c", 0)], SCHEMA))
+    for version in (1, 2):
+        table.append(frame(spark, [("a", version), ("c", version)], SCHEMA))
+    found = table.look_up(checkpoint(frame(spark, "abx", "key string")), version=1)
+    below_last_shuffle = plan_of(found).rpartition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in below_last_shuffle and below_last_shuffle.count("FileScan") == 2
+    assert_rows(found, [("a", 1), ("b", 0)])
+
+
+def test_many_upserts_end_in_a_new_base(spark, path, tmp_path):
+    table, expected = KeyedTable(spark, path, SCHEMA, ["key"]), {"base": 0}
+    table.replace(frame(spark, expected.items(), SCHEMA))
+    for version in range(1, 41):
+        expected[str(version % 7)] = version
+        table.append(spark.sql(f"SELECT '{version % 7}' AS key, {version} AS value"))
+        table.tidy()
+    assert_rows(table.read(), expected.items())
+    assert (tmp_path / "table" / "v00000040.001-full").exists()
+
+
+def test_appending_keeps_few_layers_and_leaves_a_large_base_alone(spark, path, monkeypatch):
+    table = VersionedTable(spark, path, SCHEMA)
+    table.replace(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    probes, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda *call: probes.append(version) or exists(*call))
+    for version in range(1, 31):
+        table.append(spark.sql(f"SELECT 'new' AS key, {version} AS value"))
+        table.tidy(history=3)
+    assert max(map(probes.count, range(22, 31))) <= 2 * max(map(probes.count, range(1, 10)))
+
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"v00000000.000-full", "v00000027.001-folded27", "v00000030.001-folded3"}
+    table.append(frame(spark, [("new", 30)], SCHEMA), version=30)
+    assert_rows(table.read().where("value > 0"), [("new", n) for n in range(1, 31)])
+
+
+def test_a_stop_while_joining_parts_leaves_the_old_file_whole(spark, tmp_path):
+    part = text_file(tmp_path / "parts" / "first", ["new"])
+    report = tmp_path / "out" / "report.txt"
+    with pytest.raises(Exception, match="missing"):
+        FileSystem(spark).concatenate([part, f"{tmp_path}/missing"], text_file(report, ["old"]))
+    assert report.read_text() == "old\n" and list(report.parent.iterdir()) == [report]
+    FileSystem(spark).concatenate([part, part], str(report))
+    assert report.read_text() == "new\nnew\n"
+
+
 def test_a_folder_that_existed_before_cannot_be_removed(spark, tmp_path):
     files = FileSystem(spark)
     with pytest.raises(FileExistsError):
