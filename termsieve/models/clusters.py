@@ -1,106 +1,151 @@
-"""K-means on TF-IDF vectors, to see whether the categories are the texts' natural groups."""
+"""K-means on TF-IDF vectors, to see whether the categories are the texts' natural groups.
+
+For a unit vector x, ``|x - mean|^2 = 1 - (2 * x . mean - |mean|^2)``. The nearest mean is thus the
+one with the highest linear score, and means of any size can be held as ``LinearModels``.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from termsieve.models.features import tfidf_features
-from termsieve.models.linear import LinearModels, for_single_model, is_small_model
+from termsieve.models.features import tfidf_vectors
+from termsieve.models.linear import LinearModels, for_single_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
-from termsieve.operators.joins import SideTable
-from termsieve.operators.ranking import numbered
+from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint, empty_table
 
 CLUSTER_SCHEMA = "review_id bigint, category string, cluster_no int, squared_distance double"
 
+_CANDIDATES_PER_CLUSTER = 32
+_TRIALS_PER_SEED = 16
+
+# The starts are compared once a pass lowers the best cost by less than this share.
+_LEAST_GAIN = 0.005
+
 
 def cluster_reviews(
-    corpus: Corpus, dictionary: Dictionary, max_unsettled: float = 0.04, seed: int = 0
+    corpus: Corpus,
+    dictionary: Dictionary,
+    max_unsettled: float = 0.04,
+    n_starts: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
     """Each review's ``cluster_no`` and its ``squared_distance`` to the mean of that cluster.
 
-    Reviews without dictionary terms are left out, and there are at most as many clusters as the
-    others have categories. MLlib's search sees the texts alone. If it ends up worse than simply
-    grouping by category, or its means would be too large to broadcast, that grouping is improved
-    instead. Either way reviews are reassigned until at most ``max_unsettled`` of them are nearer to
-    another cluster's mean. The dictionary must have been selected from ``corpus``.
+    Reviews without dictionary terms are left out. The number of the others' categories limits the
+    number of clusters, and is all that the search knows of them. ``n_starts`` seeded searches share
+    their passes over the vectors, and the best goes on until at most ``max_unsettled`` of the
+    reviews are nearer to another mean. The dictionary must have been selected from ``corpus``.
     """
-    spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
-        return empty_table(spark, CLUSTER_SCHEMA)
-    stored = checkpoint(tfidf_features(corpus, dictionary, "review_id", "category"))
-    arrays = {name: F.unwrap_udt("features")[name] for name in ("indices", "values")}
-    vectors = stored.withColumns(arrays).where(F.size("indices") > 0)
-
-    categories = numbered(vectors.select("category").distinct(), ["category"], "cluster_no")
-    categories = SideTable(categories, is_stored=True)
-    by_category = _Clustering(vectors.join(categories.for_join(), "category"), dictionary.size)
-
-    clustering = None
-    if categories.n_rows > 1 and is_small_model(spark, categories.n_rows, dictionary.size):
-        search = KMeans(k=categories.n_rows, seed=seed, predictionCol="cluster_no")
-        clustering = _Clustering(search.fit(vectors).transform(vectors), dictionary.size)
-    if clustering is None or clustering.cost() > by_category.cost():
-        clustering = by_category.reassigned()
+        return empty_table(corpus.reviews.sparkSession, CLUSTER_SCHEMA)
+    vectors = checkpoint(tfidf_vectors(corpus, dictionary, "review_id", "category"))
+    vectors = vectors.where(F.size("indices") > 0)
+    n_clusters = vectors.select("category").distinct().count()
 
+    starts = F.explode(F.lit(list(range(n_starts)))).alias("model_no")
+    means = _best_start(vectors.select(starts, "indices", "values"), n_clusters, dictionary, seed)
     while True:
-        measured = checkpoint(clustering.measured())
+        members = _assigned(for_single_model(vectors), means)
+        means = LinearModels(_mean_coefficients(members), dictionary.size)
+        measured = checkpoint(_measured(members, means))
         if measured.agg(F.avg("unsettled")).first()[0] <= max_unsettled:
             return measured.drop("unsettled")
-        clustering = clustering.reassigned()
 
 
-class _Clustering:
-    """Unit vectors with a ``cluster_no``, and the means of those clusters as a linear model.
+def _best_start(
+    vectors: DataFrame, n_clusters: int, dictionary: Dictionary, seed: int
+) -> LinearModels:
+    """The means, as a single model, of the search that leads when progress slows down."""
 
-    For a unit vector x, ``|x - mean|^2 = 1 - (2 * x . mean - |mean|^2)``, so the nearest mean is
-    the one with the highest linear score.
-    """
+    def seeds(candidates: pa.Table) -> pa.Table:
+        return _spread_seeds(candidates.sort_by("rank").drop_columns("rank"), n_clusters, seed)
 
-    def __init__(self, vectors: DataFrame, n_terms: int) -> None:
-        self._vectors = vectors.select("review_id", "category", "indices", "values", "cluster_no")
-        self._means = LinearModels(for_single_model(_mean_coefficients(vectors)), n_terms)
-
-    def cost(self) -> float:
-        """The total squared distance of the vectors to their means."""
-        clusters = self._means.coefficients.rows.where(F.col("term_index").isNull())
-        return clusters.agg(F.sum(F.col("size") * (1 + F.col("weight")))).first()[0]
-
-    def reassigned(self) -> _Clustering:
-        """The clustering in which every vector has moved to its nearest mean."""
-        scored = self._means.predict(for_single_model(self._vectors))
-        moved = scored.withColumn("cluster_no", F.col("prediction.label"))
-        return _Clustering(moved, self._means.n_terms)
-
-    def measured(self) -> DataFrame:
-        """Each review's ``squared_distance``; ``unsettled`` is 1 if another mean is nearer."""
-        model_per_cluster = self._means.coefficients.rows.withColumn("model_no", F.col("label"))
-        own_mean = LinearModels(model_per_cluster, self._means.n_terms, is_stored=True)
-        scored = self._means.predict(for_single_model(self._vectors), "nearest")
-        scored = own_mean.predict(scored.withColumn("model_no", F.col("cluster_no")), "own")
-        return scored.select(
-            "review_id",
-            "category",
-            "cluster_no",
-            F.greatest(1 - F.col("own.score"), F.lit(0.0)).alias("squared_distance"),
-            (F.col("nearest.label") != F.col("cluster_no")).cast("int").alias("unsettled"),
-        )
+    # Rounding keeps the last bits, which depend on the plan, out of the choice of candidates.
+    rounded = vectors.withColumn("values", F.col("values").cast("array<float>"))
+    draw = F.xxhash64(F.lit(seed), *rounded.columns)
+    candidates = top_per_group(
+        rounded.distinct(), ["model_no"], [draw], _CANDIDATES_PER_CLUSTER * n_clusters
+    )
+    schema = StructType([*rounded.schema, StructField("cluster_no", LongType())])
+    chosen = candidates.groupBy("model_no").applyInArrow(seeds, schema)
+
+    means, cost_before = LinearModels(_mean_coefficients(chosen), dictionary.size), math.inf
+    while True:
+        means = LinearModels(_mean_coefficients(_assigned(vectors, means)), dictionary.size)
+        cost, leader = _least_cost(means)
+        if cost >= (1 - _LEAST_GAIN) * cost_before:
+            rows = means.coefficients.rows.where(F.col("model_no") == leader)
+            return LinearModels(for_single_model(rows), dictionary.size, is_stored=True)
+        cost_before = cost
+
+
+def _spread_seeds(candidates: pa.Table, n_clusters: int, seed: int) -> pa.Table:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) among one start's candidates."""
+    random = np.random.default_rng([seed, candidates["model_no"][0].as_py()])
+    indices, values = (candidates[name].combine_chunks() for name in ("indices", "values"))
+    owners, amounts = indices.value_parent_indices().to_numpy(), values.flatten().to_numpy()
+    terms = np.unique(indices.flatten(), return_inverse=True)[1]
+
+    def distances_to(number: int) -> np.ndarray:
+        dense = np.bincount(terms, amounts * (owners == number))
+        return np.maximum(2 - 2 * np.bincount(owners, dense[terms] * amounts), 0).round(5)
+
+    chosen, nearest = [], np.full(len(candidates), 2.0)
+    while len(chosen) < n_clusters and nearest.any():
+        trials = random.choice(len(nearest), _TRIALS_PER_SEED, p=nearest / nearest.sum())
+        outcomes = np.minimum(nearest, [distances_to(number) for number in trials])
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(trials[best])
+        nearest = outcomes[best]
+    return candidates.take(chosen).append_column("cluster_no", pa.array(range(len(chosen))))
+
+
+def _assigned(vectors: DataFrame, means: LinearModels) -> DataFrame:
+    scored = means.predict(vectors)
+    return scored.select(*vectors.columns, F.col("prediction.label").alias("cluster_no"))
+
+
+def _least_cost(means: LinearModels) -> tuple[float, int]:
+    """The least total squared distance of any model's vectors to their means, and that model."""
+    cost = F.greatest(F.round(F.sum(F.col("size") * (1 + F.col("weight"))), 6), F.lit(0.0))
+    clusters = means.coefficients.rows.where(F.col("term_index").isNull())
+    costs = clusters.groupBy("model_no").agg(cost.alias("cost"))
+    return min((row.cost, row.model_no) for row in costs.collect())
+
+
+def _measured(members: DataFrame, means: LinearModels) -> DataFrame:
+    """Each review's ``squared_distance``; ``unsettled`` is 1 if another mean is nearer."""
+    model_per_cluster = means.coefficients.rows.withColumn("model_no", F.col("label"))
+    own_mean = LinearModels(model_per_cluster, means.n_terms, is_stored=True)
+    scored = means.predict(members, "nearest").withColumn("model_no", F.col("cluster_no"))
+    return own_mean.predict(scored, "own").select(
+        "review_id",
+        "category",
+        "cluster_no",
+        F.greatest(1 - F.col("own.score"), F.lit(0.0)).alias("squared_distance"),
+        (F.col("nearest.label") != F.col("cluster_no")).cast("int").alias("unsettled"),
+    )
 
 
 def _mean_coefficients(vectors: DataFrame) -> DataFrame:
     """Weights of twice the mean and a bias of minus its squared length, with each ``size``."""
     # The extra value has no index; its sum is the size of the cluster.
-    entries = F.arrays_zip("indices", F.array_append("values", 1.0))
+    entries = F.arrays_zip("indices", F.array_append(F.col("values").cast("array<double>"), 1.0))
     sums = (
-        vectors.select(F.col("cluster_no").cast("int"), F.inline(entries))
-        .toDF("label", "term_index", "value")
-        .groupBy("label", "term_index")
+        vectors.select("model_no", F.col("cluster_no").cast("int"), F.inline(entries))
+        .toDF("model_no", "label", "term_index", "value")
+        .groupBy("model_no", "label", "term_index")
         .agg(F.sum("value").alias("total"))
     )
-    is_term, cluster = F.col("term_index").isNotNull(), Window.partitionBy("label")
+    is_term, cluster = F.col("term_index").isNotNull(), Window.partitionBy("model_no", "label")
     mean = F.when(is_term, F.col("total") / F.col("size"))
     return (
         sums.withColumn("size", F.max(F.when(~is_term, F.col("total"))).over(cluster))

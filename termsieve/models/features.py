@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +60,11 @@ def tfidf_rows(corpus: Corpus, dictionary: Dictionary) -> DataFrame:
     dictionary must have been selected from ``corpus``.
     """
     tokens = corpus.tokens(corpus.min_length).select("review_id", "tokens")
-    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
     entry = F.inline(F.arrays_zip("indices", "values")).alias("term_index", "raw")
     return (
         _with_idf(dictionary)
         .encode(tokens, "tokens", weight="idf")
-        .withColumn("length", length)
+        .withColumn("length", _length())
         .select("review_id", "length", entry)
         .join(dictionary.terms.for_join("term_index", "term", _idf()), "term_index")
         .select(
@@ -78,12 +76,16 @@ def tfidf_rows(corpus: Corpus, dictionary: Dictionary) -> DataFrame:
     )
 
 
-def tfidf_features(corpus: Corpus, dictionary: Dictionary, *columns: str) -> DataFrame:
-    """``columns`` and the weights of ``tfidf_rows`` as one MLlib vector ``features`` per review."""
+def tfidf_vectors(corpus: Corpus, dictionary: Dictionary, *columns: str) -> DataFrame:
+    """``columns`` and the weights of ``tfidf_rows`` as each review's ``indices`` and ``values``."""
     tokens = corpus.tokens(corpus.min_length).select(*columns, "tokens")
-    raw = _with_idf(dictionary).vectorize(tokens, "tokens", weight="idf")
-    scaling = Normalizer(inputCol="raw", outputCol="features")
-    return scaling.transform(raw.withColumnRenamed("features", "raw")).drop("raw")
+    raw = _with_idf(dictionary).encode(tokens, "tokens", weight="idf")
+    lengths = F.array_repeat(_length(), F.size("values"))
+    return raw.withColumn("values", F.zip_with("values", lengths, lambda x, length: x / length))
+
+
+def _length() -> Column:
+    return F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
 
 
 def _idf() -> Column:

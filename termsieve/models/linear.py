@@ -38,7 +38,7 @@ def for_single_model(rows: DataFrame) -> DataFrame:
 
 
 def is_small_model(spark: SparkSession, n_labels: int, n_terms: int) -> bool:
-    """Whether a dense matrix of weights, which is what MLlib holds, may be broadcast."""
+    """Whether a dense matrix of weights may be broadcast."""
     return fits_in_memory(spark, n_labels * n_terms * _BYTES_PER_WEIGHT)
 
 

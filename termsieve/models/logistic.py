@@ -1,55 +1,73 @@
-"""Logistic regression on the presence of dictionary terms, for categories and for polarity."""
+"""Logistic regression on the presence of dictionary terms, for categories and for polarity.
+
+Adding the same amount to all weights of a term changes no probability, so the least can be held at
+zero. Categories that never use the term stay there, and only the observed pairs need a weight. With
+hundreds of categories that is a small part of the full matrix, which MLlib would have to hold.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.models.classifier import Classifier, is_labelled
-from termsieve.models.linear import LinearModels, for_single_model, is_small_model
+from termsieve.models.descent import minimize
+from termsieve.models.features import presence_vectors
+from termsieve.models.linear import COEFFICIENT_SCHEMA, LinearModels, for_single_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import count_terms
 from termsieve.operators.dictionary import Dictionary
-from termsieve.operators.joins import MEMORY_LIMIT_SETTING, SideTable
 from termsieve.operators.selection import TERMS_PER_CATEGORY, select_terms
-from termsieve.session import checkpoint
+from termsieve.session import checkpoint, empty_table
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
 
+# A category's bias is its weight for this term, which every review has.
+_BIAS_TERM = -1
+_SCORES_PER_SLICE = 2**16
+
 
 def fit_logistic(
-    corpus: Corpus, k: int = TERMS_PER_CATEGORY, penalty: float = 0.02, max_iterations: int = 20
+    corpus: Corpus, k: int = TERMS_PER_CATEGORY, penalty: float = 1.0, tolerance: float = 1e-5
 ) -> Classifier:
-    """Select ``k`` terms per category and fit a multinomial model with an L2 ``penalty``.
+    """Select ``k`` terms per category and fit a multinomial model on the labelled reviews.
 
-    Only labelled reviews take part. Their vectors are checkpointed, so the passes of the optimizer
-    never go back to the texts.
+    The summed log loss plus ``penalty`` times half the squared weights is lowered until a step
+    gains less than the share ``tolerance``. Each step is one pass over the checkpointed vectors.
+    The weights, one per observed pair of category and dictionary term, are held by this process.
     """
-    corpus = corpus.where(is_labelled())
-    counts = count_terms(corpus)
+    spark, corpus = corpus.reviews.sparkSession, corpus.where(is_labelled())
+    counts = count_terms(corpus).stored()
     dictionary = Dictionary.of_selection(select_terms(counts, k))
+    if dictionary.size == 0:
+        return Classifier(dictionary, LinearModels(empty_table(spark, COEFFICIENT_SCHEMA), 0))
+
     categories = counts.numbered_labels()
-    if not is_small_model(corpus.reviews.sparkSession, categories.n_rows, dictionary.size):
-        raise ValueError(
-            f"A model of {categories.n_rows} categories and {dictionary.size} terms exceeds "
-            f"{MEMORY_LIMIT_SETTING}. Raise that setting, lower k, or use naive Bayes."
-        )
+    numbers = categories.for_join("category", "category_no")
+    pairs = counts.pairs.join(dictionary.terms.for_join("term", "term_index"), "term")
+    cells = (
+        pairs.join(numbers, "category")
+        .select("term_index", "category_no", "n_tc")
+        .union(categories.rows.select(F.lit(_BIAS_TERM), "category_no", "n_c"))
+        .toArrow()
+        .sort_by([("term_index", "ascending"), ("category_no", "ascending")])
+    )
+    vectors = presence_vectors(corpus, dictionary, "category").join(numbers, "category")
+    weights = _fit(checkpoint(vectors.select("category_no", "indices")), cells, penalty, tolerance)
 
-    weights, biases = np.empty((0, 0)), np.empty(0)
-    if dictionary.size > 0:
-        vectors = dictionary.vectorize(corpus.words().select("category", "words"), "words")
-        training = vectors.join(categories.for_join(), "category").select("category_no", "features")
-        regression = LogisticRegression(
-            labelCol="category_no", family="multinomial", regParam=penalty, maxIter=max_iterations
-        )
-        fitted = regression.fit(checkpoint(training))
-        weights, biases = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-    coefficients = _as_coefficients(weights, biases, categories)
-    return Classifier(dictionary, LinearModels(coefficients, dictionary.size))
+    fitted = spark.createDataFrame(cells.append_column("weight", pa.array(weights)))
+    coefficients = fitted.join(numbers, "category_no").select(
+        F.col("category").alias("label"),
+        F.nullif("term_index", F.lit(_BIAS_TERM)).alias("term_index"),
+        "weight",
+        F.lit(0.0).alias("slope"),
+    )
+    return Classifier(dictionary, LinearModels(for_single_model(coefficients), dictionary.size))
 
 
 def by_polarity(corpus: Corpus) -> Corpus:
@@ -67,19 +85,55 @@ def score_polarity(classifier: Classifier, corpus: Corpus, *columns: str) -> Dat
     return predictions.select(*columns, F.coalesce(score, F.lit(0.0)).alias("score"))
 
 
-def _as_coefficients(weights: np.ndarray, biases: np.ndarray, categories: SideTable) -> DataFrame:
-    # Adding the same amount to all weights of a term changes no probability.
-    weights = weights - weights.min(axis=0, initial=0.0)
-    cells = np.column_stack([weights, biases])
-    category_no, term_index = np.indices(cells.shape, dtype=np.int32).reshape(2, -1)
-    table = pa.table(
-        {
-            "category_no": category_no,
-            "term_index": pa.array(term_index, mask=term_index == weights.shape[1]),
-            "weight": cells.ravel(),
-            "slope": np.zeros(cells.size),
-        }
-    )
-    names = categories.for_join("category_no", F.col("category").alias("label"))
-    rows = categories.rows.sparkSession.createDataFrame(table).join(names, "category_no")
-    return for_single_model(rows.drop("category_no"))
+def _fit(vectors: DataFrame, cells: pa.Table, penalty: float, tolerance: float) -> np.ndarray:
+    """The weight of each of the ``cells``, which are in the order of their terms."""
+    context = vectors.sparkSession.sparkContext
+    terms, labels, uses = (column.to_numpy() for column in cells.columns)
+    layout = context.broadcast((np.bincount(terms - _BIAS_TERM), labels))
+    is_bias = terms == _BIAS_TERM
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        shared = context.broadcast(weights)
+        sums = (
+            vectors.mapInArrow(
+                lambda batches: _expectations(batches, *layout.value, shared.value),
+                "cell bigint, amount double",
+            )
+            .groupBy("cell")
+            .agg(F.sum("amount"))
+            .toArrow()
+        )
+        shared.destroy()
+        totals = np.bincount(*(column.to_numpy() for column in sums.columns), len(weights) + 1)
+        pull = penalty * weights * ~is_bias
+        return totals[-1] + (pull / 2 - uses) @ weights, totals[:-1] - uses + pull
+
+    start = np.where(is_bias, np.log(uses / uses[is_bias].sum()), 0.0)
+    lowest = np.where(is_bias, -np.inf, 0.0)
+    return minimize(objective, start, lowest, 1 / (uses + 4 * penalty), tolerance)
+
+
+def _expectations(
+    batches: Iterable[pa.RecordBatch], n_cells: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The reviews that the model expects in each cell, and last the sum of its log normalizers."""
+    n_labels, ends = n_cells[0], n_cells.cumsum()
+    totals, n_rows = np.zeros(len(weights) + 1), max(_SCORES_PER_SLICE // n_cells[0], 1)
+    slices = (b["indices"][at : at + n_rows] for b in batches for at in range(0, len(b), n_rows))
+    for indices in slices:
+        terms = indices.flatten().to_numpy() - _BIAS_TERM
+        reviews = np.repeat(np.arange(len(indices)), indices.value_lengths())
+        cells = np.repeat(ends[terms] - n_cells[terms].cumsum(), n_cells[terms])
+        cells += np.arange(len(cells))
+        places = np.repeat(reviews * n_labels, n_cells[terms]) + labels[cells]
+
+        scores = np.bincount(places, weights[cells], len(indices) * n_labels)
+        scores = scores.reshape(-1, n_labels) + weights[:n_labels]
+        top = scores.max(axis=1, keepdims=True)
+        normalizers = top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+        chances = np.exp(scores - normalizers)
+        np.add.at(totals, cells, chances.ravel()[places])
+        totals[:n_labels] += chances.sum(axis=0)
+        totals[-1] += normalizers.sum()
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": used, "amount": totals[used]})

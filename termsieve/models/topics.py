@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import joined
-from termsieve.models.linear import is_small_model
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.dictionary import Dictionary
-from termsieve.operators.joins import MEMORY_LIMIT_SETTING
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint, empty_table
 
@@ -19,34 +19,40 @@ TOPIC_SCHEMA = (
     "topic_no int, leading_terms string, category string, weight double, n_reviews bigint"
 )
 
-_N_PASSES = 10
-
 # Leading terms are ranked by their probability in the topic over this power of their frequency, so
 # that the corpus's commonest words do not lead every topic (Sievert and Shirley, 2014).
 _FREQUENCY_DISCOUNT = 0.4
 
 
 def learn_topics(
-    corpus: Corpus, dictionary: Dictionary, n_topics: int = 10, n_leading: int = 10, seed: int = 0
+    corpus: Corpus,
+    dictionary: Dictionary,
+    n_topics: int = 10,
+    n_leading: int = 10,
+    *,
+    first_passes: int = 5,
+    tolerance: float = 0.01,
+    seed: int = 0,
 ) -> DataFrame:
     """A row per topic and category, with the topic's ``leading_terms`` and its ``weight`` there.
 
     The weight is the topic's mean share in the category's ``n_reviews`` reviews that hold a
     dictionary term, so a category's weights sum to 1. The dictionary must have been selected from
     ``corpus``.
+
+    The model is fitted with ``first_passes`` passes over all reviews. That number is doubled until
+    doing so lowers the log perplexity by less than the share ``tolerance``.
     """
     spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
         return empty_table(spark, TOPIC_SCHEMA)
-    if not is_small_model(spark, n_topics, dictionary.size):
-        raise ValueError(f"A model of {n_topics} topics exceeds {MEMORY_LIMIT_SETTING}.")
 
     tokens = corpus.tokens(corpus.min_length).select("category", "tokens")
     vectors = checkpoint(dictionary.vectorize(tokens, "tokens"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-    # Every pass sees all reviews, and with so few passes the first ones must count fully.
-    search = LDA(k=n_topics, maxIter=_N_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = search.fit(vectors)
+    # Every pass sees all reviews, so the first ones need no damping.
+    search = LDA(k=n_topics, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    model = _settled_fit(search, vectors, first_passes, tolerance)
 
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
     weights = (
@@ -58,6 +64,17 @@ def learn_topics(
     return _leading_terms(model, dictionary, n_leading).join(weights, "topic_no")
 
 
+def _settled_fit(search: LDA, vectors: DataFrame, n_passes: int, tolerance: float) -> LDAModel:
+    """MLlib cannot resume a fit, but with doubling all earlier fits cost less than the last."""
+    before = math.inf
+    while True:
+        model = search.fit(vectors, {search.maxIter: n_passes})
+        perplexity = model.logPerplexity(vectors)
+        if before - perplexity <= tolerance * abs(perplexity):
+            return model
+        before, n_passes = perplexity, 2 * n_passes
+
+
 def _leading_terms(model: LDAModel, dictionary: Dictionary, n_leading: int) -> DataFrame:
     terms = (
         model.describeTopics(dictionary.size)

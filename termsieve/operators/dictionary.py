@@ -6,9 +6,10 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from termsieve.operators.joins import SideTable, with_row_ids
 from termsieve.operators.selection import merge_selections
@@ -46,7 +47,7 @@ class Dictionary:
         if self.size == 0:
             encoded = rows.withColumn("_vector", F.lit(None).cast(_VECTOR_TYPE))
         elif self.terms.is_small:
-            vectors = self.vectorize(rows, tokens, weight)
+            vectors = self._vectorize_in_place(rows, tokens, weight)
             encoded = vectors.withColumn("_vector", F.unwrap_udt("features"))
         else:
             encoded = self._encode_by_join(rows, tokens, weight)
@@ -54,7 +55,16 @@ class Dictionary:
         return encoded.select(*others, *arrays)
 
     def vectorize(self, rows: DataFrame, tokens: str, weight: str | None = None) -> DataFrame:
-        """Like ``encode``, giving one MLlib vector ``features``; for small dictionaries only."""
+        """Like ``encode``, giving one MLlib vector ``features``."""
+        if self.terms.is_small:
+            return self._vectorize_in_place(rows, tokens, weight)
+        # Parsing is the one built-in way to make a sparse vector from its parts.
+        parts = F.struct(F.lit(0).alias("type"), F.lit(self.size).alias("size"), *_VECTOR_FIELDS)
+        vector = F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+        encoded = self.encode(rows, tokens, weight)
+        return encoded.withColumn("features", vector).drop(*_VECTOR_FIELDS)
+
+    def _vectorize_in_place(self, rows: DataFrame, tokens: str, weight: str | None) -> DataFrame:
         vectors = self._vectorizer.transform(rows.withColumnRenamed(tokens, "_tokens"))
         if weight is None:
             return vectors.withColumnRenamed("_counts", "features").drop("_tokens")

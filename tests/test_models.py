@@ -4,17 +4,19 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import KMeans
 
 from termsieve import Dictionary, count_terms, select_terms
-from termsieve.models import clusters, features, linear, topics
+from termsieve.models import clusters, features, topics
 from termsieve.models.classifier import Classifier
+from termsieve.models.descent import minimize
 from termsieve.models.linear import COEFFICIENT_SCHEMA, LinearModels
 from termsieve.models.logistic import fit_logistic
 from termsieve.models.naive_bayes import fit_naive_bayes
+from termsieve.operators.joins import MEMORY_LIMIT_SETTING
 from termsieve.queries import learning
 from tests.brute_force import Model, tokens_of
 from tests.builders import corpus_of, frame
@@ -80,9 +82,38 @@ def test_a_stored_classifier_predicts_the_same_even_after_a_failed_update(spark,
     assert_rows(Classifier.load(spark, str(tmp_path)).classify(cases, "review_id"), predictions)
 
 
-def test_a_model_too_large_for_mllib_is_refused(spark, nothing_is_small):
-    with pytest.raises(ValueError, match="maxBroadcastBytes"):
-        fit_logistic(corpus_of(spark, PETS))
+def test_the_logistic_fit_is_optimal_even_if_nothing_can_be_broadcast(spark, nothing_is_small):
+    classifier = fit_logistic(corpus_of(spark, [("A", "aa"), ("B", "bb")] * 4), tolerance=1e-9)
+    ((predicted, probability),) = rows_of(
+        classifier.classify(corpus_of(spark, [(None, "aa")])).select("predicted", "probability")
+    )
+    # At the optimum, the penalty's pull on a weight equals that of its four reviews.
+    weight = math.log(probability / (1 - probability))
+    assert predicted == "A" and weight == pytest.approx(4 * (1 - probability), abs=1e-3)
+
+
+def test_the_logistic_model_takes_hundreds_of_categories(spark):
+    words = map("".join, product("abcdefghijklmn", repeat=4))
+    reviews = [(f"c{no}", " ".join(next(words) for _ in range(75))) for no in range(400)]
+    corpus = corpus_of(spark, reviews)
+    classifier = fit_logistic(corpus)
+    assert classifier.dictionary.size == 30_000
+    predictions = classifier.classify(corpus, "category").select("category", "predicted")
+    assert_rows(predictions, [(name, name) for name, _ in reviews])
+
+
+def test_descent_stops_at_the_optimum_within_its_bounds():
+    chance = np.random.default_rng(0)
+    matrix, target = chance.normal(size=(60, 20)), chance.normal(size=60)
+
+    def objective(point):
+        errors = matrix @ point - target
+        return errors @ errors, 2 * errors @ matrix
+
+    point = minimize(objective, np.zeros(20), np.zeros(20), np.ones(20), 1e-13)
+    _, gradient = objective(point)
+    assert 0 < np.count_nonzero(point) < 20 and (point >= 0).all()
+    assert (gradient > -1e-3).all() and (abs(gradient[point > 0]) < 1e-3).all()
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -159,17 +190,21 @@ def cluster(corpus) -> list[tuple]:
     return rows_of(clusters.cluster_reviews(corpus, dictionary, max_unsettled=0))
 
 
-def test_a_poor_search_gives_way_to_the_improved_categories(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "KMeans", lambda **options: KMeans(**{**options, "k": 2}))
-    misfiled = ("A", "bb")
-    rows = cluster(corpus_of(spark, [misfiled, *[("A", "aa"), ("B", "bb"), ("C", "cc")] * 3]))
-    assert [row[2:] for row in rows] == [(number, 0.0) for number in [1, *[0, 1, 2] * 3]]
+def test_clusters_depend_neither_on_the_labels_nor_on_the_memory_limit(spark, configure):
+    chance = random.Random(2)
+    themes = [["aa", "bb", "cc"], ["cc", "dd", "ee"], ["ff", "gg"]]
+    texts = [" ".join(chance.choices(theme, k=6)) for theme in themes * 6]
+    by_theme = cluster(corpus_of(spark, zip("ABC" * 6, texts, strict=True)))
+    configure(MEMORY_LIMIT_SETTING, 0)
+    mislabelled = cluster(corpus_of(spark, zip(sorted("ABC" * 6), texts, strict=True)))
+    assert [row[2] for row in mislabelled] == [row[2] for row in by_theme]
+    assert [row[3] for row in mislabelled] == pytest.approx([row[3] for row in by_theme])
 
 
-def test_means_too_large_to_broadcast_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(linear, "fits_in_memory", lambda spark, n_bytes: False)
-    rows = cluster(corpus_of(spark, [("A", "bb"), *[("A", "aa"), ("B", "bb")] * 3]))
-    assert [row[2:] for row in rows] == [(number, 0.0) for number in [1, *[0, 1] * 3]]
+def test_well_separated_groups_are_all_found(spark):
+    reviews = [(name, name * 2) for name in "abcdefghijkl"] + [("a", "aa")] * 200
+    rows = cluster(corpus_of(spark, reviews))
+    assert len({row[1:3] for row in rows}) == len({row[2] for row in rows}) == 12
 
 
 def test_a_single_category_with_terms_is_one_cluster(spark):
@@ -188,6 +223,14 @@ def test_topics_recover_planted_themes(spark):
     assert main_topics == {name: set(words) for name, words in themes.items()}
 
 
+def test_vectors_for_mllib_are_the_same_from_a_joined_dictionary(spark, either_path):
+    corpus = corpus_of(spark, [*PETS, ("dog", None)])
+    dictionary = Dictionary.of_selection(select_terms(count_terms(corpus)))
+    rows = dictionary.vectorize(corpus.tokens().select("review_id", "tokens"), "tokens").collect()
+    vectors = [row.features.toArray().tolist() for row in sorted(rows)]
+    assert vectors == [[0, 2, 1], [0, 1, 0], [1, 0, 0], [1, 0, 1], [0, 0, 0]]
+
+
 def test_topic_weights_sum_to_one_in_each_category(spark, odd_dir, odd_model):
     rows = learning.review_topics(spark, odd_dir).collect()
     totals = Counter()
