@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
 from termsieve.operators.counting import count_terms
+from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.joins import SideTable
-from termsieve.operators.ranking import top_per_group
+from termsieve.operators.ranking import numbered, top_per_group
 from termsieve.operators.selection import SELECTION_SIZES, select_terms
 from termsieve.session import checkpoint
 
@@ -20,24 +21,27 @@ def dictionary_coverage(corpus: Corpus, sizes: Sequence[int] = SELECTION_SIZES)
     """For each size ``k`` and category, the reviews that hold a selected term.
 
     ``n_own`` counts a term selected for their own category and ``n_any`` any dictionary term.
-    Smaller selections are the start of the largest, so a review's best rank answers every size.
+    Smaller selections are the start of the largest, so each review answers every size in place.
     """
     counts = count_terms(corpus)
-    selection = SideTable(select_terms(counts, max(sizes)).select("category", "term", "rank"))
-    dictionary = SideTable(
-        selection.rows.groupBy("term").agg(F.min("rank").alias("any_rank")),
-        sizes=F.array(*(F.count_if(F.col("any_rank") <= k) for k in sizes)),
-    )
+    selection = checkpoint(select_terms(counts, max(sizes)).select("category", "term", "rank"))
+    best_ranks = selection.groupBy("term").agg(F.min("rank").alias("any_rank"))
+    terms = numbered(best_ranks, ["any_rank", "term"], "term_index")
+    terms = terms.withColumn("term_index", F.col("term_index").cast("int"))
+    dictionary_sizes = list(terms.agg(*(F.count_if(F.col("any_rank") <= k) for k in sizes)).first())
+
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "term_index")))["term_index"]
+    own_terms = selection.join(terms, "term").groupBy("category").agg(by_rank.alias("own"))
+    has_own = (F.arrays_overlap("indices", F.slice("own", 1, k)) for k in sizes)
+    has_any = (F.get("indices", 0) < size for size in dictionary_sizes)
     reached = (
-        corpus.word_rows("review_id", "category")
-        .join(dictionary.for_join(), "term")
-        .join(selection.for_join(), ["category", "term"], "left")
-        .groupBy("review_id", "category")
-        .agg(F.min("rank").alias("own"), F.min("any_rank").alias("any"))
+        Dictionary(terms)
+        .encode(corpus.words().select("category", "words"), "words")
+        .join(SideTable(selection, is_stored=True).hint(own_terms), "category", "left")
         .groupBy("category")
         .agg(
-            F.array(*(F.count_if(F.col("own") <= k) for k in sizes)).alias("n_own"),
-            F.array(*(F.count_if(F.col("any") <= k) for k in sizes)).alias("n_any"),
+            F.array(*map(F.count_if, has_own)).alias("n_own"),
+            F.array(*map(F.count_if, has_any)).alias("n_any"),
         )
     )
     size_no = F.col("size_no")
@@ -47,7 +51,7 @@ def dictionary_coverage(corpus: Corpus, sizes: Sequence[int] = SELECTION_SIZES)
         .select(
             "k",
             "category",
-            F.lit(dictionary.summary.sizes)[size_no].cast("bigint").alias("dictionary_size"),
+            F.lit(dictionary_sizes)[size_no].cast("bigint").alias("dictionary_size"),
             F.col("n_c").alias("n_reviews"),
             F.coalesce(F.col("n_own")[size_no], F.lit(0)).alias("n_own"),
             F.coalesce(F.col("n_any")[size_no], F.lit(0)).alias("n_any"),
