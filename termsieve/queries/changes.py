@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.analysis import drift
+from termsieve.analysis import deliveries, drift
 from termsieve.operators.count_table import compare_counts
 from termsieve.plans.corrections import EditableCorpus
 from termsieve.queries.inputs import review_corpus, standard_stopwords
 from termsieve.queries.sql_parts import (
+    CHECKED_LINES,
     CHI2,
     CORPUS,
     EDITED_REVIEWS,
@@ -128,3 +129,41 @@ SELECT category, term, min(rank) FILTER (part < 0) AS full_rank,
     (count(*) FILTER (part >= 0))::INTEGER AS n_selected,
     min(rank) FILTER (part >= 0) AS best_rank, max(rank) FILTER (part >= 0) AS worst_rank
 FROM selection GROUP BY category, term"""
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered file is from the corpus, to spot an odd one before it is merged."""
+    lines = read_table(spark, data_dir, "review_lines")
+    return deliveries.delivery_drift(lines, review_corpus(spark, data_dir))
+
+
+DELIVERY_DRIFT_SQL = f"""WITH {CORPUS}, {CHECKED_LINES}, {preprocessing("valid", "delivered")},
+items AS (
+    SELECT file_name, false AS is_term, category AS name FROM delivered
+    UNION ALL SELECT file_name, true, unnest(terms) FROM delivered
+    UNION ALL SELECT NULL, false, category FROM corpus
+    UNION ALL SELECT NULL, true, unnest(terms) FROM corpus
+),
+mixes AS (
+    SELECT file_name, is_term, name, count(*) AS n,
+        n / sum(n) OVER (PARTITION BY file_name, is_term) AS share
+    FROM items GROUP BY file_name, is_term, name
+),
+files AS (SELECT DISTINCT file_name FROM review_lines),
+usual AS (
+    SELECT files.file_name, is_term, name, share AS q
+    FROM files, mixes WHERE mixes.file_name IS NULL
+),
+kinds AS (
+    SELECT file_name, is_term, sum(n)::BIGINT AS total, count(n) AS n_items,
+        count(*) FILTER (q IS NULL) AS n_new,
+        (sum(share * log2(2 * share / (share + coalesce(q, 0))))
+            + sum(q * log2(2 * q / (coalesce(share, 0) + q)))) / 2 AS divergence
+    FROM mixes FULL JOIN usual USING (file_name, is_term, name) GROUP BY file_name, is_term
+)
+SELECT file_name, coalesce(c.total, 0) AS n_reviews, coalesce(t.n_items, 0) AS n_terms,
+    coalesce(t.n_new, 0) AS n_new_terms, coalesce(c.n_new, 0) AS n_new_categories,
+    c.divergence AS category_divergence, t.divergence AS term_divergence
+FROM files
+LEFT JOIN (FROM kinds WHERE NOT is_term) AS c USING (file_name)
+LEFT JOIN (FROM kinds WHERE is_term) AS t USING (file_name)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termsieve.analysis import (
     categories,
@@ -11,7 +12,9 @@ from termsieve.analysis import (
     evidence,
     merge_tree,
     redundancy,
+    spelling,
 )
+from termsieve.operators.counting import count_vocabulary
 from termsieve.operators.dictionary import Dictionary
 from termsieve.operators.selection import select_terms
 from termsieve.queries.inputs import (
@@ -159,3 +162,11 @@ def category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories and dictionary terms on one map that keeps most of their association."""
     counts = review_counts(spark, data_dir).stored()
     return correspondence.category_map(counts, Dictionary.of_selection(select_terms(counts)))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare terms one edit away from a far commoner one, and whether they take dictionary places."""
+    counts = review_counts(spark, data_dir).stored()
+    selected = select_terms(counts).select("term", F.lit(True).alias("in_dictionary")).distinct()
+    variants = spelling.spelling_variants(count_vocabulary(counts.pairs))
+    return variants.join(selected, "term", "left").fillna(False)
