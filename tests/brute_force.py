@@ -6,7 +6,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Collection
 from fractions import Fraction
-from functools import cached_property
+from functools import cache, cached_property
 
 import pyarrow.parquet as pq
 
@@ -33,6 +33,7 @@ def verdict_of(line: str) -> str:
         return "malformed"
 
 
+@cache
 def exact_chi2(n_tc: int, n_t: int, n_c: int, n: int) -> Fraction:
     """Pearson's statistic by its definition, as a sum over the four cells."""
     observed = [n_tc, n_t - n_tc, n_c - n_tc, n - n_t - n_c + n_tc]
@@ -71,11 +72,15 @@ class Model:
         }
 
     @cached_property
-    def selection(self) -> dict[str, list[str]]:
+    def ranking(self) -> dict[str, list[str]]:
         ranked = defaultdict(list)
         for category, term in sorted(self.scores, key=lambda pair: (-self.scores[pair], pair)):
             ranked[category].append(term)
-        return {category: terms[:75] for category, terms in ranked.items()}
+        return dict(ranked)
+
+    @cached_property
+    def selection(self) -> dict[str, list[str]]:
+        return {category: terms[:75] for category, terms in self.ranking.items()}
 
     @cached_property
     def dictionary(self) -> list[str]:
