@@ -22,7 +22,7 @@ from termsieve.sources.filesystem import FileSystem
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATOR = ["file", "row_no"]
 _ARRIVALS = "doc_id bigint, file string, row_no bigint, digest binary"
-_STATE = "digest binary, n_copies bigint, keeper struct<doc_id: bigint, file: string, row_no: bigint>"
+_STATE = "digest binary, n_copies bigint, keeper struct<doc_id bigint, file string, row_no bigint>"
 
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -107,7 +107,7 @@ class DedupIndex:
         return stored.select("key.*", "value.*").toDF("digest", "n_copies", "keeper")
 
     def decisions(self) -> DataFrame:
-        """For every row taken in: its id, location, digest, ``keep_id``, ``group_size``, ``kept``."""
+        """Each row taken in: id, location, digest, ``keep_id``, ``group_size`` and ``kept``."""
         arrivals = self._spark.read.schema(_ARRIVALS).parquet(f"{self._folder}/arrivals")
         with changed_settings(self._spark, _STATE_SETTINGS):
             repeated = checkpoint(self.state().where(F.col("n_copies") > 1))
@@ -155,7 +155,8 @@ class DedupIndex:
             wanted = SideTable(rows.select(*_LOCATOR, "digest", *columns), is_stored=True)
             return texts.join(wanted.for_join(), _LOCATOR)
 
-        originals = with_text(hits.where(is_keeper), "n_copies").withColumnRenamed("text", "original")
+        originals = with_text(hits.where(is_keeper), "n_copies")
+        originals = originals.withColumnRenamed("text", "original")
         pairs = _look_up(
             with_text(hits.where(~is_keeper), "doc_id"), checkpoint(originals.drop(*_LOCATOR))
         )

@@ -112,7 +112,8 @@ class _RankIndex:
         entries += np.arange(len(entries))
 
         out_of_place = np.abs(self._ranks[entries] - np.repeat(own_ranks, n_entries))
-        saved = np.bincount(self._languages[entries], self._penalty - out_of_place, len(self._names))
+        savings = self._penalty - out_of_place
+        saved = np.bincount(self._languages[entries], savings, len(self._names))
         scores = saved / (self._penalty * len(profile))
         second, best = np.sort(np.append(scores, 0.0))[-2:].tolist()
         return self._names[scores.argmax()], best, best - second

@@ -57,12 +57,13 @@ _BASE_PHRASES = {
 _LICENSE = "licen[cs]e"
 _VERSION = "(?:version |ver |v ?)?"
 _UNDER = "(?:licen[cs]ed|released|distributed|published|provided|available) under(?: the terms of)?"
-_LEAD_IN = f"(?:{_UNDER}|lizenziert unter|sous|bajo)(?: (?:the|an?|der|la|una|licen(?:ce|cia)|gnu))*"
+_ARTICLE = "(?:the|an?|der|la|una|licen(?:ce|cia)|gnu)"
+_LEAD_IN = f"(?:{_UNDER}|lizenziert unter|sous|bajo)(?: {_ARTICLE}){{0,3}}"
 
 # Sentences from the licenses' own texts.
 _WORDINGS = {
     "mit": (
-        "permission is HEREBY granted free of charge to any person obtaining a copy of this software",
+        "is HEREBY granted free of charge to any person obtaining a copy of this software",
         "this permission notice shall be included in all copies or SUBSTANTIAL portions",
     ),
     "apache-2": (
@@ -85,7 +86,7 @@ _WORDINGS = {
     "beerware": ("you can buy me a BEER in return",),
     "ofl-1.1": ("to any person obtaining a copy of the FONT software",),
     "openssl": ("this product includes software developed by the OPENSSL project",),
-    "postgresql": ("for any purpose without FEE and without a written agreement is hereby granted",),
+    "postgresql": ("any purpose without FEE and without a written agreement is hereby granted",),
     "artistic": ("under the same terms as PERL(?: 5)? itself",),
     "fsf-all-permissive": ("are permitted in any medium without ROYALTY provided the copyright",),
     "gfdl": ("with no INVARIANT sections no front cover texts and no back cover texts",),
@@ -343,7 +344,7 @@ def _listed(evidence: Evidence, signatures: dict[str, tuple[str, ...]]) -> Itera
 
 
 RULES = (
-    *(Rule.of(label, Evidence.NAME, phrase, is_base=True) for label, phrase in _BASE_PHRASES.items()),
+    *(Rule.of(label, Evidence.NAME, words, is_base=True) for label, words in _BASE_PHRASES.items()),
     *(Rule.of(label, Evidence.TAG, f"{_TAG} {tag}") for label, tag in _TAGS.items()),
     *_listed(Evidence.WORDING, _WORDINGS),
     *_listed(Evidence.NOTICE, _NOTICES),

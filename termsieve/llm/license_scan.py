@@ -62,9 +62,9 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 def summarize_licenses(detected: DataFrame) -> DataFrame:
     """One flat row per document, with labels distinct, sorted and joined by commas.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all matches of base rules;
-    the positions are null if there is none. ``labels`` adds those of the other detections that
-    stand, and ``score`` is the confidence of the strongest, or 0.
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all matches of base
+    rules; the positions are null if there is none. ``labels`` adds those of the other detections
+    that stand, and ``score`` is the confidence of the strongest, or 0.
     """
 
     def joined_labels(detections: Column) -> Column:

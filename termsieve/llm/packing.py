@@ -119,9 +119,9 @@ def pack_examples(
     that would have more padding than that is filled up with the start of one more example. Every id
     lies in exactly one piece, so an example without ids has none.
 
-    Examples are dealt out and ordered by a hash of their content, which mixes the sources and lets a
-    repeated task build the same sequences. Each task chooses among ``pool_size`` pieces at a time,
-    the earliest slot of equals. The layout depends on the number of shuffle partitions.
+    Examples are dealt out and ordered by a hash of their content, which mixes the sources and lets
+    a repeated task build the same sequences. Each task chooses among ``pool_size`` pieces at a
+    time, the earliest slot of equals. The layout depends on the number of shuffle partitions.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +151,8 @@ def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int
 
     ``pad_id`` fills the ids up to the token limit, unless their number is a power of two already.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "n_prompt", "doc_id", "ids")))
+    entry = F.struct("offset", "length", "n_prompt", "doc_id", "ids")
+    in_order = F.sort_array(F.collect_list(entry))
     n_padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(limits.tokens - F.col("n_tokens"))
     padding = F.repeat(F.lit(pad_id.to_bytes(_ID_BYTES, "little").hex()), n_padding.cast("int"))
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))

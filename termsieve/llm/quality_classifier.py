@@ -36,10 +36,10 @@ def fit_quality_model(
 ) -> GatedAttention:
     """Learn from the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
-    The model is fitted on a seeded sample of at most ``most_documents`` whole documents with at most
-    ``most_passages`` passages in all, whose features (about 550 bytes each) are collected. Repeated
-    rows count once, conflicting labels as their mean, and null ids or labels not at all. Without
-    any label, the model scores every text 0.5.
+    The model is fitted on a seeded sample of at most ``most_documents`` whole documents with at
+    most ``most_passages`` passages in all, whose features (about 550 bytes each) are collected.
+    Repeated rows count once, conflicting labels as their mean, and null ids or labels not at all.
+    Without any label, the model scores every text 0.5.
     """
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))

@@ -35,7 +35,7 @@ RULES = {
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "[#*$%&|<>]"
 _BULLETS = ("-", "*", "•", "‣", "◦", "▪")
-_SENTENCE_ENDS = (".", "!", "?", '"', "”", "»", "。", "।", "؟")
+_FULL_STOPS = (".", "!", "?", '"', "”", "»", "。", "।", "؟")
 
 # A window's key is its hash above this many bits of its position.
 _POSITION_BITS = 31
@@ -48,7 +48,7 @@ def mask_of(rules: Sequence[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects for any of the ``fatal`` rules, or for more than ``most_warnings`` of ``warnings``."""
+    """Rejects for any ``fatal`` rule, or for more than ``most_warnings`` of the ``warnings``."""
 
     version: str
     fatal: tuple[str, ...]
@@ -116,9 +116,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
     """Add ``policy`` and ``kept``, which is null in a row that is older than one of the rules."""
     needed = mask_of(policy.fatal + policy.warnings)
     is_complete = F.col("evaluated").bitwiseAND(needed) == needed
-    return ledger.withColumns(
-        {"policy": F.lit(policy.version), "kept": F.when(is_complete, policy.keeps(F.col("failed")))}
-    )
+    kept = F.when(is_complete, policy.keeps(F.col("failed")))
+    return ledger.withColumns({"policy": F.lit(policy.version), "kept": kept})
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -175,12 +174,13 @@ def _measure(text: Column) -> Column:
             "n_capitals": F.regexp_count(letters, F.lit(r"\p{Lu}")),
             "n_bullet_lines": n_lines(lambda line: F.substring(line, 1, 1).isin(*_BULLETS)),
             "n_ellipsis_lines": n_lines(lambda line: line.endswith("...") | line.endswith("…")),
-            "n_finished_lines": n_lines(lambda line: F.substring(line, -1, 1).isin(*_SENTENCE_ENDS)),
+            "n_finished_lines": n_lines(lambda line: F.substring(line, -1, 1).isin(*_FULL_STOPS)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
     parts = F.struct(
-        F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "").alias("words"),
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
         F.regexp_replace(text, r"[^\p{L}\p{M}]+", "").alias("letters"),
     )
@@ -203,7 +203,7 @@ def _count_repeat_words(words: Column) -> Column:
     )
     spelled = F.transform(
         suspects,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")),
+        lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")),
     )
     covered = F.transform(
         _repeated(spelled, lambda one: one["text"]),

@@ -5,7 +5,7 @@ Vocabulary files come from the folder that the environment variable ``TOKENIZER_
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_DUPLICATES_SQL = f"""
 WITH folded AS (
     SELECT doc_id,
-           translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS t
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS t
     FROM documents
 )
 SELECT doc_id,

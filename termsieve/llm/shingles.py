@@ -56,8 +56,8 @@ def shingle_sets(texts: pa.StringArray, width: int) -> ShingleSets:
 def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
     """For each ``owner``, a lower bound ``n_private`` on the shingles that only its set has.
 
-    This is the one step that moves every shingle of the corpus, about ``n_shingles`` in all, so they
-    travel packed: half of a hash picks a bucket of bounded size, and the other half is the key
+    This is the one step that moves every shingle of the corpus, about ``n_shingles`` in all, so
+    they travel packed: half of a hash picks a bucket of bounded size, and the other half is the key
     there. A clash of keys can only lower the bound. Each slice sends a key for at most two owners,
     which is enough to show that it is shared, so common shingles make no bucket hot.
     """
@@ -84,7 +84,8 @@ def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> Data
         return pa.table(_packed(_buckets(owners, n_buckets), owners=owners, counts=counts))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        owners, counts = _unpacked(bucket["owners"], np.int64), _unpacked(bucket["counts"], np.uint32)
+        owners = _unpacked(bucket["owners"], np.int64)
+        counts = _unpacked(bucket["counts"], np.uint32)
         rows = pa.table({"owner": owners, "n": counts.astype(np.int64)})
         totals = rows.group_by("owner", use_threads=False).aggregate([("n", "sum")])
         return pa.table({"owner": totals["owner"], "n_private": totals["n_sum"]})
@@ -120,7 +121,7 @@ def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable sort of 32-bit keys. Carrying positions in the low bits is faster than ``argsort``."""
+    """A stable sort of 32-bit keys. Positions in the low bits are faster than ``argsort``."""
     both = keys.astype(np.uint64) << _HALF
     both |= np.arange(len(keys), dtype=np.uint64)
     both.sort()

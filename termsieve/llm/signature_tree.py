@@ -115,7 +115,7 @@ def signatures(tokens: np.ndarray, offsets: np.ndarray) -> Level:
 
 
 def may_be_similar(one: Level, other: Level, pairs: np.ndarray, percent: int) -> np.ndarray:
-    """For pairs of nodes, whether the greatest possible overlap suffices for their smallest sets."""
+    """For pairs of nodes, whether their smallest sets can overlap enough."""
     one, other = (
         Level(*(values[nodes] for values in level)) for level, nodes in zip((one, other), pairs)
     )

@@ -103,7 +103,7 @@ class MergeMachine:
         return places[-1][0] + suffix, 1
 
     def _meet(self, left: str, right: str, limit: float) -> bool:
-        """Whether two tokens form side by side, with no merge across them of a rank below ``limit``.
+        """Whether two tokens form side by side, with no merge across them ranked below ``limit``.
 
         Their merges are undone, latest first, to see every pair that has stood at the seam.
         """
