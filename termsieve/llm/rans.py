@@ -25,6 +25,8 @@ _WORD_BITS = np.uint64(32)
 _LOWEST_STATE = np.uint64(2**31)
 _OVERFLOW_SHIFT = np.uint64(63) - _PRECISION
 
+_IDS_PER_COUNT = 2**18
+
 
 class Table(NamedTuple):
     """The ids that occur, ascending, and their frequencies."""
@@ -43,7 +45,9 @@ class Stream(NamedTuple):
 
 def frequency_table(ids: np.ndarray) -> Table:
     """Scale the counts of one or more ids to the fixed total, leaving each at least 1."""
-    counts = np.bincount(ids)
+    # Counting in parts spares a widened copy of all ids.
+    n_values, parts = int(ids.max()) + 1, np.array_split(ids, len(ids) // _IDS_PER_COUNT + 1)
+    counts = sum(np.bincount(part, minlength=n_values) for part in parts)
     symbols = np.flatnonzero(counts)
     if len(symbols) > _TOTAL:
         raise ValueError(f"A table holds at most {_TOTAL} different ids.")

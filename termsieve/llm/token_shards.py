@@ -27,7 +27,7 @@ class CorruptShard(ValueError):
 
 def encode_shard(doc_ids: pa.Int64Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """A shard of documents with these numbers of ids, of which there is at least one in all."""
-    ids = ids.astype("<u4")
+    ids = ids.astype("<u4", copy=False)
     table = rans.frequency_table(ids)
     stream = rans.encode(ids, table)
     values = {

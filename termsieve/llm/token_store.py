@@ -24,6 +24,7 @@ from termsieve.operators.joins import SideTable
 
 IDS_PER_SHARD = 4 * 2**20
 
+_ENCODED = ["doc_id", "ids"]
 _KEY = ["range_no", "shard_no"]
 _SUMMARY = [*_KEY, "first_doc_id", "last_doc_id", "n_docs", "n_tokens"]
 _SHARDS = pa.schema([*((name, pa.int64()) for name in _SUMMARY), ("shard", pa.binary())])
@@ -57,7 +58,7 @@ def write_token_store(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
-            pa.table({"doc_id": batch["doc_id"], "ids": with_end_id(encoder().encode(texts), end_id)})
+            pa.table([batch["doc_id"], with_end_id(encoder().encode(texts), end_id)], _ENCODED)
             for batch, texts in text_slices(batches, ENCODING_SLICE_BYTES)
         )
         for shard_no, rows in enumerate(_regrouped(encoded, ids_per_shard)):
@@ -87,10 +88,10 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     shards = _read_shards(spark, path)
     starts = SideTable(read_manifest(spark, path).select(*_KEY, "shard_start"), is_stored=True)
     if shards.count() != starts.n_rows:
-        raise ValueError(f"{path} does not hold the {starts.n_rows} shards that its manifest lists.")
+        raise ValueError(f"{path} does not hold the {starts.n_rows} shards of its manifest.")
     decoded = shards.select(*_KEY, "shard").mapInArrow(
         _decode_shards,
-        "range_no bigint, shard_no bigint, doc_id bigint, offset bigint, n_tokens bigint, ids binary",
+        "range_no long, shard_no long, doc_id long, offset long, n_tokens long, ids binary",
     )
     return decoded.join(starts.for_join(), _KEY).select(
         "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
@@ -129,7 +130,7 @@ def _lengths(rows: pa.Table) -> np.ndarray:
 
 def _shard_row(range_no: int, shard_no: int, rows: pa.Table) -> pa.RecordBatch:
     doc_ids = rows["doc_id"].combine_chunks()
-    ids = np.concatenate([some.flatten() for some in rows["ids"].chunks])
+    ids = np.concatenate([some.flatten() for some in rows["ids"].chunks]).view(np.uint32)
     summary = range_no, shard_no, doc_ids[0].as_py(), doc_ids[-1].as_py(), len(rows), len(ids)
     values = (*summary, encode_shard(doc_ids, _lengths(rows), ids))
     return pa.record_batch([[value] for value in values], _SHARDS)

@@ -29,7 +29,7 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_PLAIN_WORD = re.compile(r"[\t-\r ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = re.compile(r"[\t-\r ]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -73,8 +73,8 @@ def library_encoder(source: bytes) -> SegmentEncoder:
     if not is_word_based:
         return SegmentEncoder(np.zeros((256, 256), bool), lambda new: list(map(encode_text, new)))
 
-    # A run of Latin-1 letters is one word and is normalized letter by letter, so it can go straight
-    # to the library's model, at a quarter of the cost.
+    # A run of Latin-1 letters is one word and is normalized letter by letter, and so are the signs
+    # after it. They can go straight to the library's model, at a quarter of the cost.
     merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
     spellings = [
         "".join(word for word, _ in split(tokenizer.normalizer.normalize_str(chr(code))))
@@ -82,9 +82,11 @@ def library_encoder(source: bytes) -> SegmentEncoder:
     ]
 
     def encode_word(word: str) -> list[int]:
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in merge(word.translate(spellings))]
-        return encode_text(word)
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return encode_text(word)
+        letters, signs = plain.groups()
+        tokens = merge(letters.lower() if letters.isascii() else letters.translate(spellings))
+        return [token.id for token in (tokens + merge(signs) if signs else tokens)]
 
     return SegmentEncoder(_word_cuts(tokenizer), lambda new: list(map(encode_word, new)))
 
