@@ -4,7 +4,7 @@ One tree over a whole corpus would prune nothing, because its upper bitmaps woul
 therefore deals the sets into tiles of bounded size, and trees join each tile with its visitors.
 
 1. Texts with the same set become one node. A node with too many shingles of its own is set aside.
-2. With shingles ordered rarest first, similar sets share one in their prefixes (Chaudhuri et al.,
+2. With common shingles ordered last, similar sets share one in their prefixes (Chaudhuri et al.,
    2006). A node lives in a tile of the most used shingle of its prefix.
 3. Each node meets its own tile, and one tile for each shingle of its prefix. That already joins
    groups of near copies, at a cost in proportion to their size.
@@ -16,6 +16,8 @@ Shingles are compared as 64-bit hashes, and whole sets as 128-bit digests.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,9 @@ from termsieve.llm.batches import list_array, map_texts
 from termsieve.llm.shingles import count_private_shingles, shingle_sets
 from termsieve.llm.signature_tree import merge_similar
 from termsieve.operators.components import smallest_connected
-from termsieve.operators.joins import SideTable, salted_lookup, with_row_ids
+from termsieve.operators.joins import SideTable, salted_lookup
 from termsieve.session import checkpoint
+from termsieve.sources.filesystem import Store, temporary_tables
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -35,6 +38,9 @@ TILE_SHINGLES = 400_000
 # A set takes at least this much of a tile, for its bitmap.
 _LEAST_WEIGHT = 64
 
+# Shingles of up to so many sets are ordered by their hash alone. Any order gives the same result.
+_RARE_USES = 8
+
 
 def similar_components(
     docs: DataFrame,
@@ -45,11 +51,11 @@ def similar_components(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to.
 
-    Words are parted by spaces and the characters 9 to 13, with A-Z lower-cased. A text of fewer than
-    ``width`` words is one shingle; one without words, or a null, has none and links with nothing.
-    Two texts link at a similarity of exactly ``percent`` or more. A row with a null id links like
-    any other, but never names a component. ``tile_shingles`` bounds a task's memory and changes no
-    result. ``docs`` is read three times.
+    Words are parted by spaces and the characters 9 to 13, with A-Z lower-cased. A text of fewer
+    than ``width`` words is one shingle; one without words, or a null, has none and links with
+    nothing. Two texts link at a similarity of exactly ``percent`` or more. A row with a null id
+    links like any other, but never names a component. ``tile_shingles`` bounds a task's memory and
+    changes no result. ``docs`` is read three times.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100.")
@@ -58,21 +64,19 @@ def similar_components(
         sets = shingle_sets(texts, width)
         return [np.diff(sets.offsets), sets.digests, sets.owners]
 
-    rows = checkpoint(map_texts(docs, describe, "size bigint, digest binary, owner bigint"))
-    nodes = _nodes(docs, rows, width, percent)
-    sets = _fetch_sets(docs, nodes.where("may_link"), width)
-    roots = _link(sets, percent, tile_shingles)
-
-    members = _with_root(nodes, roots)
-    components = members.groupBy("root").agg(
-        F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes")
-    )
-    named = salted_lookup(
-        members, checkpoint(components), "root", n_uses="n_nodes", spread_by=F.xxhash64("node")
-    ).select("digest", "n_rows", "component_id")
-    labelled = salted_lookup(
-        rows, checkpoint(named), "digest", n_uses="n_rows", spread_by=F.xxhash64("doc_id"), how="left"
-    )
+    # Ids may be null or repeated, so a row is found again by a hash of its id and text.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    description = "size bigint, digest binary, owner bigint"
+    rows = checkpoint(map_texts(docs, describe, description, keep=["doc_id", "row_key"]))
+    with temporary_tables(docs.sparkSession, "jaccard") as store:
+        nodes = store(_nodes(docs, rows, width, percent))
+        sets = store(_fetch_sets(docs, nodes.where("may_link"), width))
+        members = _with_root(nodes, _TiledJoin(sets, percent, tile_shingles, store).roots())
+        components = members.groupBy("root").agg(F.min("first_id").alias("component_id"), _n_uses())
+        named = _look_up(members, store(components), "root")
+        named = checkpoint(named.select("digest", "component_id", F.col("n_rows").alias("n_uses")))
+
+    labelled = _look_up(rows, named, "digest", spread_by="row_key", how="left")
     return labelled.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -99,171 +103,188 @@ def _nodes(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFr
     """Number the distinct sets that several rows have, or that ``may_link`` with another set."""
     n_shingles = rows.agg(F.sum("size")).first()[0] or 0
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-    return with_row_ids(
+    return (
         rows.where(F.col("size") > 0)
         .groupBy("digest", "owner", "size")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min("row_key").alias("row_key"),
+            F.count("*").alias("n_rows"),
+        )
         .join(count_private_shingles(docs, width, n_shingles), "owner", "left")
         .withColumn("may_link", 100 * n_shared >= percent * F.col("size"))
         .where(F.col("may_link") | (F.col("n_rows") > 1))
-        .select("digest", "first_id", "n_rows", "may_link"),
-        "node",
+        .select("digest", "first_id", "row_key", "n_rows", "may_link")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _fetch_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``node`` and its ``shingles``, made again from the text with its first id."""
+    """``node`` and its ``shingles``, made again from one of its rows."""
 
     def shingle(texts: pa.StringArray) -> list:
         sets = shingle_sets(texts, width)
         return [sets.digests, list_array(sets.shingles, sets.offsets)]
 
-    wanted = SideTable(nodes.select("node", "first_id", "digest"), is_stored=True).for_join()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = map_texts(texts, shingle, "found binary, shingles array<bigint>", keep=["node", "digest"])
-    # Other rows may have the same id, with another text or with the same.
-    own = sets.where(F.col("found") == F.col("digest")).select("node", "shingles")
-    return checkpoint(own.dropDuplicates(["node"]))
-
-
-def _link(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Map each linked ``node`` to the ``root`` of its component."""
-    postings = _prefix_postings(sets, percent)
-    homes = _homes(postings, tile_shingles)
-    crossing = _in_several_tiles(postings.join(homes.drop("size"), "node"))
-
-    def meet(visits: DataFrame, roots: DataFrame | None) -> DataFrame:
-        return _join_tiles(sets, homes, checkpoint(visits), roots, percent, tile_shingles)
-
-    at_home = homes.select("node", "size", "tile")
-    roots = smallest_connected(meet(at_home.union(_first_visits(crossing)), None), "node", "root")
-    later_links = checkpoint(meet(_remaining_visits(crossing, roots, percent), roots))
-    if later_links.isEmpty():
-        return roots
-    return smallest_connected(roots.unionByName(later_links), "node", "root")
-
-
-def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each ``shingle`` in a node's prefix that is in ``n_nodes`` > 1 prefixes.
-
-    ``rest`` counts the node's shingles from this one on. It bounds the overlap with any node for
-    which this is the first common shingle.
-    """
-    occurrences = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = _with_uses(occurrences, "n_sets")
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"]
-    least_overlap = F.expr(f"({percent} * size + 99) div 100")
-    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)))
-    postings = (
-        shared.groupBy("node")
-        .agg(rarest_first.alias("shared"))
-        .join(sets.select("node", F.size("shingles").cast("bigint").alias("size")), "node")
-        .select("node", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix"))
-        .select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "node", "size", (F.col("n_shared") - F.col("place")).alias("rest"))
-    )
-    return checkpoint(_with_uses(checkpoint(postings), "n_nodes"))
-
-
-def _homes(postings: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each node's ``tile``, which is one of the ``n_tiles`` of its ``district``."""
-    districts = postings.groupBy("node", "size").agg(
-        F.max(F.struct("n_nodes", "shingle"))["shingle"].alias("district")
-    )
-    districts = checkpoint(districts)
-    sizes = districts.groupBy("district").agg(_n_parts(tile_shingles).alias("n_tiles"))
-    return checkpoint(districts.join(sizes, "district").withColumn("tile", _tile(step=0)))
-
-
-def _in_several_tiles(postings: DataFrame) -> DataFrame:
-    """The postings of the shingles that no single tile settles, which are usually few."""
-    spans = postings.groupBy("shingle").agg((F.min("tile") != F.max("tile")).alias("is_spread"))
-    spread = SideTable(spans.where("is_spread").select("shingle"))
-    return checkpoint(postings.join(spread.for_join(), "shingle"))
-
-
-def _first_visits(crossing: DataFrame) -> DataFrame:
-    """For each shingle of a node, one tile of the district that has most of that shingle's nodes."""
-    own = crossing.select("shingle", "node", "size", F.col("tile").alias("home"))
-    visits = _with_commonest(own, crossing, "district", "n_tiles").withColumn("tile", _tile(step=1))
-    return visits.where(F.col("tile") != F.col("home")).select("node", "size", "tile").distinct()
-
-
-def _remaining_visits(crossing: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Every other tile in which a node outside a shingle's largest component may find a partner."""
-    postings = checkpoint(_with_root(crossing, roots))
-    own = postings.select("shingle", "node", "size", "rest", "tile", "root").withColumnsRenamed(
-        {"tile": "home", "root": "own_root"}
-    )
-    strays = _with_commonest(own, postings, "root").where(F.col("own_root") != F.col("root"))
-
-    # A node can be similar only to nodes of at most this size.
-    reach = ((100 + percent) * F.col("rest") - percent * F.col("size")) / percent
-    hosts = postings.groupBy("shingle", "tile").agg(
-        F.min("size").alias("smallest"), F.max(reach).alias("reach")
-    )
-    return (
-        strays.join(hosts, "shingle")
-        .where(F.col("tile") != F.col("home"))
-        .where((F.col("smallest") <= reach) & (F.col("size") <= F.col("reach")))
-        .select("node", "size", "tile")
-        .distinct()
-    )
-
-
-def _join_tiles(
-    sets: DataFrame,
-    homes: DataFrame,
-    visits: DataFrame,
-    roots: DataFrame | None,
-    percent: int,
-    tile_shingles: int,
+    wanted = SideTable(nodes.select("node", "row_key", "digest"), is_stored=True)
+    texts = docs.join(wanted.for_join(), "row_key")
+    results = "found binary, shingles array<bigint>"
+    sets = map_texts(texts, shingle, results, keep=["node", "digest"])
+    # The row may be repeated, and another may have the same key by chance.
+    own = sets.where(F.col("found") == F.col("digest"))
+    return own.select("node", "shingles").dropDuplicates(["node"])
+
+
+@dataclass(frozen=True)
+class _TiledJoin:
+    """Steps 2 to 4, on the stored ``sets``."""
+
+    sets: DataFrame
+    percent: int
+    tile_shingles: int
+    store: Store
+
+    def roots(self) -> DataFrame:
+        """Map each linked ``node`` to the ``root`` of its component."""
+        homes = self.store(self._homes(self.store(self._prefix_postings())))
+        crossing = self.store(self._in_several_tiles(homes))
+
+        next_door = _tile("main_district", "main_n_tiles", step=1)
+        at_home = homes.select("node", "size", "tile")
+        visits = at_home.union(crossing.select("node", "size", next_door))
+        roots = self._components(self._meet(homes, visits, None))
+        later_links = self._meet(homes, self._remaining_visits(crossing, roots), roots)
+        return roots if later_links.isEmpty() else self._components(roots.union(later_links))
+
+    def _prefix_postings(self) -> DataFrame:
+        """A row for each ``shingle`` in a node's prefix.
+
+        ``rest`` counts the node's shingles from this one on. It bounds the overlap with any node
+        for which this is the first common shingle.
+        """
+        occurrences = self.sets.select("node", F.explode("shingles").alias("shingle"))
+        uses = occurrences.groupBy("shingle").agg(_n_uses()).where(F.col("n_uses") > _RARE_USES)
+        in_order = F.sort_array(F.collect_list(F.struct("n_uses", "shingle")))["shingle"]
+        common = (
+            occurrences.join(SideTable(self.store(uses), is_stored=True).for_join(), "shingle")
+            .repartition("node")
+            .groupBy("node")
+            .agg(in_order.alias("common"))
+        )
+        last = F.coalesce("common", F.array())
+        length = F.expr(f"size - ({self.percent} * size + 99) div 100 + 1")
+        prefix = F.slice(F.concat(F.array_except("shingles", last), last), 1, length)
+        return (
+            self.sets.join(common, "node", "left")
+            .withColumn("size", F.size("shingles").cast("bigint"))
+            .select("node", "size", F.posexplode(prefix).alias("place", "shingle"))
+            .select("shingle", "node", "size", (F.col("size") - F.col("place")).alias("rest"))
+        )
+
+    def _homes(self, postings: DataFrame) -> DataFrame:
+        """Each node's shared ``prefix``, and its ``tile`` of the ``n_tiles`` of a ``district``."""
+        uses = postings.groupBy("shingle").agg(_n_uses(), self._n_parts().alias("n_tiles"))
+        return (
+            _look_up(postings, self.store(uses.where(F.col("n_uses") > 1)), "shingle")
+            .repartition("node")
+            .groupBy("node", "size")
+            .agg(
+                F.max(F.struct("n_uses", "shingle", "n_tiles")).alias("most"),
+                F.collect_list(F.struct("shingle", "rest")).alias("prefix"),
+            )
+            .select("node", "size", "prefix", "most.shingle", "most.n_tiles")
+            .withColumnRenamed("shingle", "district")
+            .withColumn("tile", _tile("district", "n_tiles"))
+        )
+
+    def _in_several_tiles(self, homes: DataFrame) -> DataFrame:
+        """The postings of the shingles that no single tile settles, which are usually few.
+
+        Each has the ``main_district``, where most of the nodes with its shingle live.
+        """
+        postings = homes.select("*", F.inline("prefix")).drop("prefix")
+        district = [F.col(name).alias(f"main_{name}") for name in ("district", "n_tiles")]
+        spread = (
+            postings.groupBy("shingle", "district", "n_tiles")
+            .count()
+            .groupBy("shingle")
+            .agg(F.sum("count").alias("n_uses"), F.max(F.struct("count", *district)).alias("most"))
+            .select("shingle", "n_uses", "most.*")
+            .where((F.col("count") < F.col("n_uses")) | (F.col("main_n_tiles") > 1))
+        )
+        return _look_up(postings, self.store(spread), "shingle").drop("count", "n_uses")
+
+    def _remaining_visits(self, crossing: DataFrame, roots: DataFrame) -> DataFrame:
+        """The other tiles where a node outside a shingle's largest component may find a partner."""
+        postings = _with_root(crossing.select("shingle", "node", "size", "rest", "tile"), roots)
+        largest = (
+            postings.groupBy("shingle", "root")
+            .count()
+            .groupBy("shingle")
+            .agg(F.sum("count").alias("n_uses"), F.max(F.struct("count", "root")).alias("most"))
+            .where(F.col("most.count") < F.col("n_uses"))
+        )
+        strays = _look_up(postings, self.store(largest), "shingle").where("root != most.root")
+
+        # From this shingle on, a node has enough left only for partners of at most this size.
+        reach = ((100 + self.percent) * F.col("rest") - self.percent * F.col("size")) / self.percent
+        hosts = crossing.groupBy("shingle", F.col("tile").alias("host")).agg(
+            F.min("size").alias("smallest"), F.max(reach).alias("reach")
+        )
+        return (
+            strays.join(hosts, "shingle")
+            .where(F.col("tile") != F.col("host"))
+            .where((F.col("smallest") <= reach) & (F.col("size") <= F.col("reach")))
+            .select("node", "size", F.col("host").alias("tile"))
+        )
+
+    def _meet(self, homes: DataFrame, visits: DataFrame, roots: DataFrame | None) -> DataFrame:
+        """New links between visitors and residents. Visitors come in parties of bounded size."""
+        percent = self.percent
+
+        def join(meeting: pa.Table) -> pa.Table:
+            shingles = meeting["shingles"].combine_chunks()
+            offsets = shingles.offsets.to_numpy() - shingles.offsets[0].as_py()
+            sides = [np.flatnonzero(meeting[role].to_numpy()) for role in ("visits", "resides")]
+            before = meeting["root"].to_numpy()
+            after = merge_similar(shingles.flatten().to_numpy(), offsets, sides, before, percent)
+            return pa.table({"node": before[before != after], "root": after[before != after]})
+
+        visits = self.store(visits.distinct())
+        parties = self.store(visits.groupBy("tile").agg(self._n_parts().alias("n_parties")))
+        parties = SideTable(parties, is_stored=True).for_join()
+        visitors = visits.join(parties, "tile").select(
+            "node", "tile", F.pmod(F.xxhash64("node", "tile"), "n_parties"), F.lit(True)
+        )
+        residents = homes.join(parties, "tile").select(
+            "node", "tile", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)), F.lit(False)
+        )
+        present = (
+            visitors.union(residents)
+            .toDF("node", "tile", "party", "visits")
+            .repartition("node")
+            .groupBy("node", "tile", "party")
+            .agg(F.bool_or("visits").alias("visits"), F.bool_or(~F.col("visits")).alias("resides"))
+        )
+        meetings = self.sets.join(_with_root(present, roots), "node").groupBy("tile", "party")
+        return self.store(meetings.applyInArrow(join, "node bigint, root bigint"))
+
+    def _components(self, links: DataFrame) -> DataFrame:
+        return smallest_connected(links, "node", "root", self.store)
+
+    def _n_parts(self) -> Column:
+        return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / self.tile_shingles)
+
+
+def _look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "node", how: str = "inner"
 ) -> DataFrame:
-    """New links between visitors and residents. A tile's visitors come in parties of bounded size."""
-
-    def join(meeting: pa.Table) -> pa.Table:
-        shingles = meeting["shingles"].combine_chunks()
-        offsets = shingles.offsets.to_numpy() - shingles.offsets[0].as_py()
-        sides = [np.flatnonzero(meeting[role].to_numpy()) for role in ("visits", "resides")]
-        before = meeting["root"].to_numpy()
-        after = merge_similar(shingles.flatten().to_numpy(), offsets, sides, before, percent)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
-
-    parties = visits.groupBy("tile").agg(_n_parts(tile_shingles).alias("n_parties"))
-    visitors = visits.join(parties, "tile").select(
-        "node", "tile", F.pmod(F.xxhash64("node", "tile"), "n_parties").alias("party"), F.lit(True)
-    )
-    residents = homes.join(parties, "tile").select(
-        "node", "tile", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)), F.lit(False)
-    )
-    present = (
-        visitors.union(residents)
-        .toDF("node", "tile", "party", "visits")
-        .groupBy("node", "tile", "party")
-        .agg(F.bool_or("visits").alias("visits"), F.bool_or(~F.col("visits")).alias("resides"))
-    )
-    present = SideTable(_with_root(present, roots))
-    meetings = sets.join(present.for_join(), "node").groupBy("tile", "party")
-    return meetings.applyInArrow(join, "node bigint, root bigint")
+    spread = F.xxhash64(spread_by)
+    return salted_lookup(rows, table, key, n_uses="n_uses", spread_by=spread, how=how)
 
 
-def _with_uses(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose shingle is in other rows too, with the number ``name`` of those rows."""
-    uses = rows.groupBy("shingle").agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    return salted_lookup(rows, checkpoint(uses), "shingle", n_uses=name, spread_by=F.xxhash64("node"))
-
-
-def _with_commonest(rows: DataFrame, postings: DataFrame, *columns: str) -> DataFrame:
-    """Add the values of ``columns`` that most of the ``postings`` of each row's shingle have."""
-    commonest = (
-        postings.groupBy("shingle", *columns)
-        .count()
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("n_uses"), F.max(F.struct("count", *columns)).alias("most"))
-        .select("shingle", "n_uses", *(f"most.{name}" for name in columns))
-    )
-    spread = F.xxhash64("node")
-    return salted_lookup(rows, checkpoint(commonest), "shingle", n_uses="n_uses", spread_by=spread)
+def _n_uses() -> Column:
+    return F.count("*").alias("n_uses")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -272,10 +293,6 @@ def _with_root(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _n_parts(tile_shingles: int) -> Column:
-    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / tile_shingles)
-
-
-def _tile(step: int) -> Column:
+def _tile(district: str, n_tiles: str, step: int = 0) -> Column:
     """The node's own tile in a district, or the one ``step`` further round."""
-    return F.xxhash64("district", (F.pmod(F.xxhash64("node"), "n_tiles") + step) % F.col("n_tiles"))
+    return F.xxhash64(district, (F.pmod(F.xxhash64("node"), n_tiles) + step) % F.col(n_tiles))

@@ -16,6 +16,7 @@ from termsieve.llm.words import hashed_words, window_hashes
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _SLICE_BYTES = 2 * 2**20
+_REMEMBERED_SHINGLES = 2**17
 
 _HALF = np.uint64(32)
 
@@ -58,16 +59,17 @@ def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> Data
 
     This is the one step that moves every shingle of the corpus, about ``n_shingles`` in all, so
     they travel packed: half of a hash picks a bucket of bounded size, and the other half is the key
-    there. A clash of keys can only lower the bound. Each slice sends a key for at most two owners,
-    which is enough to show that it is shared, so common shingles make no bucket hot.
+    there. A clash of keys can only lower the bound. Two owners are enough to show that a shingle is
+    shared, so a task then stops sending it, and common shingles make no bucket hot.
     """
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_partitions, -(-n_shingles // _SHINGLES_PER_BUCKET))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each slot starts with a value that belongs into another, and so matches nothing.
+        sent_twice = np.arange(_REMEMBERED_SHINGLES) + 1
         for _, texts in text_slices(batches, _SLICE_BYTES):
-            sets = shingle_sets(texts, width)
-            shingles, owners = _first_two_owners(sets)
+            shingles, owners = _first_two_owners(shingle_sets(texts, width), sent_twice)
             yield _packed(
                 _buckets(shingles, n_buckets), keys=shingles.astype(np.uint32), owners=owners
             )
@@ -100,8 +102,11 @@ def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> Data
     )
 
 
-def _first_two_owners(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of the distinct sets with their owners, less third and later occurrences."""
+def _first_two_owners(sets: ShingleSets, sent_twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the distinct sets with their owners, less third and later occurrences.
+
+    ``sent_twice`` is a hash table of the common shingles of earlier slices, and is updated.
+    """
     sizes = np.diff(sets.offsets)
     is_first = np.zeros(len(sizes), bool)
     is_first[np.unique(sets.owners, return_index=True)[1]] = True
@@ -111,8 +116,9 @@ def _first_two_owners(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
     _, order = _sorted_with_order(shingles.astype(np.uint32))
     grouped = shingles[order]
     is_repeat = grouped[1:] == grouped[:-1]
-    is_needed = np.ones(len(shingles), bool)
-    is_needed[order[2:][is_repeat[1:] & is_repeat[:-1]]] = False
+    later, slots = order[2:][is_repeat[1:] & is_repeat[:-1]], shingles & len(sent_twice) - 1
+    is_needed = sent_twice[slots] != shingles
+    is_needed[later], sent_twice[slots[later]] = False, shingles[later]
     return shingles[is_needed], owners[is_needed]
 
 

@@ -1,12 +1,13 @@
 """The Jaccard join and its signature trees, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from termsieve.llm import signature_tree
+from termsieve.llm import shingles, signature_tree
 from termsieve.llm.batches import offsets_of
 from termsieve.llm.jaccard_join import drop_near_duplicates, similar_components
 from termsieve.llm.queries import near_duplicate_components
@@ -77,6 +78,16 @@ def test_a_group_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
     assert sum(n_pairs) < 50 * n_sets
 
 
+def test_private_shingles_are_counted_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_SLICE_BYTES", 500)
+    texts = [" ".join(map(str, [0, 0, *words])) for words in families(random.Random(2), 6, 30)]
+    sets = {frozenset(shingles_of(text, 2)) for text in texts}
+    uses = Counter(shingle for one in sets for shingle in one)
+    expected = [(n,) for one in sets if (n := sum(uses[shingle] == 1 for shingle in one))]
+    counts = shingles.count_private_shingles(documents(spark, enumerate(texts * 2)), 2, len(uses))
+    assert_rows(counts.select("n_private"), expected)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     letters = "a b c d e f g h i j k l m n o p".split()
     edge_cases = [letters[:7], letters[:8], letters[8:14], letters[8:15]]
