@@ -7,6 +7,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from termsieve.llm.jaccard_join import drop_near_duplicates
 from termsieve.llm.quality_classifier import KEEP_THRESHOLD, score_quality
 from termsieve.llm.quality_rules import apply_policy, build_ledger
 from termsieve.llm.queries import packing_layout, quality_model
-from termsieve.session import scratch_folder
+from termsieve.session import build_session, scratch_folder
+from termsieve.sources.filesystem import FileSystem
 from termsieve.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,10 +65,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands over a Parquet table in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    """Apply all stages to ``documents``.
+
+    Each hands over a Parquet table in the shared folder, which goes once the next one is written.
+    """
+    docs, files, handed_over = read_table(spark, sf_dir, "documents"), FileSystem(spark), None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, folder = stage(spark, docs, sf_dir), files.reserve(scratch_folder(spark, name))
+        result.write.parquet(folder)
+        if handed_over:
+            files.remove_own_folder(handed_over)
+        docs, handed_over = spark.read.schema(result.schema).parquet(folder), folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``, and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
