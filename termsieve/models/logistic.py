@@ -33,7 +33,7 @@ _SCORES_PER_SLICE = 2**16
 
 
 def fit_logistic(
-    corpus: Corpus, k: int = TERMS_PER_CATEGORY, penalty: float = 1.0, tolerance: float = 1e-5
+    corpus: Corpus, k: int = TERMS_PER_CATEGORY, penalty: float = 1.0, tolerance: float = 1e-4
 ) -> Classifier:
     """Select ``k`` terms per category and fit a multinomial model on the labelled reviews.
 

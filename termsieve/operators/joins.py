@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsieve.session import SPLIT_HOT_KEYS_SETTING, checkpoint
+from termsieve.session import SPLIT_HOT_KEYS_SETTING, checkpoint, set_defaults
 
 # The most that is ever copied to every executor or held in one process.
 MEMORY_LIMIT_SETTING = "spark.termsieve.maxBroadcastBytes"
@@ -72,8 +72,7 @@ class SideTable:
         if self.is_small:
             return F.broadcast(rows)
         # Unless told to, Spark splits a hot key only where that costs the next operator no shuffle.
-        if rows.sparkSession.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
-            rows.sparkSession.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+        set_defaults(rows.sparkSession, {SPLIT_HOT_KEYS_SETTING: "true"})
         return rows
 
     def in_memory(self) -> pa.Table:
