@@ -18,7 +18,7 @@ from termsieve.llm.license_scan import detect_licenses, summarize_licenses
 from termsieve.llm.packing import Limits, encode_examples, pack_examples
 from termsieve.llm.quality_classifier import KEEP_THRESHOLD, fit_quality_model, score_quality
 from termsieve.llm.quality_rules import BASE_POLICY, apply_policy, store_ledger
-from termsieve.llm.sentence_pieces import decode_pieces, encode_pieces
+from termsieve.llm.sentence_pieces import round_trip_pieces
 from termsieve.llm.token_counts import count_tokens
 from termsieve.llm.token_store import read_token_store, write_token_store
 from termsieve.llm.tokenizer_files import tokenizer_path
@@ -97,9 +97,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    model_file = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_file, add_end=True)
-    return decode_pieces(encoded, model_file).select(
+    docs = read_table(spark, data_dir, "documents")
+    return round_trip_pieces(docs, tokenizer_path(PIECE_MODEL), add_end=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -62,6 +62,18 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))
 
 
+def round_trip_pieces(docs: DataFrame, model_file: str, *, add_end: bool = False) -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces``, with one Python worker per task instead of two."""
+    model = per_worker(docs.sparkSession, Path(model_file).read_bytes(), PieceModel)
+
+    def there_and_back(texts: pa.StringArray) -> list[pa.Array]:
+        ids = model().encode(texts, add_end)
+        return [ids, model().decode(ids)]
+
+    results = "ids array<int>, text string"
+    return map_texts(docs, there_and_back, results, slice_bytes=ENCODING_SLICE_BYTES)
+
+
 def merge_by_agenda(text: str, ranks: dict[str, int]) -> list[str]:
     """The symbols that remain of ``text`` when pairs are merged in the order of their ``ranks``."""
     rank_of, end = ranks.get, len(text)

@@ -10,7 +10,13 @@ from sentencepiece import SentencePieceProcessor
 
 from termsieve.llm import sentence_pieces
 from termsieve.llm.queries import sentencepiece_round_trip
-from termsieve.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, merge_by_agenda
+from termsieve.llm.sentence_pieces import (
+    PieceModel,
+    decode_pieces,
+    encode_pieces,
+    merge_by_agenda,
+    round_trip_pieces,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.made_up_texts import column_of, documents, odd_rows, scrambled_texts
@@ -56,6 +62,7 @@ def test_odd_rows(spark, piece_file, library):
     ids = [(key, library.encode(text or "")) for key, text in odd_rows()]
     expected = [(key, own, library.decode(own) if own else "") for key, own in ids]
     assert_rows(decode_pieces(encoded, piece_file), expected)
+    assert_rows(round_trip_pieces(documents(spark, odd_rows()), piece_file), expected)
     without_ids = frame(spark, [(1, None)], "doc_id bigint, ids array<int>")
     assert_rows(decode_pieces(without_ids, piece_file), [(1, None, "")])
 
