@@ -64,6 +64,12 @@ class Shard:
             sections["states"].reshape(-1, rans.LANES), sections["positions"], sections["words"]
         )
 
+    def places_of(self, first_id: int, last_id: int) -> tuple[int, int]:
+        """Start and stop of the documents with ids in a range. Those without an id come first."""
+        known, n_unknown = self.doc_ids.drop_null().to_numpy(), self.doc_ids.null_count
+        start, stop = known.searchsorted(first_id), known.searchsorted(last_id, "right")
+        return n_unknown + int(start), n_unknown + int(stop)
+
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The shard's ids from ``start`` to ``stop``. Only the spans that hold them are decoded."""
         n_ids = int(self.offsets[-1])

@@ -80,17 +80,23 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{path}/manifest")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 
     The ids are little-endian unsigned 32-bit integers. A damaged or missing shard is an error.
+    With ``between``, a first and a last ``doc_id``, only the spans of those documents are decoded.
     """
     shards = _read_shards(spark, path)
     starts = SideTable(read_manifest(spark, path).select(*_KEY, "shard_start"), is_stored=True)
     if shards.count() != starts.n_rows:
         raise ValueError(f"{path} does not hold the {starts.n_rows} shards of its manifest.")
+    if between:
+        starts_in_time = F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= between[1])
+        shards = shards.where(starts_in_time & (F.col("last_doc_id") >= between[0]))
     decoded = shards.select(*_KEY, "shard").mapInArrow(
-        _decode_shards,
+        lambda batches: _decode_shards(batches, between),
         "range_no long, shard_no long, doc_id long, offset long, n_tokens long, ids binary",
     )
     return decoded.join(starts.for_join(), _KEY).select(
@@ -136,17 +142,21 @@ def _shard_row(range_no: int, shard_no: int, rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([[value] for value in values], _SHARDS)
 
 
-def _decode_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for range_no, shard_no, data in zip(*batch.columns):
-            shard = Shard(data.as_py())
+def _decode_shards(
+    batches: Iterable[pa.RecordBatch], between: tuple[int, int] | None
+) -> Iterator[pa.RecordBatch]:
+    for range_no, shard_no, data in (row for batch in batches for row in zip(*batch.columns)):
+        shard = Shard(data.as_py())
+        first, stop = shard.places_of(*between) if between else (0, len(shard.doc_ids))
+        offsets = shard.offsets[first : stop + 1]
+        if first < stop:
             yield pa.record_batch(
                 {
-                    "range_no": pa.repeat(range_no, len(shard.doc_ids)),
-                    "shard_no": pa.repeat(shard_no, len(shard.doc_ids)),
-                    "doc_id": shard.doc_ids,
-                    "offset": shard.offsets[:-1],
-                    "n_tokens": np.diff(shard.offsets),
-                    "ids": binary_array(shard.ids(), shard.offsets),
+                    "range_no": pa.repeat(range_no, stop - first),
+                    "shard_no": pa.repeat(shard_no, stop - first),
+                    "doc_id": shard.doc_ids[first:stop],
+                    "offset": offsets[:-1],
+                    "n_tokens": np.diff(offsets),
+                    "ids": binary_array(shard.ids(offsets[0], offsets[-1]), offsets - offsets[0]),
                 }
             )

@@ -41,5 +41,6 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark, odd_documents_dir):
     assert (kept["exact_dedup"], kept["jaccard_join"]) == (n_rows - 3, n_rows - 1)
 
 
-def test_a_corpus_that_the_first_stage_empties(spark, odd_documents_dir):
-    assert_rows(corpus_pipeline.run(spark, odd_documents_dir), [])
+def test_a_corpus_that_the_first_stage_empties(spark, odd_documents_dir, tmp_path):
+    corpus_pipeline.main([odd_documents_dir, f"{tmp_path}/layout"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/layout"), [])

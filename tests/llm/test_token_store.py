@@ -73,6 +73,9 @@ def test_odd_rows_in_many_shards(spark, tmp_path, word_file, library_ids, nothin
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
     expected = [(key, [*library_ids(text), 1]) for key, text in odd_rows()]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+    for first, last in [(0, 0), (3, 9), (12, 99), (50, 60)]:
+        wanted = [row for row in rows if row.doc_id in range(first, last + 1)]
+        assert_rows(read_token_store(spark, path, between=(first, last)), wanted)
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         write_token_store(docs, path, word_file, end_id=1)
 
