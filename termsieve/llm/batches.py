@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -12,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termsieve.session import set_defaults
+
 # The arrays made from a slice are some tens of times its size.
 SLICE_BYTES = 2**20
 
+# Spark's own limit is ten thousand texts, which the JVM and the worker each hold more than once.
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 T = TypeVar("T")
 
 
@@ -39,7 +45,13 @@ def map_texts(
         for batch, texts in text_slices(batches, slice_bytes):
             yield pa.record_batch([*batch.select(keep).columns, *function(texts)], arrow_schema)
 
-    return rows.select(*dict.fromkeys([*keep, "text"])).mapInArrow(apply, schema)
+    return map_batches(rows.select(*dict.fromkeys([*keep, "text"])), apply, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, unless the session has a limit of its own."""
+    set_defaults(rows.sparkSession, _BATCH_LIMIT)
+    return rows.mapInArrow(function, schema)
 
 
 def text_slices(
@@ -48,7 +60,9 @@ def text_slices(
     """Cut batches between rows. Each slice comes with its ``text`` column, nulls made empty."""
     for batch in batches:
         texts = non_null_texts(batch["text"])
-        for start, stop in runs_of_weight(pc.binary_length(texts).to_numpy(), slice_bytes):
+        offsets = offsets_of(pc.binary_length(texts).to_numpy())
+        even_cuts = np.linspace(0, offsets[-1], round(offsets[-1] / slice_bytes) + 1)[1:-1]
+        for start, stop in pairwise(sorted({0, *offsets.searchsorted(even_cuts), len(batch)})):
             yield batch[start:stop], texts[start:stop]
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.batches import code_points, map_texts, starts_of_runs, text_slices
+from termsieve.llm.batches import code_points, map_batches, map_texts, starts_of_runs, text_slices
 from termsieve.operators.ranking import top_per_group
 from termsieve.session import checkpoint
 
@@ -44,7 +44,7 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFr
     counts = (
         docs.where(F.col("lang").isNotNull())
         .select("lang", "text")
-        .mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
+        .transform(map_batches, _count_by_language, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )

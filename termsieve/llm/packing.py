@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termsieve.llm.batches import binary_array, non_null_texts, text_slices
+from termsieve.llm.batches import binary_array, map_batches, non_null_texts, text_slices
 from termsieve.llm.segments import ENCODING_SLICE_BYTES, with_end_id
 from termsieve.llm.tokenizer_files import shared_encoder
 
@@ -97,7 +97,7 @@ def encode_examples(
 
     return (
         docs.select(F.col("doc_id").cast("bigint"), "text", *filter(None, [prompt]))
-        .mapInArrow(encode, "doc_id bigint, asked binary, answer binary")
+        .transform(map_batches, encode, "doc_id bigint, asked binary, answer binary")
         .select(
             "doc_id",
             F.expr(f"length(asked) div {_ID_BYTES}").alias("n_prompt"),
@@ -142,7 +142,7 @@ def pack_examples(
         .repartition("draw")
         .sortWithinPartitions("draw", "doc_id", "n_prompt")
         .drop("draw")
-        .mapInArrow(pack, from_arrow_schema(_PLACED))
+        .transform(map_batches, pack, from_arrow_schema(_PLACED))
     )
 
 

@@ -11,7 +11,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from termsieve.llm.batches import binary_array, bytes_of, offsets_of, starts_of_runs, text_slices
+from termsieve.llm.batches import (
+    binary_array,
+    bytes_of,
+    map_batches,
+    offsets_of,
+    starts_of_runs,
+    text_slices,
+)
 from termsieve.llm.words import hashed_words, window_hashes
 
 _SHINGLES_PER_BUCKET = 2_000_000
@@ -75,13 +82,7 @@ def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> Data
             )
 
     def find_private(bucket: pa.Table) -> pa.Table:
-        keys, owners = _unpacked(bucket["keys"], np.uint32), _unpacked(bucket["owners"], np.int64)
-        keys, order = _sorted_with_order(keys)
-        owners, starts = owners[order], starts_of_runs(keys)
-        is_private = np.ones(len(starts), bool)
-        contested = np.flatnonzero((keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1]))
-        is_private[np.searchsorted(starts, contested, "right") - 1] = False
-        owners, counts = np.unique(owners[starts[is_private]], return_counts=True)
+        owners, counts = np.unique(_sole_owners(bucket), return_counts=True)
         counts = counts.astype(np.uint32)
         return pa.table(_packed(_buckets(owners, n_buckets), owners=owners, counts=counts))
 
@@ -94,7 +95,7 @@ def count_private_shingles(docs: DataFrame, width: int, n_shingles: int) -> Data
 
     return (
         docs.select("text")
-        .mapInArrow(scatter, "bucket bigint, keys binary, owners binary")
+        .transform(map_batches, scatter, "bucket bigint, keys binary, owners binary")
         .groupBy("bucket")
         .applyInArrow(find_private, "bucket bigint, owners binary, counts binary")
         .groupBy("bucket")
@@ -122,16 +123,26 @@ def _first_two_owners(sets: ShingleSets, sent_twice: np.ndarray) -> tuple[np.nda
     return shingles[is_needed], owners[is_needed]
 
 
+def _sole_owners(bucket: pa.Table) -> np.ndarray:
+    """The owner of each key that has only one."""
+    keys, order = _sorted_with_order(_unpacked(bucket["keys"], np.uint32))
+    owners = _unpacked(bucket["owners"], np.int64)[order]
+    is_repeat = keys[1:] == keys[:-1]
+    is_sole = np.append(True, ~is_repeat)
+    is_sole[keys.searchsorted(keys[1:][is_repeat & (owners[1:] != owners[:-1])])] = False
+    return owners[is_sole]
+
+
 def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes.view(np.uint64) >> _HALF) * np.uint64(n_buckets) >> _HALF
 
 
 def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable sort of 32-bit keys. Positions in the low bits are faster than ``argsort``."""
-    both = keys.astype(np.uint64) << _HALF
-    both |= np.arange(len(keys), dtype=np.uint64)
-    both.sort()
-    return (both >> _HALF).astype(np.uint32), both.astype(np.uint32)
+    both = np.empty((len(keys), 2), "<u4")
+    both[:, 0], both[:, 1] = np.arange(len(keys), dtype=np.uint32), keys
+    both.view("<u8").ravel().sort()
+    return both[:, 1], both[:, 0]
 
 
 def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
