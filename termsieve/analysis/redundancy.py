@@ -79,8 +79,11 @@ def low_redundancy_terms(corpus: Corpus, selection: DataFrame, n_picks: int = 15
     )
     second = candidates.for_join("category", "term", "rank").toDF("category", "term_b", "rank_b")
     overlap = F.abs(TwoByTwo("n_both", "n_a", "n_b").phi)
+    dictionary = Dictionary.of_selection(candidates.rows)
+    indexed = candidates.rows.join(dictionary.terms.for_join("term", "term_index"), "term")
+    categories = indexed.groupBy("term_index").agg(F.collect_list("category"))
     return (
-        _shared_reviews(corpus, Dictionary.of_selection(candidates.rows))
+        _shared_reviews(corpus, dictionary, candidates.hint(categories))
         .select("term_a", "term_b", overlap.alias("overlap"))
         .join(first, "term_a")
         .join(second, ["category", "term_b"])
@@ -92,12 +95,14 @@ def low_redundancy_terms(corpus: Corpus, selection: DataFrame, n_picks: int = 15
     )
 
 
-def _shared_reviews(corpus: Corpus, dictionary: Dictionary) -> DataFrame:
+def _shared_reviews(
+    corpus: Corpus, dictionary: Dictionary, groups: DataFrame | None = None
+) -> DataFrame:
     """``n_both``, ``n_a``, ``n_b`` and ``n_docs`` of terms ``term_a <= term_b`` that ever meet."""
     vectors = dictionary.encode(corpus.words().select("words"), "words").select("indices")
     terms = dictionary.terms.for_join("term_index", "term", "n_t", "n_docs")
     return (
-        cross_products(vectors)
+        cross_products(vectors, groups)
         .join(terms.toDF("i", "term_a", "n_a", "n_docs"), "i")
         .join(terms.drop("n_docs").toDF("j", "term_b", "n_b"), "j")
     )

@@ -21,16 +21,20 @@ _SUMS_PER_BATCH = 100_000
 _SUM_COLUMNS = {"i": "int", "j": "int", "n_both": "bigint", "dot": "double"}
 
 
-def cross_products(vectors: DataFrame) -> DataFrame:
+def cross_products(vectors: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """One row per two features ``i <= j`` that share a vector; ``n_both`` counts those vectors.
 
     ``vectors`` has the ascending array ``indices``. If it also has ``values``, the result has
-    ``dot``, the sum of the two features' products.
+    ``dot``, the sum of the two features' products. If ``groups`` gives each feature an array of
+    names, pairs without a common name are dropped before they are added up.
     """
     inputs = [name for name in ("indices", "values") if name in vectors.columns]
     sums = ["n_both", "dot"][: len(inputs)]
     schema = ", ".join(f"{name} {_SUM_COLUMNS[name]}" for name in ["i", "j", *sums])
     partial = vectors.select(inputs).mapInArrow(_multiply_blocks, schema)
+    if groups is not None:
+        partial = partial.join(groups.toDF("i", "of_i"), "i").join(groups.toDF("j", "of_j"), "j")
+        partial = partial.where(F.arrays_overlap("of_i", "of_j"))
     return partial.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in sums))
 
 
