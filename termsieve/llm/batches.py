@@ -18,8 +18,11 @@ from termsieve.session import set_defaults
 # The arrays made from a slice are some tens of times its size.
 SLICE_BYTES = 2**20
 
-# Spark's own limit is ten thousand texts, which the JVM and the worker each hold more than once.
-_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Spark's own limits are thousands of texts, which the JVM and the worker each hold more than once.
+_BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 
 T = TypeVar("T")
 
@@ -49,8 +52,8 @@ def map_texts(
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with batches of a few megabytes, unless the session has a limit of its own."""
-    set_defaults(rows.sparkSession, _BATCH_LIMIT)
+    """``mapInArrow`` with batches of a few megabytes, unless the session has limits of its own."""
+    set_defaults(rows.sparkSession, _BATCH_LIMITS)
     return rows.mapInArrow(function, schema)
 
 

@@ -70,7 +70,8 @@ def similar_components(
     rows = checkpoint(map_texts(docs, describe, description, keep=["doc_id", "row_key"]))
     with temporary_tables(docs.sparkSession, "jaccard") as store:
         nodes = store(_nodes(docs, rows, width, percent))
-        sets = store(_fetch_sets(docs, nodes.where("may_link"), width))
+        # Hashes do not compress, and a checkpoint is read a row at a time.
+        sets = checkpoint(_fetch_sets(docs, nodes.where("may_link"), width))
         members = _with_root(nodes, _TiledJoin(sets, percent, tile_shingles, store).roots())
         components = members.groupBy("root").agg(F.min("first_id").alias("component_id"), _n_uses())
         named = _look_up(members, store(components), "root")

@@ -18,9 +18,9 @@ from termsieve.llm.batches import binary_array, bytes_of, list_array
 IDS = pa.list_(pa.int32())
 
 # Larger slices repeat more of their own segments, which then need no lookup.
-ENCODING_SLICE_BYTES = 4 * 2**20
+ENCODING_SLICE_BYTES = 2 * 2**20
 
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 16 * 2**20
 _SEGMENTS_PER_CALL = 4096
 
 
@@ -29,7 +29,7 @@ class SegmentEncoder:
 
     ``may_cut[a, b]`` says whether a text may be cut between a character that ends with the UTF-8
     byte ``a`` and one that starts with ``b``. Once ``memory_bytes`` are remembered, the later and
-    thus rarer half is forgotten, which costs time but changes no result.
+    thus rarer part is forgotten, which costs time but changes no result.
     """
 
     def __init__(
@@ -47,6 +47,8 @@ class SegmentEncoder:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
+        # Arrow would keep the outgrown copies of what is remembered, though none fits again.
+        pa.default_memory_pool().release_unused()
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -58,9 +60,9 @@ class SegmentEncoder:
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
-        if self._segments.nbytes + self._ids.nbytes > self._memory_bytes:
-            half = len(self._segments) // 2
-            self._segments, self._ids = self._segments[:half], self._ids[:half]
+        while len(self._segments) and self._segments.nbytes + self._ids.nbytes > self._memory_bytes:
+            n_kept = len(self._segments) * 3 // 4
+            self._segments, self._ids = self._segments[:n_kept], self._ids[:n_kept]
 
         wanted_as = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(wanted_as >= 0)

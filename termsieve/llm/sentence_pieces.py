@@ -28,6 +28,9 @@ from termsieve.llm.segments import ENCODING_SLICE_BYTES, SegmentEncoder, with_en
 _SPACE_MARK = "▁"
 _IDS_PER_SLICE = 2**20
 
+# A segment is costly to merge and check, so many are remembered.
+_MEMORY_BYTES = 48 * 2**20
+
 # Appended to a model file, this protocol buffer field turns normalization off: an empty character
 # map, no dummy prefix and no removal of white space.
 _WITHOUT_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -127,7 +130,8 @@ class PieceModel:
         for pair in {pair for piece in self._piece_ids for pair in pairwise(piece.encode())}:
             may_cut[pair] = False
         # Without byte pieces, a run of unknown characters is one id, and so must stay together.
-        self._encoder = SegmentEncoder(may_cut & bool(self._byte_ids), self._encode_segments)
+        may_cut &= bool(self._byte_ids)
+        self._encoder = SegmentEncoder(may_cut, self._encode_segments, _MEMORY_BYTES)
 
     def encode(self, texts: pa.StringArray, add_end: bool = False) -> pa.ListArray:
         """The ids of each of one or more texts."""
