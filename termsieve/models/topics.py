@@ -31,7 +31,7 @@ def learn_topics(
     n_leading: int = 10,
     *,
     first_passes: int = 5,
-    tolerance: float = 0.01,
+    tolerance: float = 0.002,
     seed: int = 0,
 ) -> DataFrame:
     """A row per topic and category, with the topic's ``leading_terms`` and its ``weight`` there.
@@ -41,7 +41,7 @@ def learn_topics(
     ``corpus``.
 
     The model is fitted with ``first_passes`` passes over all reviews. That number is doubled until
-    doing so lowers the log perplexity by less than the share ``tolerance``.
+    the added passes lower the log perplexity by less than the share ``tolerance`` each.
     """
     spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
@@ -70,7 +70,7 @@ def _settled_fit(search: LDA, vectors: DataFrame, n_passes: int, tolerance: floa
     while True:
         model = search.fit(vectors, {search.maxIter: n_passes})
         perplexity = model.logPerplexity(vectors)
-        if before - perplexity <= tolerance * abs(perplexity):
+        if before - perplexity <= tolerance * abs(perplexity) * n_passes / 2:
             return model
         before, n_passes = perplexity, 2 * n_passes
 
