@@ -1,11 +1,20 @@
-"""Topics over the dictionary terms, by latent Dirichlet allocation."""
+"""Topics over the dictionary terms, by latent Dirichlet allocation.
+
+The fit is batch variational Bayes (Blei et al., 2003). In each pass the tasks infer their reviews'
+topic shares and add up how often each topic is expected to have produced each term; Spark sums
+those tallies by term. MLlib can neither watch nor resume a fit, so it could only find out when to
+stop by fitting again and again.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +32,12 @@ TOPIC_SCHEMA = (
 # that the corpus's commonest words do not lead every topic (Sievert and Shirley, 2014).
 _FREQUENCY_DISCOUNT = 0.4
 
+# A review is settled once so many steps have moved less than this share of its words.
+_STEPS_PER_CHECK = 5
+_SETTLED_SHARE = 0.01
+
+_REVIEWS_PER_SLICE = 2048
+
 
 def learn_topics(
     corpus: Corpus,
@@ -40,49 +55,151 @@ def learn_topics(
     dictionary term, so a category's weights sum to 1. The dictionary must have been selected from
     ``corpus``.
 
-    The model is fitted with ``first_passes`` passes over all reviews. That number is doubled until
-    the added passes lower the log perplexity by less than the share ``tolerance`` each.
+    After ``first_passes`` passes over all reviews, the fit ends as soon as a pass lowers the log
+    perplexity by less than the share ``tolerance``, and by no more than the pass before.
     """
     spark = corpus.reviews.sparkSession
     if dictionary.size == 0:
         return empty_table(spark, TOPIC_SCHEMA)
 
     tokens = corpus.tokens(corpus.min_length).select("category", "tokens")
-    vectors = checkpoint(dictionary.vectorize(tokens, "tokens"))
-    vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-    # Every pass sees all reviews, so the first ones need no damping.
-    search = LDA(k=n_topics, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = _settled_fit(search, vectors, first_passes, tolerance)
-
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
-    weights = (
-        model.transform(vectors)
-        .select("category", shares)
+    vectors = checkpoint(dictionary.encode(tokens, "tokens")).where(F.size("indices") > 0)
+    start = np.random.default_rng(seed).gamma(100, 0.01, (n_topics, dictionary.size))
+    topics = _fit(vectors.select("indices", "values"), start, first_passes, tolerance)
+    leading = _leading_terms(topics, dictionary, n_leading)
+    return leading.join(_category_weights(vectors, topics), "topic_no")
+
+
+def _fit(vectors: DataFrame, topics: np.ndarray, first_passes: int, tolerance: float) -> np.ndarray:
+    """Improve ``topics``, a row of Dirichlet parameters over the terms for each topic."""
+    before, last_gain = math.inf, math.inf
+    for n_passes in count(1):
+        topics, surprise = _one_pass(vectors, topics)
+        gain = before - surprise
+        # Topics that start alike part slowly at first, so a small but growing gain is no end.
+        if n_passes >= first_passes and gain <= min(tolerance * abs(surprise), last_gain):
+            return topics
+        before, last_gain = surprise, gain
+
+
+def _one_pass(vectors: DataFrame, topics: np.ndarray) -> tuple[np.ndarray, float]:
+    """The next topics, and the negative log likelihood of the reviews under these."""
+    names = ["surprise", *(f"topic_{number}" for number in range(len(topics)))]
+    shared = vectors.sparkSession.sparkContext.broadcast(topics)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _tallies(batches, shared.value)
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], ["term", *names])
+
+    sums = (
+        vectors.mapInArrow(tally, ", ".join(["term bigint", *(f"{n} double" for n in names)]))
+        .groupBy("term")
+        .sum(*names)
+        .toArrow()
+    )
+    shared.destroy()
+    terms, surprises, *uses = (column.to_numpy() for column in sums.columns)
+    following = np.full_like(topics, 1 / len(topics))
+    following[:, terms] += uses
+    return following, surprises.sum()
+
+
+def _category_weights(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(_affinities(topics))
+
+    def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for reviews in _slices(batches):
+            mixtures = _mixtures(_Bags.of(reviews), shared.value)
+            shares = (mixtures / mixtures.sum(axis=0)).T
+            yield pa.record_batch({"category": reviews["category"], "shares": list(shares)})
+
+    return (
+        vectors.mapInArrow(infer, "category string, shares array<double>")
+        .select("category", F.posexplode("shares").alias("topic_no", "share"))
         .groupBy("topic_no", "category")
         .agg(F.avg("share").alias("weight"), F.count("*").alias("n_reviews"))
     )
-    return _leading_terms(model, dictionary, n_leading).join(weights, "topic_no")
-
-
-def _settled_fit(search: LDA, vectors: DataFrame, n_passes: int, tolerance: float) -> LDAModel:
-    """MLlib cannot resume a fit, but with doubling all earlier fits cost less than the last."""
-    before = math.inf
-    while True:
-        model = search.fit(vectors, {search.maxIter: n_passes})
-        perplexity = model.logPerplexity(vectors)
-        if before - perplexity <= tolerance * abs(perplexity) * n_passes / 2:
-            return model
-        before, n_passes = perplexity, 2 * n_passes
-
-
-def _leading_terms(model: LDAModel, dictionary: Dictionary, n_leading: int) -> DataFrame:
-    terms = (
-        model.describeTopics(dictionary.size)
-        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-        .toDF("topic_no", "term_index", "probability")
-        .join(dictionary.terms.for_join("term_index", "term", "n_t"), "term_index")
-    )
-    relevance = F.col("probability") / F.pow("n_t", _FREQUENCY_DISCOUNT)
+
+
+def _leading_terms(topics: np.ndarray, dictionary: Dictionary, n_leading: int) -> DataFrame:
+    cells = np.indices(topics.shape, np.int32).reshape(2, -1)
+    table = pa.table([*cells, topics.ravel()], ["topic_no", "term_index", "n_uses"])
+    known = dictionary.terms.for_join("term_index", "term", "n_t")
+    terms = known.sparkSession.createDataFrame(table).join(known, "term_index")
+    relevance = F.col("n_uses") / F.pow("n_t", _FREQUENCY_DISCOUNT)
     leading = top_per_group(terms, ["topic_no"], [relevance.desc(), "term"], n_leading)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return leading.groupBy("topic_no").agg(joined(in_rank_order).alias("leading_terms"))
+
+
+class _Bags(NamedTuple):
+    """Some reviews' ``terms`` and their ``counts`` end to end, and how many each review has."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, reviews: pa.RecordBatch) -> _Bags:
+        terms, counts = (reviews[name].flatten().to_numpy() for name in ("indices", "values"))
+        return cls(terms, counts, reviews["indices"].value_lengths().to_numpy())
+
+    def only(self, is_kept: np.ndarray) -> _Bags:
+        entries = np.repeat(is_kept, self.sizes)
+        return _Bags(self.terms[entries], self.counts[entries], self.sizes[is_kept])
+
+    def apportion(self, mixtures: np.ndarray, own_affinities: np.ndarray) -> np.ndarray:
+        """Divide each count among the topics, by its review's mixture and its term's affinities."""
+        parts = np.repeat(_exp_digamma(mixtures), self.sizes, axis=1)
+        parts *= own_affinities
+        parts *= self.counts / parts.sum(axis=0)
+        return parts
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], topics: np.ndarray) -> np.ndarray:
+    """For each term, its negative log likelihood and then its expected uses by each topic."""
+    affinities, chances = _affinities(topics), topics / topics.sum(axis=1, keepdims=True)
+    totals = np.zeros((1 + len(topics), topics.shape[1]))
+    for bags in map(_Bags.of, _slices(batches)):
+        mixtures = _mixtures(bags, affinities)
+        shares = np.repeat(mixtures / mixtures.sum(axis=0), bags.sizes, axis=1)
+        surprises = -bags.counts * np.log((shares * chances[:, bags.terms]).sum(axis=0))
+        uses = bags.apportion(mixtures, affinities[:, bags.terms])
+        for total, amounts in zip(totals, [surprises, *uses]):
+            np.add.at(total, bags.terms, amounts)
+    return totals
+
+
+def _mixtures(bags: _Bags, affinities: np.ndarray) -> np.ndarray:
+    """A column of Dirichlet parameters over the topics for each review, each settled on its own."""
+    prior, unsettled = 1 / len(affinities), np.arange(len(bags.sizes))
+    mixtures = np.ones((len(affinities), len(unsettled)))
+    while len(unsettled):
+        own_affinities, starts = affinities.take(bags.terms, 1), bags.sizes.cumsum() - bags.sizes
+        before = after = mixtures.take(unsettled, 1)
+        for _ in range(_STEPS_PER_CHECK):
+            after = prior + np.add.reduceat(bags.apportion(after, own_affinities), starts, axis=1)
+        mixtures[:, unsettled] = after
+        moves = np.abs(after - before).sum(axis=0) / 2 > _SETTLED_SHARE * after.sum(axis=0)
+        bags, unsettled = bags.only(moves), unsettled[moves]
+    return mixtures
+
+
+def _affinities(topics: np.ndarray) -> np.ndarray:
+    """The geometric mean of each term's probability in each topic."""
+    return _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """To four digits, by the asymptotic series two steps further up; it never vanishes."""
+    middle = values + 1.5
+    return (middle + 1 / (24 * middle + 3.4 / middle)) * np.exp(
+        np.maximum(-1 / values - 1 / (values + 1), -200)
+    )
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _REVIEWS_PER_SLICE):
+            yield batch[start : start + _REVIEWS_PER_SLICE]

@@ -223,6 +223,23 @@ def test_topics_recover_planted_themes(spark):
     assert main_topics == {name: set(words) for name, words in themes.items()}
 
 
+def test_topics_depend_on_no_partitioning_or_memory_limit(spark, configure, request):
+    chance = random.Random(2)
+    words = "wave sail tide mast barn plough hay goat".split()
+    reviews = [(f"c{n % 3}", " ".join(chance.choices(words[n % 3 :], k=6))) for n in range(90)]
+    corpus = corpus_of(spark, reviews)
+
+    def learned() -> dict:
+        dictionary = Dictionary.of_selection(select_terms(count_terms(corpus)))
+        rows = topics.learn_topics(corpus, dictionary, n_topics=3, n_leading=2).collect()
+        return {(row.topic_no, row.leading_terms, row.category): row.weight for row in rows}
+
+    usual = learned()
+    request.getfixturevalue("nothing_is_small")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert len(usual) == 9 and learned() == pytest.approx(usual)
+
+
 def test_vectors_for_mllib_are_the_same_from_a_joined_dictionary(spark, either_path):
     corpus = corpus_of(spark, [*PETS, ("dog", None)])
     dictionary = Dictionary.of_selection(select_terms(count_terms(corpus)))
