@@ -5,8 +5,8 @@ the dot-product heuristic: of the pieces that still fit, take the one whose dema
 the direction of the room that is left, both as shares of the limits. See Panigrahy et al.,
 "Heuristics for Vector Bin Packing" (2011).
 
-Examples and pieces hold their ``ids`` as little-endian unsigned 32-bit integers. ``n_prompt`` says
-how many of the first ids bear no loss.
+Examples and pieces hold their ``ids`` as little-endian unsigned 32-bit integers. Their
+``loss_mask`` has a byte for each id, 1 if it bears loss and 0 if not, or is null if all of them do.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termsieve.llm.batches import binary_array, map_batches, non_null_texts, text_slices
-from termsieve.llm.segments import ENCODING_SLICE_BYTES, with_end_id
-from termsieve.llm.tokenizer_files import shared_encoder
+from termsieve.llm.batches import map_batches
 
 POOL_SIZE = 1024
 
 _ID_BYTES = 4
+_EXAMPLE = ("doc_id", "ids", "loss_mask")
 _PIECES_PER_BATCH = 1024
 
 # A sequence's id is its partition above this many bits of its number there.
@@ -50,62 +49,41 @@ class Limits:
 
 
 class Piece(NamedTuple):
-    """The ``length`` ids of an example that follow its first ``start``."""
+    """The ``length`` ids of an example that follow its first ``start``; ``n_loss`` bear loss."""
 
     doc_id: int | None
     start: int
     length: int
     doc_tokens: int
-    n_prompt: int
+    n_loss: int
     ids: bytes
+    loss_mask: bytes | None
 
     def part(self, start: int, stop: int) -> Piece:
         """The ids from ``start`` to ``stop``, as a piece of their own."""
+        mask = self.loss_mask and self.loss_mask[start:stop]
         return self._replace(
             start=self.start + start,
             length=stop - start,
-            n_prompt=max(min(self.n_prompt, stop) - start, 0),
+            n_loss=mask.count(1) if mask else stop - start,
             ids=self.ids[start * _ID_BYTES : stop * _ID_BYTES],
+            loss_mask=mask,
         )
 
+    def furthest_stop(self, start: int, tokens: int, loss: int) -> int:
+        """Where the longest part from ``start`` ends that fits this room."""
+        if self.loss_mask is None:
+            return min(self.length, start + min(tokens, loss))
+        bearing = np.frombuffer(self.loss_mask, np.uint8)[start : start + tokens].cumsum()
+        return start + int(bearing.searchsorted(loss, "right"))
+
 
 _PLACED = pa.schema(
-    (name, pa.binary() if name == "ids" else pa.int64())
+    (name, pa.binary() if name in ("ids", "loss_mask") else pa.int64())
     for name in (*Piece._fields, "sequence_id", "offset")
 )
 
 
-def encode_examples(
-    docs: DataFrame, tokenizer_file: str, end_id: int, *, prompt: str | None = None
-) -> DataFrame:
-    """``doc_id``, ``n_prompt`` and ``ids``: the column ``prompt``, if any, the text and ``end_id``.
-
-    A null prompt or text is empty, so every example has at least its end id.
-    """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
-
-    def packed(ids: pa.ListArray) -> pa.BinaryArray:
-        return binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, ENCODING_SLICE_BYTES):
-            columns = {"doc_id": batch["doc_id"], "asked": pa.repeat(b"", len(batch))}
-            if prompt:
-                columns["asked"] = packed(encoder().encode(non_null_texts(batch[prompt])))
-            columns["answer"] = packed(with_end_id(encoder().encode(texts), end_id))
-            yield pa.record_batch(columns)
-
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), "text", *filter(None, [prompt]))
-        .transform(map_batches, encode, "doc_id bigint, asked binary, answer binary")
-        .select(
-            "doc_id",
-            F.expr(f"length(asked) div {_ID_BYTES}").alias("n_prompt"),
-            F.concat("asked", "answer").alias("ids"),
-        )
-    )
-
-
 def pack_examples(
     examples: DataFrame,
     limits: Limits = Limits(),
@@ -117,7 +95,8 @@ def pack_examples(
 
     An example stays whole unless it exceeds a limit on its own. With ``most_padding``, a sequence
     that would have more padding than that is filled up with the start of one more example. Every id
-    lies in exactly one piece, so an example without ids has none.
+    lies in exactly one piece, so an example without ids has none. A mask that does not match its
+    ids is an error.
 
     Examples are dealt out and ordered by a hash of their content, which mixes the sources and lets
     a repeated task build the same sequences. Each task chooses among ``pool_size`` pieces at a
@@ -133,37 +112,37 @@ def pack_examples(
 
     return (
         examples.where(F.length("ids") > 0)
-        .select(
-            F.xxhash64("doc_id", "ids").alias("draw"),
-            "doc_id",
-            F.coalesce("n_prompt", F.lit(0)).alias("n_prompt"),
-            "ids",
-        )
+        .select(F.xxhash64(*_EXAMPLE).alias("draw"), *_EXAMPLE)
         .repartition("draw")
-        .sortWithinPartitions("draw", "doc_id", "n_prompt")
+        .sortWithinPartitions("draw", "doc_id")
         .drop("draw")
         .transform(map_batches, pack, from_arrow_schema(_PLACED))
     )
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``n_tokens``, its ``ids`` and the layout of its ``segments``.
+    """One row per sequence: ``n_tokens``, ``ids``, ``loss_mask`` and the layout of ``segments``.
 
     ``pad_id`` fills the ids up to the token limit, unless their number is a power of two already.
+    The mask is never null, and padding bears no loss.
     """
-    entry = F.struct("offset", "length", "n_prompt", "doc_id", "ids")
-    in_order = F.sort_array(F.collect_list(entry))
     n_padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(limits.tokens - F.col("n_tokens"))
-    padding = F.repeat(F.lit(pad_id.to_bytes(_ID_BYTES, "little").hex()), n_padding.cast("int"))
-    ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
+
+    def padded(field: str, filler: bytes) -> Column:
+        values = F.aggregate(F.col("pieces")[field], F.lit(b""), lambda a, b: F.concat(a, b))
+        return F.concat(values, _repeated(filler, n_padding)).alias(field)
+
+    mask = F.coalesce("loss_mask", _repeated(b"\1", F.col("length"))).alias("loss_mask")
+    entry = F.struct("offset", "length", "n_loss", "doc_id", "ids", mask)
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+        .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(entry)).alias("pieces"))
         .select(
             "sequence_id",
             "n_tokens",
-            F.concat(ids, F.unhex(padding)).alias("ids"),
-            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
+            padded("ids", pad_id.to_bytes(_ID_BYTES, "little")),
+            padded("loss_mask", b"\0"),
+            F.transform("pieces", lambda one: one.dropFields("ids", "loss_mask")).alias("segments"),
         )
     )
 
@@ -178,11 +157,11 @@ def fill_sequences(
         while tokens and (segments := limits.segments - len(sequence)):
             piece = pool.take_best(tokens, segments, loss)
             if piece is None and most_padding is not None and min(tokens, loss) > most_padding:
-                piece = pool.take_start(min(tokens, loss))
+                piece = pool.take_start(tokens, loss)
             if piece is None:
                 break
             sequence.append(piece)
-            tokens, loss = tokens - piece.length, loss - (piece.length - piece.n_prompt)
+            tokens, loss = tokens - piece.length, loss - piece.n_loss
         if not sequence:
             return
         yield sequence
@@ -210,32 +189,38 @@ class _Pool:
         self._put(slot, next(self._coming, None))
         return piece
 
-    def take_start(self, length: int) -> Piece | None:
-        """The first ids of the longest piece, when no piece fits whole."""
+    def take_start(self, tokens: int, loss: int) -> Piece | None:
+        """As much of the longest piece as fits this room, when no piece fits whole."""
         slot = self._demands[0].argmax()
         if (piece := self._pieces[slot]) is None:
             return None
+        length = piece.furthest_stop(0, tokens, loss)
         self._put(slot, piece.part(length, piece.length))
         return piece.part(0, length)
 
     def _put(self, slot: int, piece: Piece | None) -> None:
         self._pieces[slot] = piece
-        self._demands[:, slot] = (piece.length, 1, piece.length - piece.n_prompt) if piece else 0
+        self._demands[:, slot] = (piece.length, 1, piece.n_loss) if piece else 0
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[Piece]:
     """Cut each example into as few pieces as fit an empty sequence."""
     for batch in batches:
-        for doc_id, n_prompt, ids in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
-            ids, start = ids.as_py(), 0
-            length = len(ids) // _ID_BYTES
-            whole = Piece(doc_id, 0, length, length, n_prompt, ids)
+        for doc_id, ids, mask in zip(*(batch[name].to_pylist() for name in _EXAMPLE)):
+            start, length = 0, len(ids) // _ID_BYTES
+            if mask is not None and (len(mask) != length or mask.strip(b"\0\1")):
+                raise ValueError(f"The loss mask of example {doc_id} needs a 0 or 1 for each id.")
+            whole = Piece(doc_id, 0, length, length, mask.count(1) if mask else length, ids, mask)
             while start < length:
-                stop = min(length, start + limits.tokens, max(start, n_prompt) + limits.loss_tokens)
+                stop = whole.furthest_stop(start, limits.tokens, limits.loss_tokens)
                 yield whole.part(start, stop)
                 start = stop
 
 
+def _repeated(value: bytes, times: Column) -> Column:
+    return F.unhex(F.repeat(F.lit(value.hex()), times.cast("int")))
+
+
 def _placed(sequence: list[Piece], sequence_id: int) -> Iterator[tuple]:
     offset = 0
     for piece in sequence:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from termsieve.llm.attention import GatedAttention
 from termsieve.llm.exact_dedup import DedupIndex
+from termsieve.llm.examples import encode_examples
 from termsieve.llm.jaccard_join import similar_components
 from termsieve.llm.language_id import identify_languages, learn_profiles
 from termsieve.llm.license_scan import detect_licenses, summarize_licenses
-from termsieve.llm.packing import Limits, encode_examples, pack_examples
+from termsieve.llm.packing import Limits, pack_examples
 from termsieve.llm.quality_classifier import KEEP_THRESHOLD, fit_quality_model, score_quality
 from termsieve.llm.quality_rules import BASE_POLICY, apply_policy, store_ledger
 from termsieve.llm.sentence_pieces import round_trip_pieces

@@ -6,27 +6,26 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
-from termsieve.llm.packing import (
-    Limits,
-    Piece,
-    assemble_sequences,
-    encode_examples,
-    fill_sequences,
-    pack_examples,
-)
+from termsieve.llm.examples import EXAMPLE_SCHEMA, encode_dialogues, encode_examples
+from termsieve.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_examples
 from termsieve.llm.queries import packed_pieces
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up_texts import column_of, documents, odd_rows
 
-EXAMPLES = "doc_id bigint, n_prompt bigint, ids binary"
+DIALOGUES = "doc_id bigint, turns array<struct<role: string, text: string>>"
 
 
 def as_bytes(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def mask_of(n_prompt: int, length: int) -> bytes:
+    return bytes(n_prompt).ljust(length, b"\1")
+
+
 def runs_by(pieces, key: str, position: str) -> dict:
     """The pieces of each document or sequence in order, which must follow on from 0."""
     runs = defaultdict(list)
@@ -38,7 +37,7 @@ def runs_by(pieces, key: str, position: str) -> dict:
 
 def test_the_dot_product_pairs_demands_that_complement_each_other():
     prompts = [0, 0, 5, 5]
-    pieces = (Piece(number, 0, 5, 5, n, bytes(20)) for number, n in enumerate(prompts))
+    pieces = (Piece(no, 0, 5, 5, 5 - n, bytes(20), mask_of(n, 5)) for no, n in enumerate(prompts))
     sequences = fill_sequences(pieces, Limits(tokens=10, segments=4, loss_tokens=5), None, 4)
     assert [[piece.doc_id for piece in one] for one in sequences] == [[0, 2], [1, 3]]
 
@@ -47,21 +46,27 @@ def test_the_dot_product_pairs_demands_that_complement_each_other():
 def test_instruction_data_keeps_all_three_limits(spark, most_padding):
     chance, limits = random.Random(0), Limits(tokens=64, segments=4, loss_tokens=40)
     lengths = [chance.choice([1, 3, 10, 25, 40, 64, 150]) for _ in range(400)]
-    rows = [(no, chance.randint(0, n), as_bytes(range(no, no + n))) for no, n in enumerate(lengths)]
-    examples = frame(spark, [*rows, (-1, None, None), (-2, 0, b"")], EXAMPLES)
+
+    def any_mask(n: int) -> bytes | None:
+        scattered = bytes(chance.choices([0, 1], k=n))
+        return chance.choice([None, mask_of(chance.randint(0, n), n), scattered])
+
+    rows = [(no, as_bytes(range(no, no + n)), any_mask(n)) for no, n in enumerate(lengths)]
+    examples = frame(spark, [*rows, (-1, None, None), (-2, b"", b"")], EXAMPLE_SCHEMA)
     packed = pack_examples(examples, limits, most_padding=most_padding, pool_size=32)
     pieces = packed.collect()
 
     for sequence in runs_by(pieces, "sequence_id", "offset").values():
         assert len(sequence) <= 4 and sum(piece.length for piece in sequence) <= 64
-        assert sum(piece.length - piece.n_prompt for piece in sequence) <= 40
+        assert sum(piece.n_loss for piece in sequence) <= 40
     by_document = runs_by(pieces, "doc_id", "start")
     assert len(by_document) == len(rows)
-    for (doc_id, n_prompt, ids), length in zip(rows, lengths, strict=True):
-        own = by_document[doc_id]
+    for (doc_id, ids, mask), length in zip(rows, lengths, strict=True):
+        own, bearing = by_document[doc_id], mask or mask_of(0, length)
         assert b"".join(piece.ids for piece in own) == ids
-        assert sum(piece.n_prompt for piece in own) == n_prompt
-        assert len(own) == 1 or most_padding == 0 or length > min(64, n_prompt + 40)
+        assert b"".join(piece.loss_mask or b"" for piece in own) == (mask or b"")
+        assert all(piece.n_loss == sum(bearing[piece.start :][: piece.length]) for piece in own)
+        assert len(own) == 1 or most_padding == 0 or length > 64 or sum(bearing) > 40
 
     reordered = examples.repartition(2).sortWithinPartitions("ids")
     again = pack_examples(reordered, limits, most_padding=most_padding, pool_size=32)
@@ -70,19 +75,50 @@ def test_instruction_data_keeps_all_three_limits(spark, most_padding):
 
 def test_odd_rows_and_prompts_are_encoded_whole(spark, word_file, library_ids):
     docs, asked = documents(spark, odd_rows()), library_ids("unrelated")
-    expected = [(key, len(asked), as_bytes([*asked, *library_ids(t), 2])) for key, t in odd_rows()]
+    encoded = [(key, [*asked, *library_ids(text), 2]) for key, text in odd_rows()]
+    expected = [(key, as_bytes(ids), mask_of(len(asked), len(ids))) for key, ids in encoded]
     examples = encode_examples(docs, word_file, 2, prompt="score")
     assert_rows(examples, expected)
     n_packed = sum(piece.length for piece in pack_examples(examples).collect())
-    assert n_packed == sum(len(ids) // 4 for _, _, ids in expected)
+    assert n_packed == sum(len(ids) for _, ids in encoded)
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 100])
+def test_only_the_answers_of_a_dialogue_bear_loss(
+    spark, configure, word_file, library_ids, rows_per_batch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    # These chat turns are made up for the test.
+    talk = [("user", "Two and two?"), ("assistant", "Four."), ("user", "Sure?"), ("assistant", "")]
+    odd = [(None, "no role"), ("assistant", None), None, ("assistant", "long " * 5000)]
+    rows = [(1, talk), (1, talk), (None, odd), (3, []), (4, None)]
+
+    def example(key, turns):
+        parts = [turn or (None, None) for turn in turns or []]
+        marked = [(i, role == "assistant") for role, text in parts for i in [*library_ids(text), 2]]
+        return key, as_bytes([i for i, _ in marked]), bytes(bears for _, bears in marked)
+
+    examples = encode_dialogues(frame(spark, rows, DIALOGUES), word_file, 2)
+    assert_rows(examples, [example(*row) for row in rows])
+    assert_rows(encode_dialogues(frame(spark, [], DIALOGUES), word_file, 2), [])
+
+
+@pytest.mark.parametrize("mask", [b"\1", b"\1\2\0"])
+def test_a_mask_that_does_not_match_its_ids_is_an_error(spark, mask):
+    with pytest.raises(PythonException, match="loss mask of example 7"):
+        pack_examples(frame(spark, [(7, as_bytes([1, 2, 3]), mask)], EXAMPLE_SCHEMA)).collect()
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     limits = Limits(tokens=8, segments=1)
-    examples = frame(spark, [(1, 1, as_bytes([1, 2, 3])), (2, 0, as_bytes([4] * 4))], EXAMPLES)
+    rows = [(1, as_bytes([1, 2, 3]), mask_of(1, 3)), (2, as_bytes([4] * 4), None)]
+    examples = frame(spark, rows, EXAMPLE_SCHEMA)
     sequences = assemble_sequences(pack_examples(examples, limits), limits, pad_id=9)
-    expected = [(3, as_bytes([1, 2, 3, 9, 9, 9, 9, 9]), [1]), (4, as_bytes([4] * 4), [0])]
-    assert_rows(sequences.select("n_tokens", "ids", "segments.n_prompt"), expected)
+    expected = [
+        (3, as_bytes([1, 2, 3, 9, 9, 9, 9, 9]), bytes([0, 1, 1, 0, 0, 0, 0, 0]), [2]),
+        (4, as_bytes([4] * 4), bytes([1] * 4), [4]),
+    ]
+    assert_rows(sequences.select("n_tokens", "ids", "loss_mask", "segments.n_loss"), expected)
 
 
 def test_sample_documents(spark, sample_dir, library_ids):
