@@ -1,15 +1,16 @@
 """Exact deduplication as a stateful stream. Built-in SQL functions only.
 
 Texts are equal if they are identical once A-Z is lower-cased; a null text is empty. For every
-digest, RocksDB state holds the number of copies and the id and location of the one that stays. The
-state never expires and holds no text. A digest is not trusted: where several rows hit the same one,
-their bytes are fetched by location and compared.
+digest, RocksDB state holds the number of copies, the id and location of the one that stays, and the
+location of the first. The state never expires and holds no text. A digest is not trusted: when a
+row hits a known one, its bytes and those of the first copy are fetched by location and compared.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,19 @@ from pyspark.sql.types import StructType
 from termsieve.operators.joins import SideTable, salted_lookup
 from termsieve.session import changed_settings, checkpoint, empty_table
 from termsieve.sources.filesystem import FileSystem
+from termsieve.sources.versioned import VersionedTable
 
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATOR = ["file", "row_no"]
-_ARRIVALS = "doc_id bigint, file string, row_no bigint, digest binary"
-_STATE = "digest binary, n_copies bigint, keeper struct<doc_id bigint, file string, row_no bigint>"
+_ARRIVAL = ["doc_id", *_LOCATOR, "digest", "intake"]
+_ARRIVALS = "doc_id bigint, file string, row_no bigint, digest binary, intake int"
+_STATE = (
+    "digest binary, n_copies bigint, keeper struct<doc_id bigint, file string, row_no bigint>, "
+    "first struct<intake int, file string, row_no bigint>"
+)
+
+# Up to so many files are named in a scan for texts, so that no other is opened.
+_MOST_NAMED_FILES = 1000
 
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -67,6 +76,8 @@ class DedupIndex:
     ) -> None:
         self._spark, self._source, self._folder, self._digest = spark, source, folder, digest
         self._files = FileSystem(spark)
+        # Rows whose bytes differ from their digest's first copy. Each intake adds a version.
+        self._strangers = VersionedTable(spark, f"{folder}/strangers", _ARRIVALS)
 
     @classmethod
     def of_table(cls, docs: DataFrame, folder: str) -> DedupIndex:
@@ -82,40 +93,47 @@ class DedupIndex:
 
         One stream logs each row's digest and location, so that no text is ever hashed again. The
         other folds that log into the state; tasks add up their own rows first, so a text with very
-        many copies reaches its key once per task.
+        many copies reaches its key once per task. Then the bytes of the new hits are checked. The
+        calls are numbered as intakes, so a digest's first copy never changes once it has been used,
+        and no row is checked twice.
         """
+        finished = self._strangers.version()
+        intake = 0 if finished is None else finished + 1
         # A stream wants a folder or a pattern, so a single file is given as a pattern.
         is_file = self._files.file_size(self._source) is not None
         pattern = f"{self._source[:-1]}[{self._source[-1]}]" if is_file else self._source
         documents = self._spark.readStream.schema(_DOCUMENTS).parquet(pattern)
-        arrivals = documents.select(
-            "doc_id", *_locator(documents), self._digest(normalized(F.col("text"))).alias("digest")
-        )
-        self._run(arrivals, "arrivals", "parquet", "append")
+        digest = self._digest(normalized(F.col("text")))
+        arrivals = documents.select("doc_id", *_locator(documents), digest, F.lit(intake))
+        self._run(arrivals.toDF(*_ARRIVAL), "arrivals", "parquet", "append")
 
         logged = self._spark.readStream.schema(_ARRIVALS).parquet(f"{self._folder}/arrivals")
         with changed_settings(self._spark, _STATE_SETTINGS):
-            self._run(_keepers(logged, "digest"), "state", "noop", "update")
+            self._run(_groups(logged), "state", "noop", "update")
+
+        vars(self).pop("_repeated", None)
+        hits = _look_up(self._arrivals().where(F.col("intake") == intake), self._repeated)
+        self._strangers.append(self._unlike_the_first(hits), intake)
+        self._strangers.tidy()
         return self
 
     def state(self) -> DataFrame:
-        """The keyed state: ``digest``, ``n_copies`` and the id and location of the ``keeper``."""
+        """The keyed state: ``digest``, ``n_copies``, the ``keeper`` and the ``first`` copy."""
         progress = self._progress("state")
         if not self._files.names_in(f"{progress}/commits"):
             return empty_table(self._spark, _STATE)
         stored = self._spark.read.format("statestore").load(progress)
-        return stored.select("key.*", "value.*").toDF("digest", "n_copies", "keeper")
+        return stored.select("key.*", "value.*").toDF("digest", "n_copies", "keeper", "first")
 
     def decisions(self) -> DataFrame:
-        """Each row taken in: id, location, digest, ``keep_id``, ``group_size`` and ``kept``."""
-        arrivals = self._spark.read.schema(_ARRIVALS).parquet(f"{self._folder}/arrivals")
-        with changed_settings(self._spark, _STATE_SETTINGS):
-            repeated = checkpoint(self.state().where(F.col("n_copies") > 1))
-        hits = self._verified(checkpoint(_look_up(arrivals, repeated)))
+        """Each row taken in: id, location, digest, ``keep_id``, ``group_size`` and ``kept``.
 
+        The last ``catch_up`` must have finished. Unless digests have collided, no text is read.
+        """
+        grouped = _look_up(self._arrivals(), self._repeated, "left")
         keeper = F.coalesce("keeper", _identity())
-        return arrivals.join(hits, _LOCATOR, "left").select(
-            *arrivals.columns,
+        return self._told_apart(grouped, self._strangers.read()).select(
+            *_ARRIVAL,
             keeper["doc_id"].alias("keep_id"),
             F.coalesce("n_copies", F.lit(1)).alias("group_size"),
             (keeper == _identity()).alias("kept"),
@@ -128,41 +146,46 @@ class DedupIndex:
         located = rows.select(F.struct("*").alias("row"), *_locator(rows))
         return located.join(copies.for_join(), _LOCATOR, "left_anti").select("row.*")
 
-    def _verified(self, hits: DataFrame) -> DataFrame:
-        """The location of each hit, with the true ``keeper`` and ``n_copies`` of its text.
+    @cached_property
+    def _repeated(self) -> DataFrame:
+        with changed_settings(self._spark, _STATE_SETTINGS):
+            return checkpoint(self.state().where(F.col("n_copies") > 1))
 
-        Rows whose bytes differ from their keeper's choose a keeper among themselves, until none is
-        left. Unless digests collide, one pass settles everything.
-        """
-        strangers = checkpoint(self._unlike_their_keeper(hits))
+    def _arrivals(self) -> DataFrame:
+        return self._spark.read.schema(_ARRIVALS).parquet(f"{self._folder}/arrivals")
+
+    def _told_apart(self, grouped: DataFrame, strangers: DataFrame) -> DataFrame:
+        """Let the ``strangers`` among the rows form groups of their own, until none is left."""
         if strangers.isEmpty():
-            return hits.select(*_LOCATOR, "keeper", "n_copies")
+            return grouped
 
         def regrouped(rows: DataFrame) -> DataFrame:
-            rows = rows.select("doc_id", *_LOCATOR, "digest")
-            return checkpoint(_look_up(rows, checkpoint(_keepers(rows, "digest"))))
+            return checkpoint(_look_up(rows.select(_ARRIVAL), checkpoint(_groups(rows))))
 
-        settled = regrouped(hits.join(strangers, _LOCATOR, "left_anti"))
-        others = self._verified(regrouped(strangers))
-        return others.unionByName(settled.select(others.columns))
+        alike = regrouped(grouped.join(strangers, _LOCATOR, "left_anti"))
+        others = regrouped(strangers)
+        still_strange = checkpoint(self._unlike_the_first(others))
+        return alike.unionByName(self._told_apart(others, still_strange))
 
-    def _unlike_their_keeper(self, hits: DataFrame) -> DataFrame:
-        documents = self._spark.read.schema(_DOCUMENTS).parquet(self._source)
-        texts = documents.select(*_locator(documents), F.coalesce("text", F.lit("")).alias("text"))
-        is_keeper = F.col("keeper") == _identity()
-
-        def with_text(rows: DataFrame, *columns: str) -> DataFrame:
-            wanted = SideTable(rows.select(*_LOCATOR, "digest", *columns), is_stored=True)
-            return texts.join(wanted.for_join(), _LOCATOR)
-
-        originals = with_text(hits.where(is_keeper), "n_copies")
-        originals = originals.withColumnRenamed("text", "original")
+    def _unlike_the_first(self, hits: DataFrame) -> DataFrame:
+        later = checkpoint(hits.where(F.col("first") != _turn()).select(*_ARRIVAL, "first"))
+        firsts = later.select("digest", "first.*").groupBy("digest", *_LOCATOR)
+        originals = self._with_text(checkpoint(firsts.agg(_n_copies())), "original")
         pairs = _look_up(
-            with_text(hits.where(~is_keeper), "doc_id"), checkpoint(originals.drop(*_LOCATOR))
+            self._with_text(later.drop("first"), "text"), checkpoint(originals.drop(*_LOCATOR))
         )
         text, original = F.col("text"), F.col("original")
         differs = (text != original) & (normalized(text) != normalized(original))
-        return pairs.where(differs).select("doc_id", *_LOCATOR, "digest")
+        return pairs.where(differs).select(_ARRIVAL)
+
+    def _with_text(self, stored: DataFrame, name: str) -> DataFrame:
+        """Add the text at each row's location."""
+        documents = self._spark.read.schema(_DOCUMENTS).parquet(self._source)
+        texts = documents.select(*_locator(documents), F.coalesce("text", F.lit("")).alias(name))
+        files = stored.select("file").distinct().take(_MOST_NAMED_FILES + 1)
+        if len(files) <= _MOST_NAMED_FILES:
+            texts = texts.where(F.col("file").isin([row.file for row in files]))
+        return texts.join(SideTable(stored, is_stored=True).for_join(), _LOCATOR)
 
     def _run(self, stream: DataFrame, name: str, sink: str, mode: str) -> None:
         writer = stream.writeStream.format(sink).outputMode(mode).trigger(availableNow=True)
@@ -192,10 +215,19 @@ def _identity() -> Column:
     return F.struct("doc_id", *_LOCATOR)
 
 
-def _keepers(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("n_copies"), F.max(_identity()).alias("keeper"))
+def _turn() -> Column:
+    return F.struct("intake", *_LOCATOR)
+
+
+def _n_copies() -> Column:
+    return F.count("*").alias("n_copies")
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    keeper, first = F.max(_identity()).alias("keeper"), F.min(_turn()).alias("first")
+    return rows.groupBy("digest").agg(_n_copies(), keeper, first)
 
 
-def _look_up(rows: DataFrame, by_digest: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, by_digest: DataFrame, how: str = "inner") -> DataFrame:
     spread = F.xxhash64(*_LOCATOR)
-    return salted_lookup(rows, by_digest, "digest", n_uses="n_copies", spread_by=spread)
+    return salted_lookup(rows, by_digest, "digest", n_uses="n_copies", spread_by=spread, how=how)

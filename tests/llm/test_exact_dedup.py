@@ -1,5 +1,7 @@
 """The deduplication stream: its decisions, its state across restarts, and digests that collide."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ SCHEMA = "doc_id bigint, text string"
 DECISION = ["doc_id", "keep_id", "group_size", "kept"]
 
 
+def weak_digest(text):
+    return F.length(text).cast("string").cast("binary")
+
+
+def deliver(path, rows) -> None:
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), path)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_documents_dir"])
 def test_decisions_match_their_sql_and_need_no_python(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -37,16 +48,37 @@ def test_state_outlives_a_restart_and_takes_each_file_once(spark, tmp_path):
 def test_bytes_decide_where_digests_collide(spark, tmp_path):
     texts = ["aa", "AA", "bb", "cc", "Cc", "long"]
     frame(spark, enumerate(texts), SCHEMA).write.parquet(f"{tmp_path}/in")
-
-    def weak_digest(text):
-        return F.length(text).cast("string").cast("binary")
-
     index = DedupIndex(spark, f"{tmp_path}/in", f"{tmp_path}/index", weak_digest).catch_up()
     keepers, sizes = [1, 1, 2, 4, 4, 5], [2, 2, 1, 2, 2, 1]
     expected = [(n, keepers[n], sizes[n], keepers[n] == n) for n in range(6)]
     assert_rows(index.decisions().select(DECISION), expected)
 
 
+def test_a_stopped_intake_is_checked_later_and_opens_only_the_files_of_its_hits(
+    spark, tmp_path, monkeypatch
+):
+    source = tmp_path / "new files"
+
+    def index() -> DedupIndex:
+        return DedupIndex(spark, str(source), f"{tmp_path}/index", weak_digest)
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver(source / "y.parquet", [(1, "settled"), (2, "Settled")])
+    deliver(source / "z.parquet", [(3, "aa")])
+    index().catch_up()
+    # Damaged on purpose: reading this file again would fail.
+    (source / "y.parquet").write_bytes(b"no longer Parquet")
+    deliver(source / "a.parquet", [(4, "bb"), (5, "AA"), (6, "Bb")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DedupIndex, "_arrivals", stop)
+        index().catch_up()
+
+    decisions = index().catch_up().decisions().select("doc_id", "keep_id", "group_size")
+    assert_rows(decisions, [(1, 2, 2), (2, 2, 2), (3, 5, 2), (4, 6, 2), (5, 5, 2), (6, 6, 2)])
+
+
 def test_one_row_of_a_hot_group_stays_with_all_its_columns(spark, tmp_path, nothing_is_small):
     rows = [*((n % 20, "hot") for n in range(40)), (None, "hot"), (None, "other"), (None, "other")]
     docs = documents(spark, rows)
