top_terms_by_product: count label by label in small tasks

Symptom: Tasks held a hash entry for nearly every word of their input split, so large splits spilled to disk.
Evidence: On 0.07 GB the sum before the shuffle still passed on 11.3 million rows and took 168 MB in a task; the sorts after it took 134 MB.
Fix: Beyond 1,000 labels, gather each label's reviews before counting, size the counting and sorting tasks by the number of reviews, and add label totals after the sort; very large labels are still counted in place.
Effect: at 1 GB of input CPU 981 -> 1116 s, shuffle 4.12 -> 3.01 GB, spill 0.61 -> 0.00 GB, read 0.59 -> 1.17 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 4611 -> 4012 s, shuffle 28.74 -> 21.35 GB, spill 9.00 -> 0.00 GB, read 3.54 -> 7.03 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 839 -> 370 MB; with hot keys, at 1 GB of input CPU 850 -> 775 s, shuffle 3.59 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.17 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +14,13 @@ from termsieve.operators.joins import SideTable, with_group_total
 from termsieve.operators.ranking import numbered
 from termsieve.session import checkpoint
 
+# With more labels than this, a label and a term seldom meet twice in one input split.
+MANY_LABELS = 1_000
+
+# The reviews whose pairs one task holds, in a corpus of many labels.
+REVIEWS_PER_TASK_SETTING = "spark.termsieve.reviewsPerTask"
+DEFAULT_REVIEWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -20,12 +28,14 @@ class Counts:
 
     ``pairs`` has the ``keys``, ``term`` and ``n_tc``; ``labels`` has the ``keys`` and ``n_c``.
     Each value of the ``within`` columns, a year for instance, is a corpus with totals of its own.
+    ``n_partitions`` is the number of tasks that sort the pairs, unless that is left to Spark.
     """
 
     pairs: DataFrame
     labels: SideTable
     label: str
     within: tuple[str, ...]
+    n_partitions: int | None = None
 
     @classmethod
     def of(
@@ -67,7 +77,12 @@ class Counts:
     def with_term_totals(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_t`` to all of the pairs. A term has at most one row per label."""
         return with_group_total(
-            pairs, [*self.within, "term"], "n_tc", "n_t", largest_group=self.labels.n_rows
+            pairs,
+            [*self.within, "term"],
+            "n_tc",
+            "n_t",
+            largest_group=self.labels.n_rows,
+            n_partitions=self.n_partitions,
         )
 
     def with_label_totals(self, rows: DataFrame) -> DataFrame:
@@ -76,6 +91,10 @@ class Counts:
 
     def with_totals(self) -> DataFrame:
         """The pairs with all four counts: ``n_tc``, ``n_t``, ``n_c`` and ``n_docs``."""
+        if self.n_partitions and self.labels.is_small:
+            # A broadcast join moves no rows, so its columns can stay out of the sort by term.
+            totals = self.with_label_totals(self.with_term_totals(self.pairs))
+            return totals.select(*self.pairs.columns, "n_c", "n_docs", "n_t")
         # Terms come last, so that the result is spread by term and not by label, which is skewed.
         return self.with_term_totals(self.with_label_totals(self.pairs))
 
@@ -105,7 +124,28 @@ def count_terms(corpus: Corpus, label: str = "category", within: Sequence[str] =
     keys = [*within, label]
     for key in keys:
         corpus = corpus.where(F.col(key).isNotNull())
-    return Counts.of(count_pairs(corpus, keys), count_labels(corpus, keys), label, within)
+    counts = Counts.of(count_pairs(corpus, keys), count_labels(corpus, keys), label, within)
+    return _label_by_label(corpus, counts) if counts.labels.n_rows > MANY_LABELS else counts
+
+
+def _label_by_label(corpus: Corpus, counts: Counts) -> Counts:
+    """The same counts, planned so that a task holds the pairs of a set number of reviews.
+
+    Counting many labels where they are read takes an entry for nearly every word of a split. So
+    the reviews of a label are brought together first, and their pairs need no shuffle to be summed.
+    Labels that are too large for one task are still counted where they are read, in a second scan.
+    """
+    spark, keys = corpus.reviews.sparkSession, counts.keys
+    per_task = max(int(spark.conf.get(REVIEWS_PER_TASK_SETTING, str(DEFAULT_REVIEWS_PER_TASK))), 1)
+    n_partitions = max(math.ceil(counts.n_docs / per_task), spark.sparkContext.defaultParallelism)
+    large_labels = counts.labels.rows.where(F.col("n_c") > per_task)
+    large = SideTable(large_labels, is_stored=True).for_join(*keys)
+
+    gathered = corpus.reviews.join(large, keys, "left_anti").repartition(n_partitions, *keys)
+    in_place = corpus.reviews.join(large, keys, "left_semi")
+    of_small = count_pairs(replace(corpus, reviews=gathered), keys)
+    of_large = count_pairs(replace(corpus, reviews=in_place), keys)
+    return replace(counts, pairs=of_small.unionByName(of_large), n_partitions=n_partitions)
 
 
 def count_subsets(corpus: Corpus, name: str, subsets: Mapping[int | str, Column]) -> Counts:

@@ -86,23 +86,33 @@ class SideTable:
 
 
 def with_group_total(
-    rows: DataFrame, keys: Sequence[str], value: str, total: str, *, largest_group: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    total: str,
+    *,
+    largest_group: int,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Add a column ``total``: the sum of ``value`` over the rows with the same non-null ``keys``.
 
     ``largest_group`` is an upper bound on the rows per key. Small groups are summed by a window,
     in one shuffle. The rows of a hot key are never brought together: its total is aggregated from
-    each task's subtotal and joined back.
+    each task's subtotal and joined back. ``n_partitions`` sets the number of the window's tasks.
     """
+
+    def by_window(groups: DataFrame) -> DataFrame:
+        spread = groups.repartition(n_partitions, *keys) if n_partitions else groups
+        return spread.withColumn(total, F.sum(value).over(Window.partitionBy(*keys)))
+
     limit = _window_limit(rows)
-    group_sum = F.sum(value).over(Window.partitionBy(*keys))
     if largest_group <= limit:
-        return rows.withColumn(total, group_sum)
+        return by_window(rows)
 
     rows, keys = checkpoint(rows), list(keys)
     sums = rows.groupBy(keys).agg(F.count("*").alias("_size"), F.sum(value).alias(total))
     hot = SideTable(sums.where(F.col("_size") > limit).drop("_size")).for_join()
-    others = rows.join(hot, keys, "left_anti").withColumn(total, group_sum)
+    others = by_window(rows.join(hot, keys, "left_anti"))
     return others.unionByName(rows.join(hot, keys)).select(*rows.columns, total)
 
 
