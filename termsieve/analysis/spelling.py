spelling_variants: shuffle terms instead of their patterns

Symptom: The query shuffled 452 MB for 0.07 GB of reviews.
Evidence: Every character of the vocabulary was shuffled to be hashed (4.0 million rows, 121 MB), and then two patterns per character to be matched (8.1 million rows, 196 MB).
Fix: Shuffle each term by its halves so that neighbours meet in one task, drop terms with no far rarer or commoner partner there, and build and match patterns in that task; crowded halves are cut finer and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 546 s, shuffle 3.36 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 270 -> 138 MB; at 6 GB of input CPU 3046 -> 1946 s, shuffle 18.60 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 269 -> 537 MB; with hot keys, at 1 GB of input CPU 731 -> 546 s, shuffle 3.36 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 270 -> 134 MB.

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.operators.joins import with_row_ids
 from termsieve.operators.ranking import top_per_group
 
+_PATTERNS_PER_TASK = 250_000
+
+# Cutting patterns into more pieces gives smaller blocks, but more rows to shuffle.
+_NUMBERS_OF_PIECES = (2, 4, 8, 16)
+
 
 def spelling_variants(vocabulary: DataFrame, min_length: int = 4, ratio: int = 10) -> DataFrame:
     """Each ``term`` with its commonest neighbour ``usual_term``, if ``ratio`` times as common.
@@ -16,6 +23,9 @@ def spelling_variants(vocabulary: DataFrame, min_length: int = 4, ratio: int = 1
     neighbours if they differ by one insertion, deletion or replacement; of equally common ones, the
     first by code point is named. That is so exactly if both fit a pattern with one gap, such as
     ``wo_d``. Each pattern keeps only its commonest term, so neighbours are never listed in pairs.
+
+    Terms that fit the same pattern agree in its half without the gap. They are shuffled by their
+    halves and so meet in one task; the far more numerous patterns are never shuffled.
     """
     if ratio < 2:
         raise ValueError(f"ratio must be at least 2, not {ratio}")
@@ -25,13 +35,12 @@ def spelling_variants(vocabulary: DataFrame, min_length: int = 4, ratio: int = 1
     usual = terms.where(F.col("n_t") >= ratio)
     names = usual.toDF("usual_term", "usual_n_t", "usual_id")
 
-    # Terms can be very long, so they are looked up last, and ties stay until then. No pattern fits
-    # more terms than there are characters.
-    place = F.rank().over(Window.partitionBy("pattern").orderBy(F.desc("n_t")))
-    leaders = _gap_patterns(usual).withColumn("place", place).where("place = 1")
+    # Terms can be very long, so patterns carry only their ids, and the terms are looked up last.
+    fitting = Window.partitionBy("block", "pattern").orderBy("standing")
+    leader = {"usual_id": F.first("id").over(fitting), "most": F.first("n_t").over(fitting)}
     links = (
-        _gap_patterns(terms)
-        .join(leaders.select("pattern", "id", "n_t").toDF("pattern", "usual_id", "most"), "pattern")
+        _gap_patterns(_contenders(_in_blocks(terms), ratio))
+        .withColumns(leader)
         .where(F.col("most") >= ratio * F.col("n_t"))
         .select("id", "usual_id")
         .distinct()
@@ -40,28 +49,87 @@ def spelling_variants(vocabulary: DataFrame, min_length: int = 4, ratio: int = 1
     return terms.join(best, "id").select("term", "n_t", "usual_term", "usual_n_t")
 
 
-def _gap_patterns(terms: DataFrame) -> DataFrame:
-    """A 128-bit ``pattern`` for a gap in place of each character, before it, and at the end.
+def _in_blocks(terms: DataFrame) -> DataFrame:
+    """The pieces of the terms, spread by ``block``: a hash of a piece's width and surroundings.
 
-    A pattern combines the characters before the gap, hashed with their distance from the start, and
-    those after it, hashed with their distance from the end. These are running values, so a term
-    costs no more than its length, however long it is.
+    The pieces are halves, unless so many terms share a half that they would overload a task.
     """
-    # The empty character at the end gives the last gap a row.
-    characters = F.posexplode(F.array_append(F.split("term", ""), "")).alias("place", "character")
-    rows = terms.select("id", "n_t", F.length("term").alias("length"), "term")
-    rows = rows.select("id", "n_t", "length", characters)
-    so_far = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def half(seed: int) -> tuple[Column, Column]:
+    # Spark would size the tasks by the shuffled rows, not by the patterns that are made of them.
+    (n_patterns,) = terms.agg(F.sum(2 * F.length("term") + 1)).first()
+    n_cores = terms.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil((n_patterns or 0) / _PATTERNS_PER_TASK), n_cores)
+    block = F.xxhash64("width", *_around_piece())
+    for n_pieces in _NUMBERS_OF_PIECES:
+        pieces = _pieces(terms, n_pieces)
+        loads = pieces.groupBy(F.pmod(block, n_tasks)).agg(F.sum("width").alias("n_patterns"))
+        if loads.where(F.col("n_patterns") > 2 * _PATTERNS_PER_TASK).isEmpty():
+            break
+    return pieces.repartition(n_tasks, block).withColumn("block", block)
+
+
+def _pieces(terms: DataFrame, n_pieces: int) -> DataFrame:
+    """A row for each piece of a term's patterns, which are as long as the term or one longer.
+
+    The piece has ``width`` places for the gap, between ``n_before`` and ``n_after`` characters.
+    """
+    length = F.length("term")
+    start = F.expr(f"whole * piece div {n_pieces}")
+    stop = F.expr(f"whole * (piece + 1) div {n_pieces}")
+    return (
+        terms.withColumn("whole", F.explode(F.array(length, length + 1).cast("array<bigint>")))
+        .withColumn("piece", F.explode(F.lit(list(range(n_pieces)))))
+        .withColumns({"n_before": start, "width": stop - start, "n_after": F.col("whole") - stop})
+        .where(F.col("width") > 0)
+        .drop("whole", "piece")
+    )
+
+
+def _around_piece() -> tuple[Column, Column]:
+    return F.left("term", "n_before"), F.right("term", "n_after")
+
+
+def _contenders(blocks: DataFrame, ratio: int) -> DataFrame:
+    """The terms that are ``ratio`` times rarer or commoner than another one in their block.
+
+    ``standing`` numbers the terms of a block: the commonest first, and then by code point.
+    """
+    in_order = Window.partitionBy("block").orderBy(F.desc("n_t"), "term")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_t, most, least = F.col("n_t"), F.max("n_t").over(whole), F.min("n_t").over(whole)
+    contends = (most >= ratio * n_t) | (n_t >= ratio * least)
+    ranked = blocks.withColumns({"standing": F.row_number().over(in_order), "contends": contends})
+    return ranked.where("contends").drop("contends")
+
+
+def _gap_patterns(pieces: DataFrame) -> DataFrame:
+    """A 128-bit ``pattern`` for each place of the gap in a piece.
+
+    A pattern combines the text around the piece, the characters before the gap, hashed with their
+    distance from the start, and those after it, hashed with their distance from the end. These are
+    running values, so a term costs no more than its length, however long it is.
+    """
+    seeds = (0, 1)
+    rows = pieces.select(
+        "*",
+        (F.length("term") - F.col("n_before") - F.col("n_after")).cast("int").alias("length"),
+        *(F.xxhash64(F.lit(seed), *_around_piece()).alias(f"around_{seed}") for seed in seeds),
+    )
+    text = F.substring("term", F.col("n_before") + 1, F.col("length"))
+    # The added character gives the last gap a row.
+    characters = F.posexplode(F.split(F.concat(text, F.lit(" ")), "")).alias("place", "character")
+    rows = rows.select("*", characters).drop("term")
+    in_order = Window.partitionBy("block", "standing").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def hashed(seed: int) -> Column:
         from_start = F.xxhash64(F.lit(seed), "character", "place")
         from_end = F.xxhash64(F.lit(seed), "character", F.col("place") - F.col("length") - 1)
         before = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
         after = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far))
-        replaced = before.bitwiseXOR(after)
-        return replaced, replaced.bitwiseXOR(from_end)
+        replaced = F.col(f"around_{seed}").bitwiseXOR(before).bitwiseXOR(after)
+        inserted = replaced.bitwiseXOR(from_end)
+        return F.when(F.col("width") == F.col("length"), replaced).otherwise(inserted)
 
-    patterns = [F.struct(a.alias("a"), b.alias("b")) for a, b in zip(half(0), half(1), strict=True)]
-    both = rows.select("id", "n_t", F.array(*patterns).alias("patterns"))
-    return both.select("id", "n_t", F.explode("patterns").alias("pattern"))
+    pattern = F.struct(*map(hashed, seeds)).alias("pattern")
+    return rows.select("block", "standing", "id", "n_t", pattern)
