@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsieve.operators.corpus import Corpus
@@ -14,6 +14,7 @@ from termsieve.sources.versioned import KeyedTable, VersionedTable
 from termsieve.streaming.job import StreamJob
 
 _PAIR = ["category", "term"]
+_CATEGORY_MONTH = ["review_month", "category"]
 
 # No term is empty, so the empty term can stand for all reviews of a category.
 _ALL_REVIEWS = ""
@@ -42,7 +43,7 @@ class MonthlyTermCounts(StreamJob):
     ) -> None:
         super().__init__(folder, n_partitions)
         key = ["review_month", *_PAIR]
-        self._counts = KeyedTable(spark, f"{folder}/counts", _MONTHLY_SCHEMA, key)
+        self._counts = KeyedTable(spark, f"{folder}/counts", _MONTHLY_SCHEMA, key, _CATEGORY_MONTH)
         with_totals = F.explode(F.array("term", F.lit(_ALL_REVIEWS))).alias("term")
         self._watched = SideTable(watch_list.select("category", with_totals).distinct())
 
@@ -64,9 +65,9 @@ class MonthlyTermCounts(StreamJob):
     def result(self) -> DataFrame:
         """``n_tc`` per month and watched pair, and ``n_c``, the category's reviews that month."""
         counts, is_total = self._counts.read(), F.col("term") == _ALL_REVIEWS
-        totals = counts.where(is_total).drop("term").withColumnRenamed("n", "n_c")
-        pairs = counts.where(~is_total).withColumnRenamed("n", "n_tc")
-        return pairs.join(totals, ["review_month", "category"])
+        # A category's month has one row per watched term, however many reviews it has.
+        n_c = F.max(F.when(is_total, F.col("n"))).over(Window.partitionBy(*_CATEGORY_MONTH))
+        return counts.withColumn("n_c", n_c).where(~is_total).withColumnRenamed("n", "n_tc")
 
 
 class EmergingTerms(StreamJob):

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped in the middle of a batch lose and double nothing."""
 
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -20,7 +21,7 @@ from termsieve.streaming.monitors import EmergingTerms, MonthlyTermCounts
 from termsieve.streaming.replay import replay
 from tests.brute_force import verdict_of
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.failures import stop_before_finishing
 
 ARRIVED_EARLY = "arrived_at < TIMESTAMP_NTZ '2023-01-01 00:00:00'"
@@ -79,6 +80,38 @@ def test_late_reviews_correct_months_already_written(spark, odd_dir, tmp_path):
     assert_matches_sql(job.result(), streams.STREAM_MONTHLY_TERM_COUNTS_SQL, odd_dir)
 
 
+def test_monthly_counts_of_odd_reviews_are_read_in_one_pass(spark, tmp_path):
+    # These reviews are made up for the test: nulls, empty values, a repeat and a late arrival.
+    may, june = datetime(2020, 5, 9), datetime(2020, 6, 9)
+    reviews = [
+        (1, "A", "aa bb", may),
+        (1, "A", "aa bb", may),
+        (1, None, "aa", may),
+        (2, "A", None, may),
+        (2, "A", "aa", None),
+        (2, "", "aa", june),
+        (3, "A", "", june),
+        (3, "unwatched", "aa", june),
+        (3, "A", "aa", may),
+    ]
+    schema = "delivery int, category string, review_text string, reviewed_at timestamp_ntz"
+    watched = [("A", "aa"), ("A", "bb"), ("A", None), (None, "aa"), ("Unknown", "aa"), ("", "aa")]
+    watch_list = frame(spark, watched, "category string, term string")
+    job = MonthlyTermCounts(spark, str(tmp_path), watch_list)
+    counts = replay(frame(spark, reviews, schema), "delivery", job)
+
+    plan = plan_of(counts)
+    assert plan.count("FileScan") == len(list((tmp_path / "counts").iterdir())) == 3
+    assert plan.count("Exchange") == 1
+    expected = [
+        (date(2020, 5, 1), "A", "aa", 3, 4),
+        (date(2020, 5, 1), "A", "bb", 2, 4),
+        (date(2020, 5, 1), "Unknown", "aa", 1, 1),
+        (date(2020, 6, 1), "", "aa", 1, 1),
+    ]
+    assert_rows(counts, expected)
+
+
 def test_announcements_survive_a_stop_after_the_tally(spark, odd_dir, stopwords, tmp_path):
     reviews = read_table(spark, odd_dir, "reviews")
     make_job = partial(EmergingTerms, spark, stopwords=stopwords)

@@ -1,10 +1,13 @@
 """Stored tables: versions, upserts, unfinished writes and tidying."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from termsieve.operators.count_table import COUNT_SCHEMA
 from termsieve.session import checkpoint
+from termsieve.sources import versioned
 from termsieve.sources.filesystem import FileSystem, temporary_folder
 from termsieve.sources.versioned import CountTable, KeyedTable, VersionedTable
 from tests.builders import frame, text_file
@@ -100,6 +103,15 @@ def test_a_lookup_filters_every_layer_before_the_shuffle(spark, path):
     assert_rows(found, [("a", 1), ("b", 0)])
 
 
+def test_changes_without_a_base_are_not_scanned_ahead_of_their_reader(spark, path):
+    table = KeyedTable(spark, path, SCHEMA, ["key"])
+    table.append(frame(spark, [("a", 0), ("b", 0)], SCHEMA))
+    table.append(frame(spark, [("a", 1)], SCHEMA))
+    with patch.object(versioned, "SideTable", wraps=versioned.SideTable) as measured:
+        assert_rows(table.read(), [("a", 1), ("b", 0)])
+    measured.assert_not_called()
+
+
 def test_many_upserts_end_in_a_new_base(spark, path, tmp_path):
     table, expected = KeyedTable(spark, path, SCHEMA, ["key"]), {"base": 0}
     table.replace(frame(spark, expected.items(), SCHEMA))
